@@ -55,7 +55,11 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
         if s.kind not in ("sum", "max", "last", "first"):
             raise ValueError(f"unknown scan kind {s.kind}")
     ins = [f"_scan_in{i}" for i in range(len(scans))]
-    d = df.withColumn(_B, bucket).withColumn(_ORD, F.struct(*order))
+    d = df.withColumn(_B, bucket)
+    if any(s.kind in ("last", "first") for s in scans):
+        # first/last pick a row by its position: the order columns, packed in
+        # a struct, must then be ascending sort keys.
+        d = d.withColumn(_ORD, F.struct(*order))
     for i, s in zip(ins, scans):
         d = d.withColumn(i, s.expr)
 
@@ -87,7 +91,7 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
         carried.append(e.alias(i + "_carry"))
     prefix = summary.select(*keys, _B, *carried)
 
-    within = (Window.partitionBy(*keys, _B).orderBy(*[F.col(_ORD)])
+    within = (Window.partitionBy(*keys, _B).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     out = d.join(prefix, on=[*keys, _B], how="inner")
     cols = []
@@ -106,6 +110,17 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
     return out.select(*keep, *cols)
 
 
+def global_position(df: DataFrame, order: list[Column], bucket: Column, name: str = "position"
+                    ) -> DataFrame:
+    """1-based position of each row in a total ``order`` of the whole frame,
+    without a single-task window: the bucket must be non-decreasing along the
+    order (for a descending time order, the negated time bucket)."""
+    d = df.withColumn("_scan_all", F.lit(0))
+    out = ordered_scan(d, ["_scan_all"], bucket, order,
+                       [Scan(name, F.lit(1).cast("long"), "sum")])
+    return out.drop("_scan_all").withColumn(name, F.col(name).cast("long"))
+
+
 def time_bucket(ts_ms: Column, width_ms: int) -> Column:
     """Bucket number of an epoch-millisecond time (floor division)."""
     return F.floor(ts_ms / F.lit(width_ms)).cast("long")

@@ -1,0 +1,75 @@
+"""Order event time in a stream, with the partition-time fallback.
+
+An order without a local order time takes its partition's time: the greatest
+event time of the records before it in the same partition, or its own log
+time for the partition's first record.  In a stream this needs state per
+source partition; ``applyInPandasWithState`` keeps it (greatest event time so
+far, the first record's fallback time, and the last offset seen, which also
+drops redelivered copies).  Input must reach each partition in offset order,
+as a partitioned log delivers it.  A group is one source partition's share of
+one micro-batch, bounded by the trigger's batch size.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from keyledger.functions import timecols as tc
+from keyledger.plans.orders import ORDER_TIME_OFFSET_HOURS
+
+STATE_SCHEMA = "max_ms long, first_fallback_ms long, last_offset long"
+_NONE = np.iinfo(np.int64).min
+
+
+def _state_function():
+    """The per-partition state function, built as a closure so that Spark
+    ships it to the Python workers by value (workers need only numpy and
+    pandas, not this package)."""
+    none = _NONE
+
+    def _assign(key, batches, state):
+        (partition,) = key
+        if state.exists:
+            max_ms, first_fb, last_off = state.get
+        else:
+            max_ms, first_fb, last_off = none, none, None
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.drop_duplicates("msg_offset").sort_values("msg_offset")
+        if last_off is not None:
+            pdf = pdf[pdf["msg_offset"] > last_off]
+        if pdf.empty:
+            yield pdf.assign(event_ms=pd.Series(dtype="int64"))
+            return
+        has_own = pdf["_own_ms"].notna().to_numpy()
+        own = pdf["_own_ms"].fillna(none).astype("int64").to_numpy()
+        rec = pdf["_rec_ms"].astype("int64").to_numpy()
+        # run[i]: greatest own event time strictly before row i (state included).
+        run = np.maximum.accumulate(np.concatenate([[max_ms], np.where(has_own, own, none)]))
+        if last_off is None and not has_own[0]:
+            first_fb = int(rec[0])
+        out = np.where(has_own, own, np.maximum(run[:-1], first_fb))
+        if last_off is None and not has_own[0]:
+            out[0] = rec[0]
+        max_ms = int(run[-1])
+        last_off = int(pdf["msg_offset"].iloc[-1])
+        state.update((int(max_ms), int(first_fb), last_off))
+        yield pdf.assign(event_ms=out)
+    return _assign
+
+
+def with_stream_event_time(orders: DataFrame) -> DataFrame:
+    """Add ``event_ms`` and ``event_ts`` to a stream of order records."""
+    us = tc.wall_micros("ordered_at") - F.lit(int(ORDER_TIME_OFFSET_HOURS * 3_600_000_000))
+    d = orders.withColumn("_own_ms", F.when(F.col("ordered_at").isNotNull(),
+                                            tc.millis(tc.instant_from_micros(us)))) \
+              .withColumn("_rec_ms", tc.millis("record_ts"))
+    out_schema = T.StructType(d.schema.fields + [T.StructField("event_ms", T.LongType())])
+    timed = d.groupBy("msg_partition").applyInPandasWithState(
+        _state_function(), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return timed.drop("_own_ms", "_rec_ms").withColumn(
+        "event_ts", tc.instant_from_millis(F.col("event_ms")))
