@@ -32,7 +32,7 @@ ORDER_FIELDS = ("orderId", "locationId", "finalAmount", "orderType", "orderLineI
 LINE_FIELDS = ("item", "count", "amount")
 
 _INT_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-_SCALAR_TEXT = "('STRING', 'TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'BOOLEAN', 'DOUBLE', 'FLOAT')"
+_TEXT_TYPES = "('STRING')"
 _TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
 
@@ -76,11 +76,11 @@ def _amount_ok(var: str) -> str:
 
 
 def _text(var: str) -> str:
-    return f"CASE WHEN {_type(var)} IN {_SCALAR_TEXT} THEN variant_get({var}, '$', 'string') END"
+    return f"CASE WHEN {_type(var)} IN {_TEXT_TYPES} THEN variant_get({var}, '$', 'string') END"
 
 
 def _text_ok(var: str) -> str:
-    return f"({_absent(var)} OR {_type(var)} IN {_SCALAR_TEXT})"
+    return f"({_absent(var)} OR {_type(var)} IN {_TEXT_TYPES})"
 
 
 def _keys_ok(var: str, allowed) -> str:
