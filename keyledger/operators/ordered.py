@@ -6,18 +6,14 @@ event time seen so far (stream time).  A window function partitioned by the key
 alone would send a hot key, or a whole order type, through a single task.
 
 ``ordered_scan`` instead cuts each key's sequence into buckets of the leading
-order column (a time or an offset range) and works in two passes:
-
-1. per (key, bucket) summary aggregates, with map-side partial aggregation;
-2. an exclusive prefix over the buckets of each key (one small row per
-   non-empty bucket), joined back to the rows;
-3. a window partitioned by (key, bucket) for the part inside the bucket,
-   combined with the carried-in prefix.
-
-No task holds more than one bucket of one key, and the carried table has one
-row per non-empty (key, bucket), whatever the data volume.  The bucket must be
-non-decreasing along the order, which holds when it is a floor of the leading
-order column.
+order column (a time or an offset range).  The rows are shuffled once, on
+(key, bucket); one window pass gives each row its running value inside the
+bucket and the bucket's total; the totals (one small row per non-empty
+bucket) get an exclusive prefix over the buckets of the key, which is joined
+back on (key, bucket).  No task holds more than one bucket of one key, and the
+carried table has one row per non-empty (key, bucket), whatever the volume.
+The bucket must be non-decreasing along the order, which holds when it is a
+floor of the leading order column.
 """
 
 from __future__ import annotations
@@ -43,71 +39,86 @@ class Scan:
 
 
 _B = "_scan_bucket"
-_ORD = "_scan_order"
+
+
+def _window_agg(kind: str, c: Column, spec) -> Column:
+    if kind == "sum":
+        return F.sum(c).over(spec)
+    if kind == "max":
+        return F.max(c).over(spec)
+    if kind == "last":
+        return F.last(c, ignorenulls=True).over(spec)
+    return F.first(c, ignorenulls=True).over(spec)
 
 
 def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Column],
-                 scans: list[Scan], inclusive: bool = True) -> DataFrame:
+                 scans: list[Scan], inclusive: bool = True, distinct: bool = False
+                 ) -> DataFrame:
     """Add one column per scan: its aggregate over the rows of the same key
     that come before the row in ``order`` (and the row itself when
-    ``inclusive``).  Key columns must not be null."""
+    ``inclusive``).  Key columns must not be null.
+
+    The rows are shuffled once, on (key, bucket).  Within that partitioning
+    one window pass computes each row's running value inside its bucket and
+    the bucket's total; the totals (one row per non-empty bucket) get an
+    exclusive prefix over the buckets of the key and are joined back on
+    (key, bucket), which the rows are already partitioned by.  With
+    ``distinct`` the input's duplicate rows are dropped on the same exchange.
+    """
     for s in scans:
         if s.kind not in ("sum", "max", "last", "first"):
             raise ValueError(f"unknown scan kind {s.kind}")
     ins = [f"_scan_in{i}" for i in range(len(scans))]
     d = df.withColumn(_B, bucket)
-    if any(s.kind in ("last", "first") for s in scans):
-        # first/last pick a row by its position: the order columns, packed in
-        # a struct, must then be ascending sort keys.
-        d = d.withColumn(_ORD, F.struct(*order))
+    if distinct:
+        d = d.repartition(*keys, _B).dropDuplicates()
     for i, s in zip(ins, scans):
         d = d.withColumn(i, s.expr)
 
-    summary_aggs = []
+    part = Window.partitionBy(*keys, _B)
+    upto = part.orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                            0 if inclusive else -1)
+    whole = part.orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                             Window.unboundedFollowing)
+    cols = []
     for i, s in zip(ins, scans):
-        c = F.col(i)
-        if s.kind == "sum":
-            summary_aggs.append(F.sum(c).alias(i))
-        elif s.kind == "max":
-            summary_aggs.append(F.max(c).alias(i))
-        elif s.kind == "last":
-            summary_aggs.append(F.max_by(c, F.when(c.isNotNull(), F.col(_ORD))).alias(i))
-        else:
-            summary_aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col(_ORD))).alias(i))
-    summary = d.groupBy(*keys, _B).agg(*summary_aggs)
-
+        cols.append(_window_agg(s.kind, F.col(i), upto).alias(i + "_in"))
+        cols.append(_window_agg(s.kind, F.col(i), whole).alias(i + "_tot"))
+    cols.append(F.row_number().over(part.orderBy(*order)).alias("_scan_rn"))
+    w = d.select("*", *cols)
+
+    # One row per bucket: the totals are on every row, so take the first.
+    summary = w.where(F.col("_scan_rn") == 1).select(*keys, _B, *[F.col(i + "_tot").alias(i)
+                                                                 for i in ins])
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = []
-    for i, s in zip(ins, scans):
-        c = F.col(i)
-        if s.kind == "sum":
-            e = F.sum(c).over(before)
-        elif s.kind == "max":
-            e = F.max(c).over(before)
-        elif s.kind == "last":
-            e = F.last(c, ignorenulls=True).over(before)
-        else:
-            e = F.first(c, ignorenulls=True).over(before)
-        carried.append(e.alias(i + "_carry"))
-    prefix = summary.select(*keys, _B, *carried)
+    prefix = summary.select(*keys, _B, *[_window_agg(s.kind, F.col(i), before)
+                                         .alias(i + "_carry") for i, s in zip(ins, scans)])
 
-    within = (Window.partitionBy(*keys, _B).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    out = d.join(prefix, on=[*keys, _B], how="inner")
-    cols = []
+    out = w.join(prefix, on=[*keys, _B], how="inner")
+    res = []
     for i, s in zip(ins, scans):
-        c, carry = F.col(i), F.col(i + "_carry")
+        inside, carry = F.col(i + "_in"), F.col(i + "_carry")
         if s.kind == "sum":
-            e = F.coalesce(carry, F.lit(0)) + F.coalesce(F.sum(c).over(within), F.lit(0))
+            e = F.coalesce(carry, F.lit(0)) + F.coalesce(inside, F.lit(0))
         elif s.kind == "max":
-            e = F.greatest(carry, F.max(c).over(within))
+            e = F.greatest(carry, inside)
         elif s.kind == "last":
-            e = F.coalesce(F.last(c, ignorenulls=True).over(within), carry)
+            e = F.coalesce(inside, carry)
         else:
-            e = F.coalesce(carry, F.first(c, ignorenulls=True).over(within))
-        cols.append(e.alias(s.name))
+            e = F.coalesce(carry, inside)
+        res.append(e.alias(s.name))
     keep = [c for c in df.columns if c not in {s.name for s in scans}]
-    return out.select(*keep, *cols)
+    return out.select(*keep, *res)
+
+
+def time_bucket(ts_ms: Column, width_ms: int) -> Column:
+    """Bucket number of an epoch-millisecond time (floor division)."""
+    return F.floor(ts_ms / F.lit(width_ms)).cast("long")
+
+
+def offset_bucket(offset: Column, width: int) -> Column:
+    """Bucket number of a log offset."""
+    return F.floor(offset / F.lit(width)).cast("long")
 
 
 def global_position(df: DataFrame, order: list[Column], bucket: Column, name: str = "position"
@@ -119,13 +130,3 @@ def global_position(df: DataFrame, order: list[Column], bucket: Column, name: st
     out = ordered_scan(d, ["_scan_all"], bucket, order,
                        [Scan(name, F.lit(1).cast("long"), "sum")])
     return out.drop("_scan_all").withColumn(name, F.col(name).cast("long"))
-
-
-def time_bucket(ts_ms: Column, width_ms: int) -> Column:
-    """Bucket number of an epoch-millisecond time (floor division)."""
-    return F.floor(ts_ms / F.lit(width_ms)).cast("long")
-
-
-def offset_bucket(offset: Column, width: int) -> Column:
-    """Bucket number of a log offset."""
-    return F.floor(offset / F.lit(width)).cast("long")

@@ -26,8 +26,8 @@ STREAM_TIME_BUCKET_MS = 10_000
 # Zone in which window bounds are shown to people.
 DISPLAY_ZONE = "America/Chicago"
 
-_ORDER_COLS = ["msg_partition", "msg_offset", "record_ts", "msg_key", "order_id", "location_id",
-               "final_amount", "order_type", "ordered_at"]
+_ORDER_COLS = ["msg_partition", "msg_offset", "record_ts", "location_id", "final_amount",
+               "order_type", "ordered_at"]
 
 
 def timed_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT,
@@ -37,8 +37,8 @@ def timed_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT,
     Event time is derived over all records (its fallback reads the partition),
     then invalid orders are dropped and stream time is scanned per type.
     """
-    o = distinct_records(orders.select(*_ORDER_COLS), "order_events")
-    v = with_event_time(o).where(is_valid_order(threshold))
+    v = with_event_time(orders.select(*_ORDER_COLS), distinct=True) \
+        .where(is_valid_order(threshold))
     return ordered_scan(
         v, ["order_type"], time_bucket(tc.millis("record_ts"), bucket_ms),
         [F.col("record_ts"), F.col("msg_partition"), F.col("msg_offset")],
@@ -141,9 +141,8 @@ def orders_sliding_window_totals(spark: SparkSession, base_dir: str,
     Valid orders without an amount threshold; every valid order counts (the
     windows are anchored on the records themselves, so no grace applies).
     """
-    o = distinct_records(read_log(spark, base_dir, "order_events").select(*_ORDER_COLS),
-                         "order_events")
-    v = with_event_time(o).where(is_valid_order(None))
+    o = read_log(spark, base_dir, "order_events").select(*_ORDER_COLS)
+    v = with_event_time(o, distinct=True).where(is_valid_order(None))
     w = sliding_windows(v, ["order_type", "location_id"], "event_ms", diff_ms,
                         {"order_count": F.lit(1).cast("long"), "revenue": F.col("final_amount")})
     return w.select("order_type", "location_id", *window_bounds(),

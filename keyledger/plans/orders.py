@@ -239,7 +239,7 @@ def observe_flow(orders: DataFrame, name: str = "orders_flow") -> tuple[DataFram
 # ---------------------------------------------------------------- event time
 
 def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_HOURS,
-                    bucket: int = OFFSET_BUCKET) -> DataFrame:
+                    bucket: int = OFFSET_BUCKET, distinct: bool = False) -> DataFrame:
     """Add ``event_ms`` / ``event_ts`` (millisecond instants) and ``is_fallback``.
 
     The event time is the local order time read at a fixed UTC offset (no
@@ -249,8 +249,9 @@ def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_H
     partition's first record.  The running maximum is an ordered scan over
     offset buckets, so one partition is never a single task.
 
-    ``orders`` must hold each record once and all records of each partition
-    (filter valid orders afterwards, not before).
+    ``orders`` must hold all records of each partition (filter valid orders
+    afterwards, not before), each once unless ``distinct`` is set, in which
+    case copies are dropped on the scan's own shuffle.
     """
     us = tc.wall_micros("ordered_at") - F.lit(int(offset_hours * 3_600_000_000))
     own_ms = F.when(F.col("ordered_at").isNotNull(), tc.millis(tc.instant_from_micros(us)))
@@ -261,7 +262,7 @@ def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_H
         [Scan("_prev_max", F.col("_own_ms"), "max"),
          Scan("_first", F.struct(F.col("_rec_ms").alias("ms"),
                                  F.col("_own_ms").isNull().alias("fallback")), "first")],
-        inclusive=False)
+        inclusive=False, distinct=distinct)
     first_fallback = F.when(F.col("_first.fallback"), F.col("_first.ms"))
     event_ms = F.coalesce(F.col("_own_ms"), F.greatest(F.col("_prev_max"), first_fallback),
                           F.col("_rec_ms"))
@@ -273,7 +274,7 @@ def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_H
 
 def orders_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's event time, with the partition-time fallback."""
-    o = distinct_records(read_log(spark, base_dir, "order_events"), "order_events")
-    return with_event_time(o.select("msg_partition", "msg_offset", "record_ts", "order_id",
-                                    "ordered_at")).select(
+    o = read_log(spark, base_dir, "order_events").select(
+        "msg_partition", "msg_offset", "record_ts", "order_id", "ordered_at")
+    return with_event_time(o, distinct=True).select(
         "msg_partition", "msg_offset", "order_id", "event_ts", "is_fallback")

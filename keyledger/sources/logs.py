@@ -33,12 +33,17 @@ def identity_columns(table: str) -> list[str]:
 def distinct_records(df: DataFrame, table: str) -> DataFrame:
     """Keep each record once, dropping redelivered copies.
 
-    Copies are whole-row duplicates, so any copy may stand for the record.  The
-    shuffle is hashed on the record identity, which spreads evenly whatever the
-    key skew of the payload.  Apply filters first: they treat copies alike and
-    shrink what is shuffled.
+    Copies are whole-row duplicates and two rows with one identity are
+    copies, so on any projection that keeps the identity columns a plain
+    ``distinct`` is exact.  It runs as a hash aggregate (with map-side
+    combining) over a shuffle hashed on the whole row, which spreads evenly
+    whatever the key skew of the payload.  Project and filter first: both
+    treat copies alike and shrink what is shuffled.
     """
-    return df.dropDuplicates(identity_columns(table))
+    missing = [c for c in identity_columns(table) if c not in df.columns]
+    if missing:
+        raise ValueError(f"projection drops identity columns {missing}")
+    return df.dropDuplicates()
 
 
 def read_records(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
