@@ -26,11 +26,12 @@ def classify(raw: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the decoded fields to raw records.
 
     Works on batch and streaming frames; the payload is parsed once."""
-    d = raw.withColumn("_v", codec.parsed(F.col("payload")))
-    status, reason = codec.decode_status("payload")
-    d = d.withColumn("status", status).withColumn("reason", reason)
+    staged = ["_v", "_obj", "_items"]
+    d = codec.with_parsed(raw, "payload")
+    d = d.withColumn("reason", codec.failure_reason("payload"))
+    d = d.withColumn("status", codec.status_of("payload", "reason"))
     ok = F.col("status") == "ok"
-    d = d.select(*[c for c in d.columns if c != "_v"], *codec.decoded_fields())
+    d = d.select(*[c for c in d.columns if c not in staged], *codec.decoded_fields())
     for c in ("order_id", "location_id", "final_amount", "order_type", "line_items",
               "ordered_at"):
         d = d.withColumn(c, F.when(ok, F.col(c)))

@@ -29,7 +29,7 @@ from keyledger.plans.orders import MIN_AMOUNT, is_valid_order, store_snapshot
 from keyledger.session import new_run_dir
 from keyledger.streaming.jobs import (orders_totals_table, run_final_window_counts,
                                       run_orders_totals, run_timed_orders)
-from keyledger.streaming.runner import BatchFolders, current_values, read_stream, run
+from keyledger.streaming.runner import BatchFolders, await_all, current_values, read_stream, run
 
 
 def _timed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _timed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_window_totals(timed: DataFrame, out_dir: str, checkpoint: str, size: str, grace: str,
                       threshold: bool, stores_base: str | None = None,
-                      available_now: bool = True):
+                      available_now: bool = True, wait: bool = True):
     """Window count and revenue per type, store and tumbling window, emitted
     as updates each micro-batch (open windows included).  With
     ``stores_base``, each batch's updates are inner-joined to the live stores
@@ -60,12 +60,12 @@ def run_window_totals(timed: DataFrame, out_dir: str, checkpoint: str, size: str
         sink(batch, batch_id)
 
     return run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint,
-               available_now)
+               available_now, wait=wait)
 
 
 def run_final_counts_with_stores(timed: DataFrame, out_dir: str, checkpoint: str, size: str,
                                  grace: str, threshold: bool, stores_base: str,
-                                 available_now: bool = True):
+                                 available_now: bool = True, wait: bool = True):
     """Final window counts, each joined to live stores when emitted."""
     v = timed.where(is_valid_order(MIN_AMOUNT if threshold else None))
     counts = (v.withWatermark("event_ts", grace)
@@ -81,7 +81,7 @@ def run_final_counts_with_stores(timed: DataFrame, out_dir: str, checkpoint: str
         sink(batch.join(stores, batch.location_id == stores._sk, "inner").drop("_sk"), batch_id)
 
     return run(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint,
-               available_now)
+               available_now, wait=wait)
 
 
 @dataclass
@@ -99,15 +99,18 @@ class RetailRun:
 
 def run_store_totals_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
     r = RetailRun(work)
-    run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                      r.checkpoint("totals"), threshold=True)
-    run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
-                     r.checkpoint("timed"))
-    run_final_window_counts(_timed_stream(spark, r.folder("timed")), r.folder("window_counts"),
-                            r.checkpoint("window_counts"), "15 seconds", "5 seconds", True)
-    run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
-                      r.checkpoint("window_revenue"), "15 seconds", "5 seconds", True,
-                      stores_base=base_dir)
+    await_all([
+        run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
+                          r.checkpoint("totals"), threshold=True, wait=False),
+        run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
+                         r.checkpoint("timed"), wait=False)])
+    await_all([
+        run_final_window_counts(_timed_stream(spark, r.folder("timed")),
+                                r.folder("window_counts"), r.checkpoint("window_counts"),
+                                "15 seconds", "5 seconds", True, wait=False),
+        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
+                          r.checkpoint("window_revenue"), "15 seconds", "5 seconds", True,
+                          stores_base=base_dir, wait=False)])
     return r
 
 
@@ -122,16 +125,18 @@ def retail_store_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_store_keyed_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
     r = RetailRun(work)
-    run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                      r.checkpoint("totals"), threshold=False)
-    run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
-                     r.checkpoint("timed"))
-    run_final_counts_with_stores(_timed_stream(spark, r.folder("timed")),
-                                 r.folder("window_counts"), r.checkpoint("window_counts"),
-                                 "3 seconds", "0 seconds", False, base_dir)
-    run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
-                      r.checkpoint("window_revenue"), "3 seconds", "0 seconds", False,
-                      stores_base=base_dir)
+    await_all([
+        run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
+                          r.checkpoint("totals"), threshold=False, wait=False),
+        run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
+                         r.checkpoint("timed"), wait=False)])
+    await_all([
+        run_final_counts_with_stores(_timed_stream(spark, r.folder("timed")),
+                                     r.folder("window_counts"), r.checkpoint("window_counts"),
+                                     "3 seconds", "0 seconds", False, base_dir, wait=False),
+        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
+                          r.checkpoint("window_revenue"), "3 seconds", "0 seconds", False,
+                          stores_base=base_dir, wait=False)])
     return r
 
 
@@ -204,14 +209,18 @@ class RetailService:
 
 def run_query_service(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
     r = RetailRun(work)
-    run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                      r.checkpoint("totals"), threshold=True)
-    run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
-                     r.checkpoint("timed"))
-    run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_counts"),
-                      r.checkpoint("window_counts"), "60 seconds", "15 seconds", True)
-    run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
-                      r.checkpoint("window_revenue"), "15 seconds", "5 seconds", True)
+    await_all([
+        run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
+                          r.checkpoint("totals"), threshold=True, wait=False),
+        run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
+                         r.checkpoint("timed"), wait=False)])
+    await_all([
+        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_counts"),
+                          r.checkpoint("window_counts"), "60 seconds", "15 seconds", True,
+                          wait=False),
+        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
+                          r.checkpoint("window_revenue"), "15 seconds", "5 seconds", True,
+                          wait=False)])
     return r
 
 

@@ -83,13 +83,9 @@ def _text_ok(var: str) -> str:
     return f"({_absent(var)} OR {_type(var)} IN {_TEXT_TYPES})"
 
 
-def _keys_ok(var: str, allowed) -> str:
-    return (f"({_type(var)} LIKE 'OBJECT<%' AND forall(map_keys(try_variant_get({var}, '$', "
-            f"'map<string,variant>')), k -> k IN {_q(allowed)}))")
-
-
-def _field(var: str, name: str) -> str:
-    return f"try_variant_get({var}, '$.{name}')"
+def _field(obj: str, name: str) -> str:
+    """A field of an object already converted to a map of variants."""
+    return f"{obj}['{name}']"
 
 
 def _time_text(var: str) -> str:
@@ -106,23 +102,23 @@ def _time_ok(var: str) -> str:
     return f"({_absent(var)} OR ({_time(var)}) IS NOT NULL)"
 
 
-def _items_var() -> str:
-    return "try_variant_get(_v, '$.orderLineItems', 'array<variant>')"
+def _keys_ok(obj: str, allowed) -> str:
+    return f"({obj} IS NOT NULL AND forall(map_keys({obj}), k -> k IN {_q(allowed)}))"
 
 
-def _item_ok(e: str) -> str:
-    return (f"({_keys_ok(e, LINE_FIELDS)} AND {_text_ok(_field(e, 'item'))} AND "
-            f"{_integer_ok(_field(e, 'count'), 'int')} AND {_amount_ok(_field(e, 'amount'))})")
+def _item_ok(m: str) -> str:
+    return (f"({_keys_ok(m, LINE_FIELDS)} AND {_text_ok(_field(m, 'item'))} AND "
+            f"{_integer_ok(_field(m, 'count'), 'int')} AND {_amount_ok(_field(m, 'amount'))})")
 
 
 def _checks() -> list[tuple[str, str]]:
     """(reason, condition that must hold), checked in this order."""
-    f = {n: _field("_v", n) for n in ORDER_FIELDS}
+    f = {n: _field("_obj", n) for n in ORDER_FIELDS}
     items = f["orderLineItems"]
     return [
         ("not valid JSON", "_v IS NOT NULL"),
-        ("not a JSON object", f"{_type('_v')} LIKE 'OBJECT<%'"),
-        ("unknown field", _keys_ok("_v", ORDER_FIELDS)),
+        ("not a JSON object", "_obj IS NOT NULL"),
+        ("unknown field", _keys_ok("_obj", ORDER_FIELDS)),
         ("orderId is not an integer", _integer_ok(f["orderId"], "bigint")),
         ("locationId is not text", _text_ok(f["locationId"])),
         ("finalAmount is not a number", _amount_ok(f["finalAmount"])),
@@ -130,8 +126,7 @@ def _checks() -> list[tuple[str, str]]:
          f"({_absent(f['orderType'])} OR ({_type(f['orderType'])} = 'STRING' AND "
          f"variant_get({f['orderType']}, '$', 'string') IN {_q(ORDER_TYPES)}))"),
         ("orderLineItems is not a list of line items",
-         f"({_absent(items)} OR ({_type(items)} LIKE 'ARRAY<%' AND "
-         f"forall({_items_var()}, e -> {_item_ok('e')})))"),
+         f"({_absent(items)} OR (_items IS NOT NULL AND forall(_items, m -> {_item_ok('m')})))"),
         ("orderedDateTime is not an ISO local date-time", _time_ok(f["orderedDateTime"])),
     ]
 
@@ -141,32 +136,51 @@ def parsed(payload: Column) -> Column:
     return F.try_parse_json(payload)
 
 
-def decode_status(payload: str = "payload") -> tuple[Column, Column]:
-    """(status, reason) of a raw payload; needs the column ``_v`` =
-    ``parsed(payload)`` in scope.  status is tombstone, ok or bad."""
-    p = F.col(payload)
-    tomb = p.isNull() | F.expr("coalesce(is_variant_null(_v), false)")
+def with_parsed(df, payload: str = "payload"):
+    """Add the staged parse columns the decoder reads: ``_v`` (the payload
+    as a VARIANT), ``_obj`` (its fields as a map, null unless an object) and
+    ``_items`` (line items as maps, null unless an array).  Each is computed
+    once per record; the checks and fields only look values up in them."""
+    return (df.withColumn("_v", parsed(F.col(payload)))
+            .withColumn("_obj", F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
+            .withColumn("_items", F.expr(
+                "transform(try_variant_get(_obj['orderLineItems'], '$', 'array<variant>'), "
+                "e -> try_variant_get(e, '$', 'map<string,variant>'))")))
+
+
+def tombstone(payload: str = "payload") -> Column:
+    """A null payload or the JSON literal null (needs ``_v`` in scope)."""
+    return F.col(payload).isNull() | F.expr("coalesce(is_variant_null(_v), false)")
+
+
+def failure_reason(payload: str = "payload") -> Column:
+    """Why a non-tombstone payload does not decode, or null when it does
+    (needs the columns of ``with_parsed`` in scope)."""
     reason = None
     for why, cond in _checks():
         test = ~F.coalesce(F.expr(cond), F.lit(False))
         reason = F.when(test, F.lit(why)) if reason is None else reason.when(test, F.lit(why))
-    status = F.when(tomb, F.lit("tombstone")).when(reason.isNotNull(), F.lit("bad")) \
-        .otherwise(F.lit("ok"))
-    return status, F.when(~tomb, reason)
+    return F.when(~tombstone(payload), reason)
+
+
+def status_of(payload: str = "payload", reason: str = "reason") -> Column:
+    """tombstone, bad or ok, given the ``reason`` column."""
+    return (F.when(tombstone(payload), F.lit("tombstone"))
+            .when(F.col(reason).isNotNull(), F.lit("bad")).otherwise(F.lit("ok")))
 
 
 def decoded_fields() -> list[Column]:
-    """Typed order fields read from ``_v`` (valid only where status is ok)."""
-    f = {n: _field("_v", n) for n in ORDER_FIELDS}
-    item = (f"named_struct('item', {_text(_field('e', 'item'))}, "
-            f"'count', {_integer(_field('e', 'count'), 'int')}, "
-            f"'amount', {_amount(_field('e', 'amount'))})")
+    """Typed order fields read from the staged parse (valid where status is ok)."""
+    f = {n: _field("_obj", n) for n in ORDER_FIELDS}
+    item = (f"named_struct('item', {_text(_field('m', 'item'))}, "
+            f"'count', {_integer(_field('m', 'count'), 'int')}, "
+            f"'amount', {_amount(_field('m', 'amount'))})")
     return [
         F.expr(_integer(f["orderId"], "bigint")).cast("bigint").alias("order_id"),
         F.expr(_text(f["locationId"])).alias("location_id"),
         F.expr(_amount(f["finalAmount"])).cast("decimal(18,2)").alias("final_amount"),
         F.expr(f"variant_get({f['orderType']}, '$', 'string')").alias("order_type"),
-        F.expr(f"transform({_items_var()}, e -> {item})").cast(
+        F.expr(f"transform(_items, m -> {item})").cast(
             f"array<{LINE_ITEM.simpleString()}>").alias("line_items"),
         F.expr(_time(f["orderedDateTime"])).alias("ordered_at"),
     ]

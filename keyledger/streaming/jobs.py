@@ -138,7 +138,7 @@ def words_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_orders_totals(source: DataFrame, out_dir: str, checkpoint: str,
                       threshold=True, dedupe_horizon: str | None = None,
-                      available_now: bool = True):
+                      available_now: bool = True, wait: bool = True):
     """All-time count and revenue per type and store, updated each batch."""
     from keyledger.plans.orders import MIN_AMOUNT
     valid = source.where(is_valid_order(MIN_AMOUNT if threshold else None))
@@ -148,7 +148,7 @@ def run_orders_totals(source: DataFrame, out_dir: str, checkpoint: str,
         F.count(F.lit(1)).alias("order_count"),
         F.sum("final_amount").cast("decimal(28,2)").alias("revenue"))
     return run(totals.writeStream.outputMode("update").foreachBatch(BatchFolders(out_dir)),
-               checkpoint, available_now)
+               checkpoint, available_now, wait=wait)
 
 
 def orders_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -169,18 +169,18 @@ _TIMED_COLS = ["msg_partition", "msg_offset", "record_ts", "msg_key", "order_id"
 
 
 def run_timed_orders(source: DataFrame, out_dir: str, checkpoint: str,
-                     available_now: bool = True):
+                     available_now: bool = True, wait: bool = True):
     """Stage 1 of the windowed order jobs: each order record once with its
     event time (stateful per source partition), appended to a parquet log
     that the windowed stages read as a stream."""
     timed = with_stream_event_time(source.select(*_TIMED_COLS))
     return run(timed.writeStream.format("parquet").option("path", out_dir), checkpoint,
-               available_now)
+               available_now, wait=wait)
 
 
 def run_final_window_counts(timed: DataFrame, out_dir: str, checkpoint: str,
                             size: str = "15 seconds", grace: str = "5 seconds",
-                            threshold=True, available_now: bool = True):
+                            threshold=True, available_now: bool = True, wait: bool = True):
     """Final order counts per type, store and tumbling window, each window
     emitted once, after the watermark (greatest event time minus the grace)
     passes its end.  Spark's watermark is global and advances per
@@ -193,7 +193,7 @@ def run_final_window_counts(timed: DataFrame, out_dir: str, checkpoint: str,
               .select("order_type", "location_id", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "order_count"))
     return run(counts.writeStream.outputMode("append").format("parquet")
-               .option("path", out_dir), checkpoint, available_now)
+               .option("path", out_dir), checkpoint, available_now, wait=wait)
 
 
 def orders_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:

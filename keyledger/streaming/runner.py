@@ -40,20 +40,29 @@ def read_stream_dir(spark: SparkSession, folder: str, table: str,
 
 
 def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-        name: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint; with ``available_now`` process all
-    input present at start, then stop, and wait for it."""
+        name: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Start a query with its checkpoint.  With ``available_now`` it processes
+    all input present at start and stops; ``wait`` blocks until then (pass
+    False to start several queries together and ``await_all`` them)."""
     w = writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    if available_now:
-        q = w.trigger(availableNow=True).start()
+    if not available_now:
+        return w.start()
+    q = w.trigger(availableNow=True).start()
+    if wait:
+        await_all([q])
+    return q
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started with ``availableNow``; raise if one failed."""
+    for q in queries:
         q.awaitTermination()
+    for q in queries:
         exc = q.exception()
         if exc is not None:
-            raise RuntimeError(f"streaming query failed: {exc}")
-        return q
-    return w.start()
+            raise RuntimeError(f"streaming query {q.name or q.id} failed: {exc}")
 
 
 @dataclass
