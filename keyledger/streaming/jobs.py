@@ -285,7 +285,8 @@ def abbrev_stream_interval_join(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_processing_asof_join(abbr: DataFrame, desc: DataFrame, out_dir: str, table_dir: str,
-                             checkpoint: str, available_now: bool = True):
+                             checkpoint: str, dedupe_horizon: str | None = None,
+                             available_now: bool = True):
     """Join each abbreviation to the description table as it stands when the
     event is processed.
 
@@ -302,6 +303,11 @@ def run_processing_asof_join(abbr: DataFrame, desc: DataFrame, out_dir: str, tab
         F.lit(0).alias("_side"), "msg_partition", "msg_offset", "msg_key", "record_ts",
         F.lit(None).cast("string").alias("abbreviation"), "description")
     both = a.unionByName(d)
+    ids = ["_side", "msg_partition", "msg_offset"]
+    if dedupe_horizon:
+        both = both.withWatermark("record_ts", dedupe_horizon).dropDuplicatesWithinWatermark(ids)
+    else:
+        both = both.dropDuplicates(ids)
     pairs_sink = BatchFolders(out_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:

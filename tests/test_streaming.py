@@ -160,3 +160,28 @@ def test_retail_jobs_match_batch(spark, name):
     else:
         expected = od.orders_revenue(spark, SOURCE)
     same(got, expected)
+
+
+def test_processing_time_asof_join_in_arrival_order(spark, tmp_dir):
+    # both topics cut at the same times, so each micro-batch holds one time slice
+    a_src, d_src = f"{tmp_dir}/a", f"{tmp_dir}/d"
+    os.makedirs(a_src)
+    os.makedirs(d_src)
+    cuts = ["2026-03-04", "2026-03-06"]
+    for src, table in ((a_src, "abbreviations"), (d_src, "descriptions")):
+        df = read_log(spark, SOURCE, table)
+        bounds = [None] + cuts + [None]
+        for i in range(3):
+            part = df
+            if bounds[i]:
+                part = part.where(F.col("record_ts") >= F.lit(bounds[i]).cast("timestamp"))
+            if bounds[i + 1]:
+                part = part.where(F.col("record_ts") < F.lit(bounds[i + 1]).cast("timestamp"))
+            tmp = f"{src}_tmp{i}"
+            part.coalesce(1).write.mode("overwrite").parquet(tmp)
+            (f,) = glob.glob(f"{tmp}/*.parquet")
+            shutil.move(f, f"{src}/part-{i:04d}.parquet")
+    out, table, ck = f"{tmp_dir}/pairs", f"{tmp_dir}/table", f"{tmp_dir}/ck"
+    sj.run_processing_asof_join(read_stream_dir(spark, a_src, "abbreviations", 1),
+                                read_stream_dir(spark, d_src, "descriptions", 1), out, table, ck)
+    same(ab.abbrev_asof_join_inner(spark, SOURCE), spark.read.parquet(out).drop("batch_id"))
