@@ -209,26 +209,71 @@ def orders_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ JSON ingest
 
+class ErrorBudgetExceeded(RuntimeError):
+    """A source partition met more bad records than the budget allows."""
+
+
+def _check_budget(batch: DataFrame, dead_dir: str, batch_id: int, budget: int) -> None:
+    """Raise before a batch is written if, counting the bad records already in
+    the dead-letter table from earlier batches (not this batch's own folder,
+    so a retried batch does not count twice), a partition exceeds the budget."""
+    spark = batch.sparkSession
+    now = batch.where(F.col("status") == "bad").groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("n"))
+    try:
+        before = (spark.read.parquet(dead_dir).where(F.col("batch_id") != batch_id)
+                  .groupBy("msg_partition").agg(F.count(F.lit(1)).alias("n")))
+        now = now.unionByName(before).groupBy("msg_partition").agg(F.sum("n").alias("n"))
+    except Exception:
+        pass  # no dead letters recorded yet
+    over = now.where(F.col("n") > budget).select("msg_partition").limit(1).collect()
+    if over:
+        raise ErrorBudgetExceeded(
+            f"partition {over[0].msg_partition} has more than {budget} bad records; "
+            f"batch {batch_id} was not written")
+
+
 def run_json_ingest(source: DataFrame, orders_dir: str, dead_dir: str, checkpoint: str,
-                    dedupe_horizon: str | None = None, available_now: bool = True):
+                    dedupe_horizon: str | None = None, error_budget: int | None = None,
+                    available_now: bool = True):
     """Decode raw orders each micro-batch: decoded rows to the orders table,
     bad ones (raw payload, reason, source partition) to the dead-letter
     table.  Both writes of a batch overwrite that batch's folders, so a
-    replayed batch leaves each record once in either table."""
+    replayed batch leaves each record once in either table.
+
+    With ``error_budget`` the job stops with ``ErrorBudgetExceeded`` before
+    writing a batch in which some partition's bad records, with those already
+    recorded, exceed the budget.  Skipped (bad) records are logged with their
+    partition and offset."""
     classified = classify(_dedupe(source, "order_json", dedupe_horizon))
     orders_sink, dead_sink = BatchFolders(orders_dir), BatchFolders(dead_dir, ("msg_partition",))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         try:
+            if error_budget is not None:
+                _check_budget(b, dead_dir, batch_id, error_budget)
             orders_sink(decoded_orders(b), batch_id)
             dead_sink(dead_letters(b), batch_id)
+            log_skipped(b.where(F.col("status") == "bad"), batch_id)
         finally:
             b.unpersist()
 
     return run(classified.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def log_skipped(bad: DataFrame, batch_id: int, limit: int = 1000) -> None:
+    """Log skipped records (partition, offset, reason) of a batch.  The full
+    list is the dead-letter table; the log shows the first ``limit``."""
+    import logging
+    log = logging.getLogger("keyledger.ingest")
+    if not log.isEnabledFor(logging.WARNING):
+        return
+    for r in bad.select("msg_partition", "msg_offset", "reason").limit(limit).collect():
+        log.warning("batch %s: skipped record partition=%s offset=%s: %s", batch_id,
+                    r.msg_partition, r.msg_offset, r.reason)
+
+
 def order_json_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming JSON ingest; the decoded orders table once consumed."""
     work = new_run_dir(spark, "order_json_stream_ingest")

@@ -185,3 +185,23 @@ def test_processing_time_asof_join_in_arrival_order(spark, tmp_dir):
     sj.run_processing_asof_join(read_stream_dir(spark, a_src, "abbreviations", 1),
                                 read_stream_dir(spark, d_src, "descriptions", 1), out, table, ck)
     same(ab.abbrev_asof_join_inner(spark, SOURCE), spark.read.parquet(out).drop("batch_id"))
+
+
+def test_json_ingest_stops_on_error_budget_and_resumes_without_double_count(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    names = split_log(spark, "order_json", src, 4, copies_last=False)
+    orders, dead, ck = f"{tmp_dir}/orders", f"{tmp_dir}/dead", f"{tmp_dir}/ck"
+    bad = {r.msg_partition: r.bad_records for r in
+           oj.order_json_error_budget(spark, SOURCE).collect()}
+    budget = max(bad.values()) - 1          # the full log exceeds it in one partition
+    release(names, src)
+    with pytest.raises(Exception) as err:
+        sj.run_json_ingest(read_stream_dir(spark, src, "order_json", 1), orders, dead, ck,
+                           error_budget=budget)
+    assert "bad records" in str(err.value)
+    recorded = spark.read.parquet(dead).groupBy("msg_partition").count().collect()
+    assert all(r["count"] <= budget for r in recorded)
+    # a generous budget lets the restarted job finish; no record is written twice
+    sj.run_json_ingest(read_stream_dir(spark, src, "order_json", 1), orders, dead, ck,
+                       error_budget=max(bad.values()))
+    same(oj.order_json_dead_letter(spark, SOURCE), spark.read.parquet(dead).drop("batch_id"))
