@@ -35,6 +35,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "orders_count": od.orders_count,
         "orders_revenue": od.orders_revenue,
         "orders_revenue_changelog": od.orders_revenue_changelog,
+        "orders_revenue_current": od.orders_revenue_current,
         "orders_flow_metrics": od.orders_flow_metrics,
         "store_snapshot": od.store_snapshot,
         "orders_count_with_store": od.orders_count_with_store,
@@ -74,6 +75,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "greetings_uppercase_job": gr.greetings_uppercase_job,
         "greetings_suffix_job": gr.greetings_suffix_job,
         "greetings_sink_size_guard": gr.greetings_sink_size_guard,
+        "greetings_sink_rejects": gr.greetings_sink_rejects,
         "greetings_merge_topics": gr.greetings_merge_topics,
         "greetings_min_length": gr.greetings_min_length,
         "greetings_drop_saturday": gr.greetings_drop_saturday,
@@ -115,6 +117,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "orders_stream_totals": sj.orders_stream_totals,
         "orders_stream_window_counts": sj.orders_stream_window_counts,
         "order_json_stream_ingest": sj.order_json_stream_ingest,
+        "order_json_stream_dead_letters": sj.order_json_stream_dead_letters,
         "greetings_stream_transform": sj.greetings_stream_transform,
         "words_stream_latest": sj.words_stream_latest,
         "words_stream_window_counts": sj.words_stream_window_counts,

@@ -143,6 +143,14 @@ def greetings_sink_size_guard(spark: SparkSession, base_dir: str,
     return checked.select(*ID, "size_bytes", "accepted")
 
 
+def greetings_sink_rejects(spark: SparkSession, base_dir: str,
+                           limit_bytes: int = 16_384) -> DataFrame:
+    """Suffixed greetings the sink would refuse for size, with their size:
+    the report the guarded writer logs instead of failing."""
+    checked = sink_size_check(greetings_suffix_job(spark, base_dir), limit_bytes)
+    return checked.where(~F.col("accepted")).select(*ID, "msg_key", "size_bytes")
+
+
 def write_guarded(rows: DataFrame, out_dir: str, rejects_dir: str,
                   limit_bytes: int = SINK_LIMIT_BYTES) -> None:
     """Write accepted rows to the log and rejected ones (identity and size) to

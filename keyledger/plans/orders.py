@@ -190,6 +190,12 @@ def current_from_changelog(changelog: DataFrame) -> DataFrame:
                          F.col("v.running_revenue").alias("revenue"))
 
 
+def orders_revenue_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current count and revenue per type and store, read from the
+    maintained revenue changelog (its latest row per pair)."""
+    return current_from_changelog(orders_revenue_changelog(spark, base_dir))
+
+
 def flow_counts(orders: DataFrame) -> DataFrame:
     """Record counts at each stage of the order flow, as one row."""
     per_record = orders.groupBy("msg_partition", "msg_offset").agg(

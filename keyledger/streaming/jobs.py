@@ -282,6 +282,20 @@ def order_json_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/orders").select(*DECODED_COLS)
 
 
+def order_json_stream_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming JSON ingest; the dead-letter table once consumed."""
+    work = new_run_dir(spark, "order_json_stream_dead_letters")
+    run_json_ingest(read_stream(spark, base_dir, "order_json"), f"{work}/orders",
+                    f"{work}/dead_letters", f"{work}/checkpoint")
+    try:
+        return spark.read.parquet(f"{work}/dead_letters").select(
+            "msg_partition", "msg_offset", "msg_key", "payload", "reason")
+    except Exception:
+        return spark.createDataFrame(
+            [], "msg_partition int, msg_offset bigint, msg_key string, payload string, "
+                "reason string")
+
+
 # ------------------------------------------------------------------ abbreviations
 
 def run_interval_join(abbr: DataFrame, desc: DataFrame, out_dir: str, checkpoint: str,
