@@ -21,7 +21,7 @@ from keyledger.operators.ordered import Scan, ordered_scan, time_bucket
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_time_ms: Column,
               right_time_ms: Column, right_value: Column, how: str = "inner",
               right_tiebreak: list[str] = ("msg_partition", "msg_offset"),
-              bucket_ms: int = 3_600_000, value_name: str = "right_value") -> DataFrame:
+              bucket_ms: int = 60_000, value_name: str = "right_value") -> DataFrame:
     """Join each left row to the right value of its key as of the left time.
 
     The right side is a changelog: each row sets its key's value, a null value

@@ -110,7 +110,7 @@ def abbrev_table_join_outer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_join_changelog(abbr: DataFrame, desc: DataFrame,
-                         bucket_ms: int = 3_600_000) -> DataFrame:
+                         bucket_ms: int = 60_000) -> DataFrame:
     """Inner join of two changelog tables after every update of either side.
 
     Updates of both sides are applied in one arrival order (time, side,

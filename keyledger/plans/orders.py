@@ -31,8 +31,10 @@ ROUTES = (("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT"))
 
 
 def above(amount: Column, threshold: Decimal = MIN_AMOUNT) -> Column:
-    """Strict decimal comparison; a null amount fails."""
-    return F.coalesce(amount > F.lit(threshold).cast("decimal(18,2)"), F.lit(False))
+    """Strict decimal comparison.  A null amount gives null, which filters,
+    ``when`` and ``count_if`` treat as false; kept as a plain comparison so
+    the parquet scan can skip row groups with it."""
+    return amount > F.lit(threshold).cast("decimal(18,2)")
 
 
 def is_valid_order(threshold: Decimal | None = MIN_AMOUNT) -> Column:
@@ -43,10 +45,17 @@ def is_valid_order(threshold: Decimal | None = MIN_AMOUNT) -> Column:
     return cond
 
 
-def valid_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT) -> DataFrame:
-    """Each valid order record once.  Filters run before de-duplication, since
-    copies agree, so only surviving rows are shuffled."""
-    return distinct_records(orders.where(is_valid_order(threshold)), "order_events")
+TOTALS_COLS = ("msg_partition", "msg_offset", "record_ts", "order_type", "location_id",
+               "final_amount")
+
+
+def valid_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT,
+                 columns: tuple[str, ...] = TOTALS_COLS) -> DataFrame:
+    """Each valid order record once, projected to ``columns``.  Filter and
+    projection run before de-duplication (copies agree), so only the
+    surviving rows' needed columns are shuffled."""
+    kept = orders.where(is_valid_order(threshold)).select(*columns)
+    return distinct_records(kept, "order_events")
 
 
 def order_totals(valid: DataFrame) -> DataFrame:
@@ -73,9 +82,9 @@ def total_revenue_struct() -> Column:
 
 def orders_over_ten(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose final amount is strictly above 10.00, each record once."""
-    o = read_log(spark, base_dir, "order_events")
-    return distinct_records(o.where(above(F.col("final_amount"))), "order_events").select(
-        "msg_partition", "msg_offset", "order_id", "location_id", "final_amount", "order_type")
+    o = read_log(spark, base_dir, "order_events").where(above(F.col("final_amount")))
+    return distinct_records(o.select("msg_partition", "msg_offset", "order_id", "location_id",
+                                     "final_amount", "order_type"), "order_events")
 
 
 def branch_column() -> Column:
@@ -91,8 +100,8 @@ def orders_branch_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders above 10.00 routed to the general or restaurant branch."""
     o = read_log(spark, base_dir, "order_events").where(above(F.col("final_amount")))
     o = o.withColumn("branch", branch_column()).where(F.col("branch").isNotNull())
-    return distinct_records(o, "order_events").select(
-        "msg_partition", "msg_offset", "order_id", "location_id", "final_amount", "branch")
+    return distinct_records(o.select("msg_partition", "msg_offset", "order_id", "location_id",
+                                     "final_amount", "branch"), "order_events")
 
 
 def revenue_routes(orders: DataFrame) -> DataFrame:
@@ -101,8 +110,9 @@ def revenue_routes(orders: DataFrame) -> DataFrame:
         route = F.when(F.col("order_type") == t, F.lit(name)) if route is None else \
             route.when(F.col("order_type") == t, F.lit(name))
     o = orders.where(above(F.col("final_amount"))).withColumn("route", route)
-    return distinct_records(o.where(F.col("route").isNotNull()), "order_events").select(
-        "msg_partition", "msg_offset", "route", "msg_key", "location_id", "final_amount")
+    return distinct_records(o.where(F.col("route").isNotNull()).select(
+        "msg_partition", "msg_offset", "route", "msg_key", "location_id", "final_amount"),
+        "order_events")
 
 
 def orders_revenue_routes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from keyledger.sources.logs import distinct_records, read_log
 
 ARRIVAL = ["record_ts", "msg_partition", "msg_offset"]
 # Arrival-time bucket of the two-level ordered aggregates and scans.
-ORDER_BUCKET_MS = 3_600_000
+ORDER_BUCKET_MS = 60_000
 
 
 def words(spark: SparkSession, base_dir: str) -> DataFrame:
