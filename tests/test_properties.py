@@ -53,7 +53,7 @@ def test_interval_join_matches_brute_force(spark, left, right, how):
                                 "k string, lt long, li long")
     rdf = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(right)],
                                 "k string, rt long, ri long")
-    got = sorted((r.li, r.ri) for r in interval_join(ldf, rdf, "k", "lt", "rt", d, how,
+    got = list((r.li, r.ri) for r in interval_join(ldf, rdf, "k", "lt", "rt", d, how,
                                                      ["li"], ["ri"]).collect())
     pairs = [(i, j) for i, (k, t) in enumerate(left) for j, (k2, t2) in enumerate(right)
              if k == k2 and abs(t - t2) <= d]
