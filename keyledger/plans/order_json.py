@@ -25,17 +25,20 @@ OFFSET_BUCKET = 100_000
 def classify(raw: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and the decoded fields to raw records.
 
-    Works on batch and streaming frames; the payload is parsed once."""
-    staged = ["_v", "_obj", "_items"]
-    d = codec.with_parsed(raw, "payload")
-    d = d.withColumn("reason", codec.failure_reason("payload"))
-    d = d.withColumn("status", codec.status_of("payload", "reason"))
-    ok = F.col("status") == "ok"
-    d = d.select(*[c for c in d.columns if c not in staged], *codec.decoded_fields())
-    for c in ("order_id", "location_id", "final_amount", "order_type", "line_items",
-              "ordered_at"):
-        d = d.withColumn(c, F.when(ok, F.col(c)))
-    return d
+    Works on batch and streaming frames.  The payload is parsed once into
+    staged columns; the outcome is emitted through a one-row generator, so a
+    later filter on ``status`` stays above it instead of being pushed down
+    and re-evaluating the parse for every reference."""
+    staged = codec.with_parsed(raw, "payload").withColumn(
+        "reason", codec.failure_reason("payload"))
+    ok = codec.status_of("payload", "reason") == F.lit("ok")
+    fields = [F.when(ok, c) for c in codec.decoded_fields()]
+    names = ["order_id", "location_id", "final_amount", "order_type", "line_items", "ordered_at"]
+    outcome = F.struct(F.col("reason").alias("reason"),
+                       codec.status_of("payload", "reason").alias("status"),
+                       *[c.alias(n) for c, n in zip(fields, names)])
+    return staged.select(*raw.columns, F.inline(F.array(outcome))).select(
+        *raw.columns, "status", "reason", *names)
 
 
 def classified_records(spark: SparkSession, base_dir: str) -> DataFrame:
