@@ -53,7 +53,11 @@ def windowed_orders(timed: DataFrame, size_ms: int, grace_ms: int,
 
 
 def window_totals(counted: DataFrame, with_revenue: bool = True) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("order_count")]
+    """Per type, store and window: count (and revenue), plus the greatest
+    event time counted (``_max_event_ms``, used to tell which windows are
+    final)."""
+    aggs = [F.count(F.lit(1)).alias("order_count"),
+            F.max("event_ms").alias("_max_event_ms")]
     if with_revenue:
         aggs.append(F.sum("final_amount").cast("decimal(28,2)").alias("revenue"))
     t = counted.groupBy("order_type", "location_id", "window_start_ms", "window_end_ms").agg(*aggs)
@@ -104,11 +108,16 @@ def orders_late_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_orders(timed_orders(read_log(spark, base_dir, "order_events")), 15_000, 5_000)
 
 
-def final_windows(totals: DataFrame, timed: DataFrame, grace_ms: int) -> DataFrame:
+def final_windows(totals: DataFrame, grace_ms: int) -> DataFrame:
     """Keep windows closed at the end of the input: end + grace <= the type's
-    greatest event time.  The per-type maximum has one row per order type (two
+    greatest event time.
+
+    The order holding its type's greatest event time is never late (its
+    stream time is its own event time), so that maximum is the greatest
+    ``_max_event_ms`` over the type's window totals, and the order log is not
+    read a second time.  The per-type maximum has one row per order type (two
     valid types), so broadcasting it is safe."""
-    closing = timed.groupBy("order_type").agg(F.max("event_ms").alias("_type_max_ms"))
+    closing = totals.groupBy("order_type").agg(F.max("_max_event_ms").alias("_type_max_ms"))
     return (totals.join(F.broadcast(closing), "order_type")
             .where(F.col("window_end_ms") + F.lit(grace_ms) <= F.col("_type_max_ms"))
             .drop("_type_max_ms"))
@@ -118,7 +127,7 @@ def orders_window_count_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final counts of 15 s windows (5 s grace) closed by the end of the stream."""
     timed = timed_orders(read_log(spark, base_dir, "order_events"))
     counted = windowed_orders(timed, 15_000, 5_000).where("on_time")
-    t = final_windows(window_totals(counted, False), timed, 5_000)
+    t = final_windows(window_totals(counted, False), 5_000)
     return _present(t, with_revenue=False)
 
 
@@ -160,7 +169,7 @@ def orders_window_count_with_store(spark: SparkSession, base_dir: str) -> DataFr
     value as of the window's end."""
     timed = timed_orders(read_log(spark, base_dir, "order_events"), None)
     counted = windowed_orders(timed, 3_000, 0).where("on_time")
-    final = final_windows(window_totals(counted, False), timed, 0)
+    final = final_windows(window_totals(counted, False), 0)
     stores = _store_changelog(spark, base_dir)
     j = asof_join(final.withColumnRenamed("location_id", "msg_key"), stores, "msg_key",
                   F.col("window_end_ms"), tc.millis("record_ts"), F.col("store"),
