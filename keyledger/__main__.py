@@ -3,7 +3,7 @@
     python -m keyledger list
     python -m keyledger run NAME --data DIR [--out DIR] [--show N] [--explain]
 
-The result is written as parquet to ``--out`` (overwritten), shown, or its
+The result is written as parquet to a new folder ``--out``, shown, or its
 physical plan printed.
 """
 
@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("run")
     r.add_argument("name")
     r.add_argument("--data", required=True, help="folder holding the landed logs")
-    r.add_argument("--out", help="write the result here as parquet")
+    r.add_argument("--out", help="write the result to this new folder as parquet")
     r.add_argument("--show", type=int, default=0, help="print this many rows")
     r.add_argument("--explain", action="store_true", help="print the formatted plan")
     r.add_argument("--master", default=None)
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     if a.explain:
         df.explain("formatted")
     if a.out:
-        df.write.mode("overwrite").parquet(a.out)
+        df.write.mode("errorifexists").parquet(a.out)
     if a.show:
         df.show(a.show, truncate=False)
     return 0

@@ -123,9 +123,10 @@ def greetings_suffix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_log(df: DataFrame, out_dir: str) -> None:
-    """Write a result log.  Overwriting makes a rerun of the same input
-    produce the same files once (the batch form of exactly-once)."""
-    df.write.mode("overwrite").parquet(out_dir)
+    """Write a result log to a new folder.  Spark commits the folder only when
+    every task succeeded, so a failed run leaves no partial log, and a retried
+    run writes to a fresh folder; an existing folder is an error."""
+    df.write.mode("errorifexists").parquet(out_dir)
 
 
 def sink_size_check(rows: DataFrame, limit_bytes: int = SINK_LIMIT_BYTES) -> DataFrame:
@@ -157,9 +158,9 @@ def write_guarded(rows: DataFrame, out_dir: str, rejects_dir: str,
     a reject log, instead of failing the job on an oversized record."""
     checked = sink_size_check(rows, limit_bytes).persist()
     try:
-        checked.where("accepted").drop("size_bytes", "accepted").write.mode("overwrite") \
+        checked.where("accepted").drop("size_bytes", "accepted").write.mode("errorifexists") \
             .parquet(out_dir)
         checked.where(~F.col("accepted")).select(*ID, "msg_key", "size_bytes") \
-            .write.mode("overwrite").parquet(rejects_dir)
+            .write.mode("errorifexists").parquet(rejects_dir)
     finally:
         checked.unpersist()

@@ -130,8 +130,9 @@ def orders_trace_lines(spark: SparkSession, base_dir: str, label: str = "orders"
 
 
 def write_trace_lines(lines: DataFrame, out_dir: str) -> None:
-    """Write trace lines as a text folder, one line per record."""
-    lines.select("line").write.mode("overwrite").text(out_dir)
+    """Write trace lines as a new text folder, one line per record (an
+    existing folder is an error, never replaced)."""
+    lines.select("line").write.mode("errorifexists").text(out_dir)
 
 
 def ingest(classified: DataFrame, orders_dir: str, dead_dir: str,

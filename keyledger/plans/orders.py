@@ -121,8 +121,9 @@ def orders_revenue_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_revenue_routes(routes: DataFrame, out_dir: str) -> None:
-    """One output folder per route (``route=general_orders`` ...)."""
-    routes.write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    """One output folder per route (``route=general_orders`` ...) under a new
+    ``out_dir``."""
+    routes.write.mode("errorifexists").partitionBy("route").parquet(out_dir)
 
 
 def orders_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Maintained result tables: written once per run, readable by name.
 
-A result lives in ``<root>/<name>`` as parquet (optionally partitioned, for
+A result lives in ``<root>/<name>`` as parquet (written once: an existing
+folder is an error, never replaced) (optionally partitioned, for
 example by order type, so a read of one type prunes the others) and is
 registered as a temporary view of the same name.
 """
@@ -15,7 +16,7 @@ from keyledger.plans.orders import current_from_changelog
 def write_result(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()
                  ) -> str:
     path = f"{root.rstrip('/')}/{name}"
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

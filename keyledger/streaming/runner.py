@@ -69,8 +69,10 @@ def await_all(queries: list[StreamingQuery]) -> None:
 class BatchFolders:
     """A ``foreachBatch`` writer keeping one folder per micro-batch.
 
-    A replayed batch (after a failure between write and commit) overwrites
-    its own ``batch_id=N`` folder, so every batch's rows are stored once."""
+    The job creates a ``batch_id=N`` folder under its output for each batch.
+    A replayed batch (after a failure between write and commit) replaces only
+    that folder, which the same job wrote for the same batch, so every
+    batch's rows are stored once; nothing else under the output is touched."""
 
     folder: str
     partition_by: tuple[str, ...] = ()

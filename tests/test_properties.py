@@ -62,7 +62,10 @@ def test_interval_join_matches_brute_force(spark, left, right, how):
         expected += [(i, None) for i in range(len(left)) if all(p[0] != i for p in pairs)]
     if how == "outer":
         expected += [(None, j) for j in range(len(right)) if all(p[1] != j for p in pairs)]
-    key = lambda p: (p[0] is None, p[0] or 0, p[1] is None, p[1] or 0)
+
+    def key(p):
+        return (p[0] is None, p[0] or 0, p[1] is None, p[1] or 0)
+
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
