@@ -50,7 +50,7 @@ def run_window_totals(timed: DataFrame, out_dir: str, checkpoint: str, size: str
                 F.sum("final_amount").cast("decimal(28,2)").alias("revenue"))
            .select("order_type", "location_id", F.col("window.start").alias("window_start"),
                    F.col("window.end").alias("window_end"), "order_count", "revenue"))
-    sink = BatchFolders(out_dir)
+    sink = BatchFolders(out_dir, ("order_type",))  # one table per order type
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if stores_base is not None:
@@ -73,7 +73,7 @@ def run_final_counts_with_stores(timed: DataFrame, out_dir: str, checkpoint: str
               .agg(F.count(F.lit(1)).alias("order_count"))
               .select("order_type", "location_id", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "order_count"))
-    sink = BatchFolders(out_dir)
+    sink = BatchFolders(out_dir, ("order_type",))  # one table per order type
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stores = store_snapshot(batch.sparkSession, stores_base).select(

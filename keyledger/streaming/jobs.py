@@ -147,7 +147,8 @@ def run_orders_totals(source: DataFrame, out_dir: str, checkpoint: str,
     totals = valid.groupBy("order_type", "location_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("final_amount").cast("decimal(28,2)").alias("revenue"))
-    return run(totals.writeStream.outputMode("update").foreachBatch(BatchFolders(out_dir)),
+    sink = BatchFolders(out_dir, ("order_type",))  # one table per order type
+    return run(totals.writeStream.outputMode("update").foreachBatch(sink),
                checkpoint, available_now, wait=wait)
 
 
@@ -193,7 +194,8 @@ def run_final_window_counts(timed: DataFrame, out_dir: str, checkpoint: str,
               .select("order_type", "location_id", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "order_count"))
     return run(counts.writeStream.outputMode("append").format("parquet")
-               .option("path", out_dir), checkpoint, available_now, wait=wait)
+               .partitionBy("order_type").option("path", out_dir), checkpoint, available_now,
+               wait=wait)
 
 
 def orders_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,7 +206,8 @@ def orders_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame
     timed = spark.readStream.schema(spark.read.parquet(f"{work}/timed").schema) \
         .parquet(f"{work}/timed")
     run_final_window_counts(timed, f"{work}/windows", f"{work}/checkpoint-windows")
-    return spark.read.parquet(f"{work}/windows")
+    return spark.read.parquet(f"{work}/windows").select(
+        "order_type", "location_id", "window_start", "window_end", "order_count")
 
 
 # ------------------------------------------------------------------ JSON ingest
