@@ -205,3 +205,17 @@ def test_json_ingest_stops_on_error_budget_and_resumes_without_double_count(spar
     sj.run_json_ingest(read_stream_dir(spark, src, "order_json", 1), orders, dead, ck,
                        error_budget=max(bad.values()))
     same(oj.order_json_dead_letter(spark, SOURCE), spark.read.parquet(dead).drop("batch_id"))
+
+
+def test_stream_event_time_equals_batch_across_batches(spark, tmp_dir):
+    # offsets rise with arrival inside a partition, so arrival-ordered files
+    # deliver every partition in offset order; the last file repeats copies
+    src, out, ck = f"{tmp_dir}/src", f"{tmp_dir}/timed", f"{tmp_dir}/ck"
+    names = split_log(spark, "order_events", src, 4)
+    release(names[:2], src)
+    sj.run_timed_orders(read_stream_dir(spark, src, "order_events", 1), out, ck)
+    release(names[2:], src)
+    sj.run_timed_orders(read_stream_dir(spark, src, "order_events", 1), out, ck)
+    got = spark.read.parquet(out).select("msg_partition", "msg_offset", "order_id", "event_ts")
+    expected = od.orders_event_time(spark, SOURCE).drop("is_fallback")
+    same(expected, got)
