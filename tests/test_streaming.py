@@ -219,3 +219,20 @@ def test_stream_event_time_equals_batch_across_batches(spark, tmp_dir):
     got = spark.read.parquet(out).select("msg_partition", "msg_offset", "order_id", "event_ts")
     expected = od.orders_event_time(spark, SOURCE).drop("is_fallback")
     same(expected, got)
+
+
+def test_retail_store_totals_job_restart_equals_one_run(spark, tmp_dir):
+    from keyledger.plans import retail as rt
+    base = f"{tmp_dir}/logs"
+    names = split_log(spark, "order_events", f"{base}/order_events.parquet", 4)
+    read_log(spark, SOURCE, "store_updates").write.parquet(f"{base}/store_updates.parquet")
+    work = f"{tmp_dir}/work"
+    release(names[:2], f"{base}/order_events.parquet")
+    rt.run_store_totals_job(spark, base, work)
+    release(names[2:], f"{base}/order_events.parquet")
+    r = rt.run_store_totals_job(spark, base, work)
+    same(od.orders_revenue(spark, SOURCE), sj.orders_totals_table(spark, r.folder("totals")))
+    # the final window counts never repeat a window across the two runs
+    wc = spark.read.parquet(r.folder("window_counts"))
+    assert wc.groupBy("order_type", "location_id", "window_start").count() \
+        .where("count > 1").count() == 0
