@@ -111,7 +111,7 @@ def _item_ok(m: str) -> str:
             f"{_integer_ok(_field(m, 'count'), 'int')} AND {_amount_ok(_field(m, 'amount'))})")
 
 
-def _checks() -> list[tuple[str, str]]:
+def _format_rules() -> list[tuple[str, str]]:
     """(reason, condition that must hold), checked in this order."""
     f = {n: _field("_obj", n) for n in ORDER_FIELDS}
     items = f["orderLineItems"]
@@ -157,7 +157,7 @@ def failure_reason(payload: str = "payload") -> Column:
     """Why a non-tombstone payload does not decode, or null when it does
     (needs the columns of ``with_parsed`` in scope)."""
     reason = None
-    for why, cond in _checks():
+    for why, cond in _format_rules():
         test = ~F.coalesce(F.expr(cond), F.lit(False))
         reason = F.when(test, F.lit(why)) if reason is None else reason.when(test, F.lit(why))
     return F.when(~tombstone(payload), reason)
