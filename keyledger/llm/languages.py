@@ -191,7 +191,8 @@ def train(docs: DataFrame, max_grams: int = 2_000_000, check_rows: int = 2_000,
     if models:
         texts = (docs.where("lang is not null and text is not null").select("text", "lang")
                  .limit(check_rows).toPandas())
-        entropy, letters = model.entropies(texts["text"].tolist())
+        few = [model.entropies(texts["text"][k:k + 20].tolist()) for k in range(0, len(texts), 20)]
+        entropy, letters = (np.concatenate(x) for x in zip(*few))
         own = entropy[np.arange(len(texts)), [languages.index(x) for x in texts["lang"]]]
         good = letters >= min_letters
         everyone = own[good] if good.any() else own
