@@ -173,7 +173,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, threshold: float
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 25,
-                          rows: int = 5, star_rounds: int = 6, pairs_per_document: float = 4.0
+                          rows: int = 5, star_rounds: int = 6, pairs_per_document: float = 0.5
                           ) -> DataFrame:
     """``doc_id``, ``group_id`` (the group's smallest doc_id) and ``kept``
     (whether the document is that one) for every row of ``docs``.
@@ -203,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5
         if not total:
             break
         placed = placed.join(left.select("key"), "key")
-        last = total <= most or turn == star_rounds
+        last = turn > 0 and (total <= most or turn == star_rounds)
         if last:
             other = placed.select("key", F.col("rep").alias("b"), F.col("component").alias("cb"))
             pairs = placed.join(other, "key").where("rep < b and component != cb")

@@ -136,7 +136,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024, max_pieces: int = 102
 
     return (pieces
             .withColumn("_shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
-            .groupBy("_shard").applyInPandas(pack, schema))
+            .repartition(shards, "_shard").groupBy("_shard").applyInPandas(pack, schema))
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None,
