@@ -9,10 +9,11 @@ Jaccard similarity.  Documents that agree in a band of registers are compared
 by their true multisets.
 
 Documents with equal multisets are one class from the start.  Among the others
-a band's members are compared with one centre, not with each other; members
-that end up in one component need no further comparison, and what is left
-between components is compared in full, so no link that would join two groups
-is skipped.
+a band's members are compared with one centre, not with each other: the member
+that meets the most documents over all bands, which for edited copies is their
+original.  Members that end up in one component need no further comparison, and
+what is left between components is compared in full, so no link that would join
+two groups is skipped.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyledger.llm.blocks import block_pairs, compared_here
 from keyledger.llm.components import connected_components
 from keyledger.llm.staging import staged
 from keyledger.llm.word_hashes import U64, as_array, mix, split_rows, words_of
@@ -172,58 +175,101 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, threshold: float
             .mapInArrow(overlap, "a long, b long"))
 
 
+def _shared_columns(row: np.ndarray, item: np.ndarray, count: np.ndarray, rows: int
+                    ) -> Iterator[np.ndarray]:
+    """Incidence matrices of the shingles that two rows or more have, a bounded
+    number of columns at a time.  The n-th copy of a shingle is a column of its
+    own, so that products add up to the smaller count."""
+    copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    row, item = np.repeat(row, count), mix(np.repeat(item, count) + copy.astype(U64) * _STREAM)
+    _, column, n = np.unique(item, return_inverse=True, return_counts=True)
+    number = np.cumsum(n > 1) - 1
+    common = n[column] > 1
+    row, column = row[common], number[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [lo, lo + 4096]))
+        out = np.zeros((rows, 4096), np.float32)
+        out[row[part], column[part] - lo] = 1
+        yield out
+
+
+def similar_in_blocks(members: DataFrame, docs: DataFrame, size: int, threshold: float,
+                      block_rows: int) -> DataFrame:
+    """Links ``a``, ``b`` that join different components among the members
+    (``rep``, ``key``, ``component``) of each key, all compared with each other.
+
+    A task counts the shingles that two blocks of texts share by multiplying
+    their incidence matrices, and returns one link for each pair of components
+    it joins, so no pair of documents ever becomes a row."""
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        row, item, count = shingles(pa.array(rows["text"], pa.string()), 0, len(rows), size)
+        total = np.bincount(row, count, len(rows))
+        shared = np.zeros((len(rows), len(rows)), np.float32)
+        for columns in _shared_columns(row, item, count, len(rows)):
+            shared += columns @ columns.T
+        component = rows["component"].to_numpy()
+        linked = shared >= threshold * (total[:, None] + total[None, :] - shared) - 1e-6
+        linked &= compared_here(rows["block"].to_numpy(), int(key[1]), int(key[2]))
+        i, j = np.nonzero(np.triu(linked & (component[:, None] != component[None, :])))
+        joined = np.sort(np.stack([component[i], component[j]], 1), 1)
+        first = np.unique(joined, axis=0, return_index=True)[1]
+        rep = rows["rep"].to_numpy()
+        return pd.DataFrame({"a": rep[i[first]], "b": rep[j[first]]})
+
+    text = docs.where("text is not null").select(F.col("doc_id").alias("rep"), "text")
+    blocks = block_pairs(members.join(text, "rep"), "key", "rep", block_rows)
+    return blocks.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 25,
-                          rows: int = 5, star_rounds: int = 6, pairs_per_document: float = 0.5
-                          ) -> DataFrame:
+                          rows: int = 5, pair_members: int = 16, block_rows: int = 512) -> DataFrame:
     """``doc_id``, ``group_id`` (the group's smallest doc_id) and ``kept``
     (whether the document is that one) for every row of ``docs``.
 
     Groups are the components of all links of similarity ``threshold`` or more.
     With the default bands a link at 0.8 is met with a probability over
-    0.9999.  A null text is a group of its own; texts without words are equal
-    to each other.  Rows sharing a doc_id are one document.  An empty table
-    gives no rows."""
+    0.9999.  After the comparison with centres, bands of up to
+    ``pair_members`` compare their remaining pairs one by one, larger ones in
+    blocks of ``block_rows``.  A null text is a group of its own; texts without
+    words are equal to each other.  Rows sharing a doc_id are one document.  An
+    empty table gives no rows."""
     signed = staged(signatures(docs, size, bands, rows), "signatures")
     classes = staged(signed.groupBy("bag").agg(F.min("doc_id").alias("rep"),
                                                F.first("bands").alias("bands")), "classes")
     keyed = classes.select("rep", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = staged(keyed.join(shared, "key"), "band-members")
-    most = pairs_per_document * max(classes.count(), 1000)
-    links, labels = None, None
-    for turn in range(star_rounds + 1):
-        placed = members.withColumn("component", F.col("rep")) if labels is None else (
-            members.join(labels, F.col("rep") == F.col("id"), "left")
-            .select("rep", "key", F.coalesce("component", "rep").alias("component")))
-        placed = staged(placed, "placed")
-        sizes = placed.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
-        left = (sizes.groupBy("key").agg((F.pow(F.sum("n"), 2) - F.sum(F.col("n") * F.col("n")))
-                                         .alias("open")).where("open > 0"))
-        total = left.agg(F.sum("open") / 2).first()[0] or 0
-        if not total:
-            break
-        placed = placed.join(left.select("key"), "key")
-        last = turn > 0 and (total <= most or turn == star_rounds)
-        if last:
-            other = placed.select("key", F.col("rep").alias("b"), F.col("component").alias("cb"))
-            pairs = placed.join(other, "key").where("rep < b and component != cb")
-        else:
-            centre = placed.groupBy("key").agg(F.min(F.struct(
-                F.xxhash64("rep", F.lit(turn)).alias("h"), F.col("rep").alias("b"),
-                F.col("component").alias("cb"))).alias("c")).select("key", "c.b", "c.cb")
-            pairs = placed.join(centre, "key").where("component != cb")
-        pairs = pairs.select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
-        found = staged(similar_pairs(pairs.distinct(), docs, size, threshold), "links")
-        links = found if links is None else links.unionAll(found)
-        labels = staged(connected_components(links), "labels")
-        if last:
-            break
-    groups = classes.select("bag", "rep")
-    if labels is not None:
-        groups = groups.join(labels, F.col("rep") == F.col("id"), "left").select(
-            "bag", F.coalesce("component", "rep").alias("rep"))
+
+    company = members.groupBy("rep").agg(F.sum("size").alias("met"))
+    centre = members.join(company, "rep").groupBy("key").agg(
+        F.max(F.struct("met", "rep")).alias("c")).select("key", F.col("c.rep").alias("b"))
+    stars = members.join(centre, "key").where("rep != b")
+    links = staged(similar_pairs(_pairs(stars), docs, size, threshold), "links")
+    labels = staged(connected_components(links), "labels")
+
+    placed = staged(members.join(labels, F.col("rep") == F.col("id"), "left").select(
+        "rep", "key", "size", F.coalesce("component", "rep").alias("component")), "placed")
+    divided = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = staged(placed.join(divided.where("x < y").select("key"), "key"), "apart")
+    few = apart.where(F.col("size") <= pair_members)
+    other = few.select("key", F.col("rep").alias("b"), F.col("component").alias("cb"))
+    more = similar_pairs(_pairs(few.join(other, "key").where("rep < b and component != cb")),
+                         docs, size, threshold)
+    many = apart.where(F.col("size") > pair_members)
+    more = staged(more.unionAll(similar_in_blocks(many, docs, size, threshold, block_rows)), "links")
+    labels = staged(connected_components(links.unionAll(more)), "labels")
+
+    groups = classes.join(labels, F.col("rep") == F.col("id"), "left").select(
+        "bag", F.coalesce("component", "rep").alias("group_id"))
     found = signed.select("doc_id", "bag").join(groups, "bag").groupBy("doc_id").agg(
-        F.min("rep").alias("group_id"))
+        F.min("group_id").alias("group_id"))
     every = docs.select("doc_id").distinct().join(found, "doc_id", "left")
     group = F.coalesce("group_id", "doc_id")
     return every.select("doc_id", group.alias("group_id"), (group == F.col("doc_id")).alias("kept"))
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b")).distinct()

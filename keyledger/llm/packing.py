@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyledger.llm.staging import staged
 
@@ -126,7 +127,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024, max_pieces: int = 102
     if taken:
         raise ValueError(f"columns are already there: {sorted(taken)}")
     shards = max(1, -(-pieces.count() // shard_pieces))
-    schema = pieces.schema.add("sequence_id", "long", False).add("offset", "long", False)
+    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()),
+                           T.StructField("offset", T.LongType())])
     names = schema.names
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
