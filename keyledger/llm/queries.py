@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm import languages, mixing, near_duplicates, packing, surrogates
+from keyledger.llm import (
+    languages, mixing, near_duplicates, near_vectors, packing, quality, repeats, surrogates, toxicity,
+)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +56,36 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles overlap by 0.8 or more."""
     return near_duplicates.near_duplicate_groups(documents(spark, base_dir))
+
+
+def labelled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+    return documents(spark, base_dir).select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model trained on four fifths of
+    the labelled documents; ``held_out`` marks the other fifth."""
+    held_out = languages.held_out(F.col("doc_id"), folds=5, fold=0)
+    model = toxicity.train(labelled_documents(spark, base_dir).where(~held_out))
+    found = toxicity.score(documents(spark, base_dir), model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "hits")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove passages of 20 words or more that occur earlier; a digest of what
+    stays of each document."""
+    left = repeats.without_repeats(documents(spark, base_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge all documents by rules and by their likeness to the documents
+    labelled as good."""
+    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+    return quality.judge(documents(spark, base_dir), labels.where("quality = 1"))
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all embeddings of equal label with a cosine of 0.93 or more."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet"))
