@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -21,10 +21,8 @@ SPACES = " \t\n\x0b\x0c\r"
 # hashes are sorted with the position in their low bits, so equal ones meet.
 _WINDOWS = ("transform(sequence(0, n - 3), i -> "
             "shiftleft(xxhash64(h[i], h[i + 1], h[i + 2]), bits) | cast(i as bigint))")
-_REPEATED = ("transform(filter(sorted, (x, i) -> "
-             "(i > 0 and shiftrightunsigned(x, bits) = shiftrightunsigned(sorted[i - 1], bits)) or "
-             "(i < n - 3 and shiftrightunsigned(x, bits) = shiftrightunsigned(sorted[i + 1], bits))), "
-             "x -> x & (shiftleft(1L, bits) - 1))")
+_REPEATED = ("transform(filter(sorted, (x, i) -> shiftrightunsigned(x ^ get(sorted, i - 1), bits) = 0 or "
+             "shiftrightunsigned(x ^ get(sorted, i + 1), bits) = 0), x -> x & (shiftleft(1L, bits) - 1))")
 _COVERED = ("aggregate(array_sort(repeated), named_struct('words', 0L, 'end', 0L), (a, i) -> "
             "named_struct('words', a.words + i + 3 - greatest(i, a.end), 'end', i + 3), a -> a.words)")
 
@@ -49,28 +47,29 @@ def rule_columns(docs: DataFrame) -> DataFrame:
         F.coalesce(F.expr(_COVERED), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def gram_buckets(text: Column, buckets: int) -> Column:
-    """Buckets of a text's tokens and token pairs, in order, repeats included."""
-    hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)),
-                         lambda t: F.xxhash64(t))
-    pairs = F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
-                       lambda a, b: F.xxhash64(a, b))
-    both = F.concat(hashes, F.filter(pairs, lambda x: x.isNotNull()))
-    return F.transform(both, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+def with_grams(docs: DataFrame, buckets: int) -> DataFrame:
+    """``docs`` with the buckets of each text's tokens (``tokens``) and token
+    pairs (``pairs``; the last token alone ends them)."""
+    split = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
+    return (docs.withColumn("t", F.transform(split, lambda t: F.hash(t)))
+            .withColumn("tokens", F.expr(f"transform(t, x -> x & {buckets - 1})"))
+            .withColumn("pairs", F.expr(f"transform(t, (x, i) -> hash(x, get(t, i + 1)) & {buckets - 1})"))
+            .drop("t"))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 14,
                       trusted_rows: int = 50_000, prior: float = 5.0) -> DataFrame:
     """One row, ``weights``: the log ratio of trusted to corpus share by bucket.
 
-    The corpus share counts all ``docs``.  The trusted share counts the
+    ``buckets`` is a power of two.  The corpus share counts all ``docs``.  The trusted share counts the
     documents whose ``doc_id`` is in ``trusted``, up to ``trusted_rows`` of them
     by hash, and is drawn to the corpus share by ``prior`` counts per bucket, so
     a rare n-gram says nothing."""
     ids = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
            .limit(trusted_rows).withColumn("good", F.lit(1)))
     grams = (docs.join(F.broadcast(ids), "doc_id", "left")
-             .select("good", F.explode(gram_buckets(F.col("text"), buckets)).alias("bucket")))
+             .transform(lambda x: with_grams(x.select("good", "text"), buckets))
+             .select("good", F.explode(F.concat("tokens", "pairs")).alias("bucket")))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     rows = every.join(counts, "bucket", "left").fillna(0)
@@ -91,11 +90,10 @@ def judge(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25, min_wor
     others those with a mean log ratio of ``min_ratio`` or more are kept.  A
     null text has no words and fails.  Repeated rows are judged alike."""
     weights = likelihood_ratios(docs, trusted, buckets).scalar()
-    grams = gram_buckets(F.col("text"), buckets)
-    ruled = rule_columns(docs.select("doc_id", "text")).withColumn("grams", grams).withColumn("w", weights)
-    total = F.expr("aggregate(grams, 0D, (a, g) -> a + w[g])")
-    ratio = F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)
+    ruled = with_grams(rule_columns(docs.select("doc_id", "text")), buckets).withColumn("w", weights)
+    total = F.expr("aggregate(tokens, 0D, (a, g) -> a + w[g]) + aggregate(pairs, 0D, (a, g) -> a + w[g])")
+    ratio = F.when(F.size("tokens") > 0, total / (2 * F.size("tokens"))).otherwise(0.0)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (ruled.withColumn("log_ratio", ratio).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio))
-            .drop("text", "grams", "w"))
+            .drop("text", "tokens", "pairs", "w"))

@@ -88,10 +88,10 @@ def repeated_runs(docs: DataFrame, size: int = 20, filter_bits: int = 26, prefix
                 row = words.row_of_word()[at]
                 heads, runs = (run_hashes(words.hashes, n)[at] for n in (prefix_words, size))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(heads.view(np.int64)), pa.array(runs.view(np.int64)), pa.array(ids[lo:hi][row]),
+                    [pa.array((heads >> U64(48)).astype(np.uint16).view(np.int16)), pa.array(runs.view(np.int64)), pa.array(ids[lo:hi][row]),
                      pa.array((at - words.first[row]).astype(np.int32))], ["prefix", "run", "doc_id", "start"])
 
-    leaves = staged(texts.mapInArrow(suffixes, "prefix long, run long, doc_id long, start int"), "suffixes")
+    leaves = staged(texts.mapInArrow(suffixes, "prefix short, run long, doc_id long, start int"), "suffixes")
     large = staged(leaves.groupBy("prefix").count().where(F.col("count") > group_rows).select("prefix"),
                    "large-prefixes")
 

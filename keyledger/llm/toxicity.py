@@ -103,7 +103,8 @@ def train(labelled: DataFrame, common_words: int = 12_000, toxic_words: int = 2_
     lifted = F.col("t") * total[1] >= F.lit(min_lift * total[0]) * (F.col("o") + 1)
     slurs = counts.where((score >= min_score) & lifted)
     slurs = [r[0] for r in slurs.orderBy(score.desc(), "word").limit(toxic_words).collect()]
-    common = [r[0] for r in counts.orderBy(F.desc("o"), "word").limit(common_words).select("word").collect()]
+    common = counts.where("o > 0").orderBy(F.desc("o"), "word").limit(common_words).select("word").collect()
+    common = [r[0] for r in common if r[0] not in set(slurs)]
     # The most telling words come last, where matches are cheapest.
     ordinary, toxic = (b" ".join([b"", *(w.encode() for w in reversed(part)), b""]) for part in (common, slurs))
     model = ToxicityModel(ordinary + LEAD_IN, ordinary + toxic + LEAD_IN)
