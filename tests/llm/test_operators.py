@@ -15,6 +15,7 @@ from keyledger.llm import (
     chat, languages, mixing, near_duplicates, near_vectors, packing, quality, repeats, surrogates, toxicity,
 )
 from keyledger.llm.components import connected_components
+from keyledger.llm.staging import staged
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, later string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,12 +38,12 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA)
+    return staged(spark.createDataFrame(rows, SCHEMA), "test-rows")
 
 
 @pytest.fixture(scope="module")
 def nothing(spark):
-    return spark.createDataFrame([], SCHEMA)
+    return staged(spark.createDataFrame([], SCHEMA), "test-rows")
 
 
 def test_components(spark):
@@ -226,7 +227,7 @@ def test_toxicity_finds_held_out_texts(spark, docs, nothing):
 
 
 def test_quality_rules_match_plain_counts(docs, rows, nothing):
-    found = {r.doc_id: r for r in quality.judge(docs, docs.limit(5)).collect()}
+    found = {r.doc_id: r for r in quality.judge(docs, docs.limit(5), buckets=256).collect()}
     for doc, text, *_ in rows:
         text = text or ""
         w = WORD.findall(text)
@@ -236,15 +237,15 @@ def test_quality_rules_match_plain_counts(docs, rows, nothing):
         r = found[doc]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
             len(w), sum(map(len, w)), len(lines) - len(set(lines)), len(covered))
-    assert quality.judge(nothing, nothing).count() == 0
+    assert quality.judge(nothing, nothing, buckets=256).count() == 0
 
 
 def test_quality_ratio_drops_what_trusted_texts_lack(spark):
     rng = random.Random(4)
     rows = [(k, prose(rng, 80) if k % 4 else " ".join(w + " ###" for w in prose(rng, 80).split()))
             for k in range(400)]
-    made = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = quality.judge(made, made.where("doc_id % 4 = 1")).where("kept").select("doc_id").collect()
+    made = staged(spark.createDataFrame(rows, "doc_id long, text string"), "test-rows")
+    kept = quality.judge(made, made.where("doc_id % 4 = 1"), buckets=256).where("kept").select("doc_id").collect()
     assert {r.doc_id for r in kept} == {k for k in range(400) if k % 4}
 
 
