@@ -29,7 +29,7 @@ def space_pieces(col) -> Column:
     spaces but removing trailing empty pieces; ``""`` gives ``[""]`` and a
     string of spaces gives ``[]``."""
     c = _c(col)
-    stripped = F.regexp_replace(c, F.lit(" +$"), F.lit(""))
+    stripped = F.regexp_replace(c, F.lit(r" +\z"), F.lit(""))
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, F.lit(" "), -1)))

@@ -72,6 +72,9 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
     d = df.withColumn(_B, bucket)
     if distinct:
         d = d.repartition(*keys, _B).dropDuplicates()
+    # The join below needs these anyway; said here, both its sides have the same
+    # plan up to the exchange, and the log is read and shuffled once.
+    d = d.dropna(subset=[*keys, _B])
     for i, s in zip(ins, scans):
         d = d.withColumn(i, s.expr)
 

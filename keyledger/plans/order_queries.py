@@ -116,9 +116,9 @@ def window_count_range(windows: DataFrame, from_time: str | None, to_time: str |
     rows = window_count_all(windows)
     if not from_time or not to_time:
         return rows
-    lo, hi = (datetime.fromisoformat(x) for x in (from_time, to_time))
-    return rows.where(F.col("start_window").between(F.lit(lo).cast("timestamp_ntz"),
-                                                    F.lit(hi).cast("timestamp_ntz")))
+    lo, hi = (F.lit(datetime.fromisoformat(x).isoformat()).cast("timestamp_ntz")
+              for x in (from_time, to_time))
+    return rows.where(F.col("start_window").between(lo, hi))
 
 
 def window_revenue_by_type(windows: DataFrame, route: str) -> DataFrame:

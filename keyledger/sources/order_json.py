@@ -33,7 +33,7 @@ LINE_FIELDS = ("item", "count", "amount")
 
 _INT_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 _TEXT_TYPES = "('STRING')"
-_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\\z"
 
 
 def _q(values) -> str:
@@ -59,7 +59,7 @@ def _integer(var: str, sql_type: str) -> str:
     t = _type(var)
     return (f"CASE WHEN {t} IN {_INT_TYPES} THEN try_variant_get({var}, '$', '{sql_type}') "
             f"WHEN {t} = 'STRING' AND regexp_like(variant_get({var}, '$', 'string'), "
-            f"'^-?[0-9]+$') THEN try_cast(variant_get({var}, '$', 'string') AS {sql_type}) END")
+            f"'^-?[0-9]+\\\\z') THEN try_cast(variant_get({var}, '$', 'string') AS {sql_type}) END")
 
 
 def _integer_ok(var: str, sql_type: str) -> str:
@@ -132,8 +132,14 @@ def _format_rules() -> list[tuple[str, str]]:
 
 
 def parsed(payload: Column) -> Column:
-    """The payload as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a VARIANT; null when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the payload must also parse as
+    the only element of a list and as the value of a field: text after it
+    breaks at least one of the two."""
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return F.when(element.isNotNull() & field.isNotNull(), F.try_parse_json(payload))
 
 
 def with_parsed(df, payload: str = "payload"):

@@ -27,7 +27,8 @@ from keyledger.plans.orders import is_valid_order
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import identity_columns
 from keyledger.streaming.event_time import with_stream_event_time
-from keyledger.streaming.runner import (BatchFolders, current_values, read_stream, run)
+from keyledger.streaming.runner import (BatchFolders, current_values, read_if_written,
+                                        read_stream, run)
 
 
 def _dedupe(df: DataFrame, table: str, horizon: str | None) -> DataFrame:
@@ -37,16 +38,6 @@ def _dedupe(df: DataFrame, table: str, horizon: str | None) -> DataFrame:
     return df.dropDuplicates(ids)
 
 
-def _read_changelog(spark: SparkSession, folder: str, keys: list[str], template: DataFrame
-                    ) -> DataFrame:
-    schema = template.schema
-    try:
-        rows = spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return current_values(rows, keys)
-
-
 # ------------------------------------------------------------------ greetings
 
 def run_greetings_transform(source: DataFrame, out_dir: str, checkpoint: str,
@@ -223,12 +214,11 @@ def _check_budget(batch: DataFrame, dead_dir: str, batch_id: int, budget: int) -
     spark = batch.sparkSession
     now = batch.where(F.col("status") == "bad").groupBy("msg_partition").agg(
         F.count(F.lit(1)).alias("n"))
-    try:
-        before = (spark.read.parquet(dead_dir).where(F.col("batch_id") != batch_id)
+    written = read_if_written(spark, dead_dir)
+    if written is not None:
+        before = (written.where(F.col("batch_id") != batch_id)
                   .groupBy("msg_partition").agg(F.count(F.lit(1)).alias("n")))
         now = now.unionByName(before).groupBy("msg_partition").agg(F.sum("n").alias("n"))
-    except Exception:
-        pass  # no dead letters recorded yet
     over = now.where(F.col("n") > budget).select("msg_partition").limit(1).collect()
     if over:
         raise ErrorBudgetExceeded(
@@ -265,14 +255,14 @@ def run_json_ingest(source: DataFrame, orders_dir: str, dead_dir: str, checkpoin
     return run(classified.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def log_skipped(bad: DataFrame, batch_id: int, limit: int = 1000) -> None:
-    """Log skipped records (partition, offset, reason) of a batch.  The full
-    list is the dead-letter table; the log shows the first ``limit``."""
+def log_skipped(bad: DataFrame, batch_id: int) -> None:
+    """Log every skipped record (partition, offset, reason) of a batch.  Rows
+    come to the driver one task's share at a time."""
     import logging
     log = logging.getLogger("keyledger.ingest")
     if not log.isEnabledFor(logging.WARNING):
         return
-    for r in bad.select("msg_partition", "msg_offset", "reason").limit(limit).collect():
+    for r in bad.select("msg_partition", "msg_offset", "reason").toLocalIterator():
         log.warning("batch %s: skipped record partition=%s offset=%s: %s", batch_id,
                     r.msg_partition, r.msg_offset, r.reason)
 
@@ -290,12 +280,11 @@ def order_json_stream_dead_letters(spark: SparkSession, base_dir: str) -> DataFr
     work = new_run_dir(spark, "order_json_stream_dead_letters")
     run_json_ingest(read_stream(spark, base_dir, "order_json"), f"{work}/orders",
                     f"{work}/dead_letters", f"{work}/checkpoint")
-    try:
-        return spark.read.parquet(f"{work}/dead_letters").select(
-            "msg_partition", "msg_offset", "msg_key", "payload", "reason")
-    except Exception:
-        return spark.createDataFrame(
-            [], "msg_partition int, msg_offset bigint, msg_key string, payload string, "
+    written = read_if_written(spark, f"{work}/dead_letters")
+    if written is not None:
+        return written.select("msg_partition", "msg_offset", "msg_key", "payload", "reason")
+    return spark.createDataFrame(
+        [], "msg_partition int, msg_offset bigint, msg_key string, payload string, "
                 "reason string")
 
 
@@ -376,12 +365,8 @@ def run_processing_asof_join(abbr: DataFrame, desc: DataFrame, out_dir: str, tab
         spark = batch.sparkSession
         b = batch.persist()
         try:
-            prev = None
-            if batch_id > 0:
-                try:
-                    prev = spark.read.parquet(f"{table_dir}/batch_id={batch_id - 1}")
-                except Exception:
-                    prev = None
+            # Every batch writes the table, so the one before must be there.
+            prev = spark.read.parquet(f"{table_dir}/batch_id={batch_id - 1}") if batch_id else None
             updates = b.where("_side = 0").select("msg_key", "msg_partition", "msg_offset",
                                                   "record_ts", "description",
                                                   F.lit(1).alias("_gen"))
@@ -414,9 +399,9 @@ def abbrev_stream_asof_join(spark: SparkSession, base_dir: str) -> DataFrame:
     run_processing_asof_join(read_stream(spark, base_dir, "abbreviations"),
                              read_stream(spark, base_dir, "descriptions"), f"{work}/pairs",
                              f"{work}/table", f"{work}/checkpoint")
-    try:
-        return spark.read.parquet(f"{work}/pairs").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame(
-            [], "msg_partition int, msg_offset bigint, msg_key string, abbreviation string, "
+    written = read_if_written(spark, f"{work}/pairs")
+    if written is not None:
+        return written.drop("batch_id")
+    return spark.createDataFrame(
+        [], "msg_partition int, msg_offset bigint, msg_key string, abbreviation string, "
                 "description string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -87,6 +88,18 @@ class BatchFolders:
         w.parquet(self.path(batch_id))
 
 
+def read_if_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """A parquet folder, or None when no batch has written it yet.  Any other
+    failure to read is raised: taking damaged files for missing ones would lose
+    what they hold."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def current_values(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """Latest row per key of an update-mode changelog (greatest batch_id)."""
     vals = [c for c in changelog.columns if c not in keys and c != "batch_id"]
