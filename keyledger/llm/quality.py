@@ -12,49 +12,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
-SYMBOLS = "#*$%&|<>"
-SPACES = " \t\n\x0b\x0c\r"
-
-# Positions of the three-word windows that occur twice or more: the windows'
-# hashes are sorted with the position in their low bits, so equal ones meet.
-_WINDOWS = ("transform(sequence(0, n - 3), i -> "
-            "shiftleft(xxhash64(h[i], h[i + 1], h[i + 2]), bits) | cast(i as bigint))")
-_REPEATED = ("transform(filter(sorted, (x, i) -> shiftrightunsigned(x ^ get(sorted, i - 1), bits) = 0 or "
-             "shiftrightunsigned(x ^ get(sorted, i + 1), bits) = 0), x -> x & (shiftleft(1L, bits) - 1))")
-_COVERED = ("aggregate(array_sort(repeated), named_struct('words', 0L, 'end', 0L), (a, i) -> "
+SPACES = "\t\n\x0b\x0c\r"  # all that part words beside the space
+SYMBOLS = r"[#*$%&|<>]"
+
+# Words in three-word windows that occur twice or more.  The windows' hashes
+# are sorted with the position in their low bits, so equal ones meet; few texts
+# have any, and only those are sorted.
+_WINDOWS = "transform(h, (x, i) -> if(i + 2 < n_words, xxhash64(x, h[i + 1], h[i + 2]), cast(i as bigint)))"
+_PLACED = "sort_array(transform(windows, (x, i) -> shiftleft(x, bits) | cast(i as bigint)))"
+_REPEATED = ("transform(filter(s, (x, i) -> (x & (shiftleft(1L, bits) - 1)) + 2 < n_words and "
+             "(shiftrightunsigned(x ^ get(s, i - 1), bits) = 0 or "
+             "shiftrightunsigned(x ^ get(s, i + 1), bits) = 0)), x -> x & (shiftleft(1L, bits) - 1))")
+_COVERED = (f"aggregate(sort_array(flatten(transform(array({_PLACED}), s -> {_REPEATED}))), "
+            "named_struct('words', 0L, 'end', 0L), (a, i) -> "
             "named_struct('words', a.words + i + 3 - greatest(i, a.end), 'end', i + 3), a -> a.words)")
 
 
+def _computed_once(df: DataFrame, keep: list[str], **values: Column) -> DataFrame:
+    """``df``'s columns ``keep`` and the new ``values``.
+
+    The values pass through a one-row generator.  A later filter on them would
+    otherwise be moved below the steps that build them, which puts a text's
+    whole word list into functions called for each of its words."""
+    row = F.struct(*[v.alias(k) for k, v in values.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
+def split_words(text: Column) -> Column:
+    """The runs of other characters than white space.  Splitting at one plain
+    character costs a third of matching a pattern for every word."""
+    for c in SPACES:
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(text, " ", -1), "")
+
+
+def tokens(text: Column) -> Column:
+    """Words with their punctuation set apart."""
+    return split_words(F.regexp_replace(text, r"(\p{Punct}+)", " $1 "))
+
+
 def rule_columns(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words`` of every whole text (0 for null)."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: F.translate(x, SPACES, "") != "")
-    counted = (docs.withColumn("_lines", lines)
-               .withColumn("h", F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
-                                            lambda w: F.xxhash64(w)))
-               .withColumn("n", F.size("h"))
-               .withColumn("bits", F.ceil(F.log2(F.col("n") + 1)).cast("int"))
-               .withColumn("sorted", F.when(F.col("n") > 2, F.expr(f"sort_array({_WINDOWS})")))
-               .withColumn("repeated", F.expr(_REPEATED)))
-    return counted.select(
-        *docs.columns, F.col("n").cast("long").alias("n_words"),
-        F.char_length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-        (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.expr(_COVERED), F.lit(0)).cast("long").alias("n_repeat_words"))
-
-
-def with_grams(docs: DataFrame, buckets: int) -> DataFrame:
-    """``docs`` with the buckets of each text's tokens (``tokens``) and token
-    pairs (``pairs``; the last token alone ends them)."""
-    split = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
-    return (docs.withColumn("t", F.transform(split, lambda t: F.hash(t)))
-            .withColumn("tokens", F.expr(f"transform(t, x -> x & {buckets - 1})"))
-            .withColumn("pairs", F.expr(f"transform(t, (x, i) -> hash(x, get(t, i + 1)) & {buckets - 1})"))
-            .drop("t"))
+    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(f"[^ {SPACES}]"))
+    parts = docs.select(*docs.columns, split_words(text).alias("words"), lines.alias("lines"))
+    counted = parts.select(
+        *docs.columns, F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
+        F.size("words").cast("long").alias("n_words"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.ceil(F.log2(F.size("words") + 1)).cast("int").alias("bits"))
+    kept = [c for c in counted.columns if c not in ("h", "bits")]
+    windows = counted.select(*kept, "bits", F.expr(_WINDOWS).alias("windows"))
+    repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.expr(_COVERED))
+    return _computed_once(windows, kept, n_repeat_words=F.coalesce(repeats, F.lit(0)).cast("long"))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 14,
@@ -67,9 +80,13 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 1
     a rare n-gram says nothing."""
     ids = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
            .limit(trusted_rows).withColumn("good", F.lit(1)))
-    grams = (docs.join(F.broadcast(ids), "doc_id", "left")
-             .transform(lambda x: with_grams(x.select("good", "text"), buckets))
-             .select("good", F.explode(F.concat("tokens", "pairs")).alias("bucket")))
+    found = docs.join(F.broadcast(ids), "doc_id", "left").select("good", tokens(F.col("text")).alias("t"))
+    # Rows of a token and the next one; the last token alone ends the pairs.
+    pairs = found.select("good", F.inline(F.arrays_zip(
+        F.col("t").alias("a"), F.slice("t", 2, F.greatest(F.size("t"), F.lit(0))).alias("b"))))
+    word, pair = F.hash("a"), F.hash(F.hash("a"), F.when(F.col("b").isNotNull(), F.hash("b")))
+    grams = pairs.select("good", F.explode(F.array(*[x.bitwiseAND(buckets - 1) for x in (word, pair)]))
+                         .alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     rows = every.join(counts, "bucket", "left").fillna(0)
@@ -90,10 +107,13 @@ def judge(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25, min_wor
     others those with a mean log ratio of ``min_ratio`` or more are kept.  A
     null text has no words and fails.  Repeated rows are judged alike."""
     weights = likelihood_ratios(docs, trusted, buckets).scalar()
-    ruled = with_grams(rule_columns(docs.select("doc_id", "text")), buckets).withColumn("w", weights)
-    total = F.expr("aggregate(tokens, 0D, (a, g) -> a + w[g]) + aggregate(pairs, 0D, (a, g) -> a + w[g])")
-    ratio = F.when(F.size("tokens") > 0, total / (2 * F.size("tokens"))).otherwise(0.0)
+    ruled = rule_columns(docs.select("doc_id", "text"))
+    hashed = (ruled.withColumn("t", tokens(F.coalesce("text", F.lit(""))))
+              .withColumn("t", F.transform("t", lambda x: F.hash(x))).withColumn("w", weights))
+    total = F.expr(f"aggregate(transform(t, (x, i) -> w[x & {buckets - 1}] + "
+                   f"w[hash(x, get(t, i + 1)) & {buckets - 1}]), 0D, (a, g) -> a + g)")
+    scored = _computed_once(hashed, [c for c in ruled.columns if c != "text"],
+                            log_ratio=F.when(F.size("t") > 0, total / (2 * F.size("t"))).otherwise(0.0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (ruled.withColumn("log_ratio", ratio).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio))
-            .drop("text", "tokens", "pairs", "w"))
+    return (scored.withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio)))

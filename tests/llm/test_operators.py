@@ -226,7 +226,6 @@ def test_toxicity_finds_held_out_texts(spark, docs, nothing):
     assert toxicity.score(docs, plain).agg(F.sum("predicted")).first()[0] == 0
 
 
-@pytest.mark.skip(reason="judge does not finish on these rows yet; cause unknown")
 def test_quality_rules_match_plain_counts(docs, rows, nothing):
     found = {r.doc_id: r for r in quality.judge(docs, docs.limit(5), buckets=256).collect()}
     for doc, text, *_ in rows:
@@ -241,7 +240,6 @@ def test_quality_rules_match_plain_counts(docs, rows, nothing):
     assert quality.judge(nothing, nothing, buckets=256).count() == 0
 
 
-@pytest.mark.skip(reason="judge does not finish on these rows yet; cause unknown")
 def test_quality_ratio_drops_what_trusted_texts_lack(spark):
     rng = random.Random(4)
     rows = [(k, prose(rng, 80) if k % 4 else " ".join(w + " ###" for w in prose(rng, 80).split()))
