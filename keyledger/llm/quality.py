@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACES = "\t\n\x0b\x0c\r"  # all that part words beside the space
+WORD = r"[^\x20\x09-\x0D]+"
+TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 SYMBOLS = r"[#*$%&|<>]"
 
 # Words in three-word windows that occur twice or more.  The windows' hashes
@@ -38,25 +39,16 @@ def _computed_once(df: DataFrame, keep: list[str], **values: Column) -> DataFram
     return df.select(*keep, F.inline(F.array(row)))
 
 
-def split_words(text: Column) -> Column:
-    """The runs of other characters than white space.  Splitting at one plain
-    character costs a third of matching a pattern for every word."""
-    for c in SPACES:
-        text = F.replace(text, F.lit(c), F.lit(" "))
-    return F.array_remove(F.split(text, " ", -1), "")
-
-
-def tokens(text: Column) -> Column:
-    """Words with their punctuation set apart."""
-    return split_words(F.regexp_replace(text, r"(\p{Punct}+)", " $1 "))
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
 def rule_columns(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words`` of every whole text (0 for null)."""
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(f"[^ {SPACES}]"))
-    parts = docs.select(*docs.columns, split_words(text).alias("words"), lines.alias("lines"))
+    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
+    parts = docs.select(*docs.columns, _matches(text, WORD).alias("words"), lines.alias("lines"))
     counted = parts.select(
         *docs.columns, F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
         F.size("words").cast("long").alias("n_words"),
@@ -80,7 +72,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 1
     a rare n-gram says nothing."""
     ids = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
            .limit(trusted_rows).withColumn("good", F.lit(1)))
-    found = docs.join(F.broadcast(ids), "doc_id", "left").select("good", tokens(F.col("text")).alias("t"))
+    found = docs.join(F.broadcast(ids), "doc_id", "left").select("good", _matches(F.col("text"), TOKEN).alias("t"))
     # Rows of a token and the next one; the last token alone ends the pairs.
     pairs = found.select("good", F.inline(F.arrays_zip(
         F.col("t").alias("a"), F.slice("t", 2, F.greatest(F.size("t"), F.lit(0))).alias("b"))))
@@ -108,7 +100,7 @@ def judge(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25, min_wor
     null text has no words and fails.  Repeated rows are judged alike."""
     weights = likelihood_ratios(docs, trusted, buckets).scalar()
     ruled = rule_columns(docs.select("doc_id", "text"))
-    hashed = (ruled.withColumn("t", tokens(F.coalesce("text", F.lit(""))))
+    hashed = (ruled.withColumn("t", _matches(F.coalesce("text", F.lit("")), TOKEN))
               .withColumn("t", F.transform("t", lambda x: F.hash(x))).withColumn("w", weights))
     total = F.expr(f"aggregate(transform(t, (x, i) -> w[x & {buckets - 1}] + "
                    f"w[hash(x, get(t, i + 1)) & {buckets - 1}]), 0D, (a, g) -> a + g)")
