@@ -39,8 +39,13 @@ def timed_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT,
     """
     v = with_event_time(orders.select(*_ORDER_COLS), distinct=True) \
         .where(is_valid_order(threshold))
+    return with_stream_time(v, bucket_ms)
+
+
+def with_stream_time(valid: DataFrame, bucket_ms: int = STREAM_TIME_BUCKET_MS) -> DataFrame:
+    """Add ``stream_ms``: the greatest event time of the order's type so far."""
     return ordered_scan(
-        v, ["order_type"], time_bucket(tc.millis("record_ts"), bucket_ms),
+        valid, ["order_type"], time_bucket(tc.millis("record_ts"), bucket_ms),
         [F.col("record_ts"), F.col("msg_partition"), F.col("msg_offset")],
         [Scan("stream_ms", F.col("event_ms"), "max")])
 

@@ -20,68 +20,17 @@ same folders gives the result of one uninterrupted run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.plans import order_queries as oq
-from keyledger.plans.orders import MIN_AMOUNT, is_valid_order, store_snapshot
+from keyledger.plans.orders import MIN_AMOUNT, store_snapshot
 from keyledger.session import new_run_dir
-from keyledger.streaming.jobs import (orders_totals_table, run_final_window_counts,
-                                      run_orders_totals, run_timed_orders)
-from keyledger.streaming.runner import BatchFolders, await_all, current_values, read_stream, run
-
-
-def _timed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
-
-
-def run_window_totals(timed: DataFrame, out_dir: str, checkpoint: str, size: str, grace: str,
-                      threshold: bool, stores_base: str | None = None,
-                      available_now: bool = True, wait: bool = True):
-    """Window count and revenue per type, store and tumbling window, emitted
-    as updates each micro-batch (open windows included).  With
-    ``stores_base``, each batch's updates are inner-joined to the live stores
-    as of that batch (the store log read as a table)."""
-    v = timed.where(is_valid_order(MIN_AMOUNT if threshold else None))
-    agg = (v.withWatermark("event_ts", grace)
-           .groupBy("order_type", "location_id", F.window("event_ts", size))
-           .agg(F.count(F.lit(1)).alias("order_count"),
-                F.sum("final_amount").cast("decimal(28,2)").alias("revenue"))
-           .select("order_type", "location_id", F.col("window.start").alias("window_start"),
-                   F.col("window.end").alias("window_end"), "order_count", "revenue"))
-    sink = BatchFolders(out_dir, ("order_type",))  # one table per order type
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if stores_base is not None:
-            stores = store_snapshot(batch.sparkSession, stores_base).select(
-                F.col("location_id").alias("_sk"), "store")
-            batch = batch.join(stores, batch.location_id == stores._sk, "inner").drop("_sk")
-        sink(batch, batch_id)
-
-    return run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint,
-               available_now, wait=wait)
-
-
-def run_final_counts_with_stores(timed: DataFrame, out_dir: str, checkpoint: str, size: str,
-                                 grace: str, threshold: bool, stores_base: str,
-                                 available_now: bool = True, wait: bool = True):
-    """Final window counts, each joined to live stores when emitted."""
-    v = timed.where(is_valid_order(MIN_AMOUNT if threshold else None))
-    counts = (v.withWatermark("event_ts", grace)
-              .groupBy("order_type", "location_id", F.window("event_ts", size))
-              .agg(F.count(F.lit(1)).alias("order_count"))
-              .select("order_type", "location_id", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "order_count"))
-    sink = BatchFolders(out_dir, ("order_type",))  # one table per order type
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stores = store_snapshot(batch.sparkSession, stores_base).select(
-            F.col("location_id").alias("_sk"), "store")
-        sink(batch.join(stores, batch.location_id == stores._sk, "inner").drop("_sk"), batch_id)
-
-    return run(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint,
-               available_now, wait=wait)
+from keyledger.streaming.jobs import orders_totals_table, run_orders_totals
+from keyledger.streaming.order_windows import WindowTable, run_order_windows, window_rows
+from keyledger.streaming.runner import await_all, current_values, read_stream
 
 
 @dataclass
@@ -97,20 +46,23 @@ class RetailRun:
         return f"{self.work}/checkpoints/{name}"
 
 
-def run_store_totals_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
-    r = RetailRun(work)
+def _run_job(spark: SparkSession, base_dir: str, r: RetailRun, tables: list[WindowTable],
+             threshold: Decimal | None) -> None:
+    """Bring a job's all-time totals and window tables up to the end of the log."""
     await_all([
         run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                          r.checkpoint("totals"), threshold=True, wait=False),
-        run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
-                         r.checkpoint("timed"), wait=False)])
-    await_all([
-        run_final_window_counts(_timed_stream(spark, r.folder("timed")),
-                                r.folder("window_counts"), r.checkpoint("window_counts"),
-                                "15 seconds", "5 seconds", True, wait=False),
-        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
-                          r.checkpoint("window_revenue"), "15 seconds", "5 seconds", True,
-                          stores_base=base_dir, wait=False)])
+                          r.checkpoint("totals"), threshold=threshold is not None, wait=False),
+        run_order_windows(read_stream(spark, base_dir, "order_events"), tables, r.folder("window_state"),
+                          r.checkpoint("windows"), threshold, wait=False)])
+
+
+def run_store_totals_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
+    r = RetailRun(work)
+    tables = [
+        WindowTable(r.folder("window_counts"), 15_000, 5_000, final=True),
+        WindowTable(r.folder("window_revenue"), 15_000, 5_000, stores_base=base_dir),
+    ]
+    _run_job(spark, base_dir, r, tables, threshold=MIN_AMOUNT)
     return r
 
 
@@ -125,18 +77,11 @@ def retail_store_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_store_keyed_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
     r = RetailRun(work)
-    await_all([
-        run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                          r.checkpoint("totals"), threshold=False, wait=False),
-        run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
-                         r.checkpoint("timed"), wait=False)])
-    await_all([
-        run_final_counts_with_stores(_timed_stream(spark, r.folder("timed")),
-                                     r.folder("window_counts"), r.checkpoint("window_counts"),
-                                     "3 seconds", "0 seconds", False, base_dir, wait=False),
-        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
-                          r.checkpoint("window_revenue"), "3 seconds", "0 seconds", False,
-                          stores_base=base_dir, wait=False)])
+    tables = [
+        WindowTable(r.folder("window_counts"), 3_000, 0, final=True, stores_base=base_dir),
+        WindowTable(r.folder("window_revenue"), 3_000, 0, stores_base=base_dir),
+    ]
+    _run_job(spark, base_dir, r, tables, threshold=None)
     return r
 
 
@@ -166,7 +111,7 @@ class RetailService:
         self.window_revenue.createOrReplaceTempView("order_window_revenue")
 
     def _windows(self, folder: str) -> DataFrame:
-        cur = current_values(self.spark.read.parquet(folder),
+        cur = current_values(window_rows(self.spark, folder),
                              ["order_type", "location_id", "window_start"])
         return cur.select("order_type", "location_id",
                           F.unix_millis("window_start").alias("window_start_ms"),
@@ -209,18 +154,11 @@ class RetailService:
 
 def run_query_service(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
     r = RetailRun(work)
-    await_all([
-        run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                          r.checkpoint("totals"), threshold=True, wait=False),
-        run_timed_orders(read_stream(spark, base_dir, "order_events"), r.folder("timed"),
-                         r.checkpoint("timed"), wait=False)])
-    await_all([
-        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_counts"),
-                          r.checkpoint("window_counts"), "60 seconds", "15 seconds", True,
-                          wait=False),
-        run_window_totals(_timed_stream(spark, r.folder("timed")), r.folder("window_revenue"),
-                          r.checkpoint("window_revenue"), "15 seconds", "5 seconds", True,
-                          wait=False)])
+    tables = [
+        WindowTable(r.folder("window_counts"), 60_000, 15_000),
+        WindowTable(r.folder("window_revenue"), 15_000, 5_000),
+    ]
+    _run_job(spark, base_dir, r, tables, threshold=MIN_AMOUNT)
     return r
 
 

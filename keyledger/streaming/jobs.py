@@ -26,7 +26,7 @@ from keyledger.plans.order_json import DECODED_COLS, classify, dead_letters, dec
 from keyledger.plans.orders import is_valid_order
 from keyledger.session import new_run_dir
 from keyledger.sources.logs import identity_columns
-from keyledger.streaming.event_time import with_stream_event_time
+from keyledger.streaming.order_windows import WindowTable, run_order_windows, window_rows
 from keyledger.streaming.runner import (BatchFolders, current_values, read_if_written,
                                         read_stream, run)
 
@@ -156,48 +156,14 @@ def orders_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders_totals_table(spark, f"{work}/totals")
 
 
-_TIMED_COLS = ["msg_partition", "msg_offset", "record_ts", "msg_key", "order_id",
-               "location_id", "final_amount", "order_type", "ordered_at"]
-
-
-def run_timed_orders(source: DataFrame, out_dir: str, checkpoint: str,
-                     available_now: bool = True, wait: bool = True):
-    """Stage 1 of the windowed order jobs: each order record once with its
-    event time (stateful per source partition), appended to a parquet log
-    that the windowed stages read as a stream."""
-    timed = with_stream_event_time(source.select(*_TIMED_COLS))
-    return run(timed.writeStream.format("parquet").option("path", out_dir), checkpoint,
-               available_now, wait=wait)
-
-
-def run_final_window_counts(timed: DataFrame, out_dir: str, checkpoint: str,
-                            size: str = "15 seconds", grace: str = "5 seconds",
-                            threshold=True, available_now: bool = True, wait: bool = True):
-    """Final order counts per type, store and tumbling window, each window
-    emitted once, after the watermark (greatest event time minus the grace)
-    passes its end.  Spark's watermark is global and advances per
-    micro-batch, so it may admit some orders the per-record rule drops."""
-    from keyledger.plans.orders import MIN_AMOUNT
-    v = timed.where(is_valid_order(MIN_AMOUNT if threshold else None))
-    counts = (v.withWatermark("event_ts", grace)
-              .groupBy("order_type", "location_id", F.window("event_ts", size))
-              .agg(F.count(F.lit(1)).alias("order_count"))
-              .select("order_type", "location_id", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "order_count"))
-    return run(counts.writeStream.outputMode("append").format("parquet")
-               .partitionBy("order_type").option("path", out_dir), checkpoint, available_now,
-               wait=wait)
-
-
 def orders_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streaming final 15 s window counts (5 s grace); the emitted windows."""
+    """Streaming final 15 s window counts (5 s grace), each window once, after
+    it has closed."""
     work = new_run_dir(spark, "orders_stream_window_counts")
-    run_timed_orders(read_stream(spark, base_dir, "order_events"), f"{work}/timed",
-                     f"{work}/checkpoint-timed")
-    timed = spark.readStream.schema(spark.read.parquet(f"{work}/timed").schema) \
-        .parquet(f"{work}/timed")
-    run_final_window_counts(timed, f"{work}/windows", f"{work}/checkpoint-windows")
-    return spark.read.parquet(f"{work}/windows").select(
+    run_order_windows(read_stream(spark, base_dir, "order_events"),
+                      [WindowTable(f"{work}/windows", 15_000, 5_000, final=True)], f"{work}/state",
+                      f"{work}/checkpoint")
+    return window_rows(spark, f"{work}/windows").select(
         "order_type", "location_id", "window_start", "window_end", "order_count")
 
 

@@ -18,7 +18,8 @@ from keyledger.plans import orders as od
 from keyledger.plans import words as wd
 from keyledger.sources.logs import read_log
 from keyledger.streaming import jobs as sj
-from keyledger.streaming.runner import read_stream_dir
+from keyledger.streaming.order_windows import WindowTable, run_order_windows, window_rows
+from keyledger.streaming.runner import current_values, read_stream_dir
 from tests.compare import bag, diff, rows_of_spark
 from tests.conftest import data
 
@@ -207,18 +208,30 @@ def test_json_ingest_stops_on_error_budget_and_resumes_without_double_count(spar
     same(oj.order_json_dead_letter(spark, SOURCE), spark.read.parquet(dead).drop("batch_id"))
 
 
-def test_stream_event_time_equals_batch_across_batches(spark, tmp_dir):
-    # offsets rise with arrival inside a partition, so arrival-ordered files
-    # deliver every partition in offset order; the last file repeats copies
-    src, out, ck = f"{tmp_dir}/src", f"{tmp_dir}/timed", f"{tmp_dir}/ck"
-    names = split_log(spark, "order_events", src, 4)
-    release(names[:2], src)
-    sj.run_timed_orders(read_stream_dir(spark, src, "order_events", 1), out, ck)
-    release(names[2:], src)
-    sj.run_timed_orders(read_stream_dir(spark, src, "order_events", 1), out, ck)
-    got = spark.read.parquet(out).select("msg_partition", "msg_offset", "order_id", "event_ts")
-    expected = od.orders_event_time(spark, SOURCE).drop("is_fallback")
-    same(expected, got)
+def test_maintained_windows_equal_batch_windows_across_batches(spark, tmp_dir):
+    # an order of one type from the future must not close the other's windows
+    from keyledger.plans import order_queries as oq
+    from keyledger.plans import retail as rt
+    base = f"{tmp_dir}/logs"
+    names = split_log(spark, "order_events", f"{base}/order_events.parquet", 3)
+    for some in (names[:1], names[1:]):
+        release(some, f"{base}/order_events.parquet")
+        service = rt.RetailService(spark, rt.run_query_service(spark, base, f"{tmp_dir}/work"))
+    same(oq.query_window_count_all(spark, SOURCE), service.window_count_all())
+    same(ow.orders_window_revenue(spark, SOURCE).select("order_type", "location_id", "order_count", "revenue"),
+         service.window_revenue.select("order_type", "location_id", "order_count", "revenue"))
+
+
+def test_files_out_of_order_lose_no_order(spark, tmp_dir):
+    src = f"{tmp_dir}/src"
+    release(split_log(spark, "order_events", src, 4, shuffle=True), src)
+    year = 365 * 86_400_000  # more than the span of order times, so that none is late
+    table = WindowTable(f"{tmp_dir}/windows", 15_000, year)
+    run_order_windows(read_stream_dir(spark, src, "order_events", 1), [table], f"{tmp_dir}/state",
+                      f"{tmp_dir}/ck")
+    now = current_values(window_rows(spark, table.folder), ["order_type", "location_id", "window_start"])
+    valid = od.valid_orders(read_log(spark, SOURCE, "order_events"))
+    assert now.agg(F.sum("order_count")).first()[0] == valid.count()
 
 
 def test_retail_store_totals_job_restart_equals_one_run(spark, tmp_dir):
