@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.llm.staging import unused_name
+from keyledger.llm.staging import staged, unused_name
 from keyledger.llm.word_hashes import U64, as_array, mix, split_rows
 
 ORDER = 4
@@ -123,8 +124,8 @@ class KneserNey:
 @dataclass
 class LanguageModel:
     """Models by language, the joint table of all their 4-grams' log
-    probabilities, and per language the mean and spread of the cross-entropy of
-    its documents."""
+    probabilities, and per language the median and spread of the cross-entropy
+    of its documents and the share of 4-grams that a new document would add."""
 
     languages: list[str]
     models: list[KneserNey]
@@ -168,15 +169,14 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "code").agg(F.sum("n").alias("n")))
 
 
-def train(docs: DataFrame, max_grams: int = 2_000_000, check_rows: int = 2_000,
+def train(docs: DataFrame, max_grams: int = 2_000_000,
           min_letters: int = 50) -> LanguageModel:
     """Fit the models to ``text`` and ``lang`` of ``docs``.
 
     All rows with both are counted.  The models keep the ``max_grams`` most
     frequent (language, 4-gram) pairs, which bounds what the driver holds.
-    The usual cross-entropy of a language is measured on up to ``check_rows``
-    of the documents with ``min_letters`` letters or more.  Without labelled
-    rows the model knows no language and leaves every text undetermined."""
+    Without labelled rows the model knows no language and leaves every text
+    undetermined."""
     rows = (gram_counts(docs).orderBy(F.desc("n"), "lang", "code").limit(max_grams)
             .toPandas())
     languages = sorted(rows["lang"].unique())
@@ -187,24 +187,46 @@ def train(docs: DataFrame, max_grams: int = 2_000_000, check_rows: int = 2_000,
         models.append(KneserNey(by[k][0][order], by[k][1][order]))
     codes = np.unique(rows["code"].to_numpy().astype(np.int64).view(U64))
     logs = np.stack([np.log(m.probability(codes)) for m in models], 1) if models else np.empty((0, 0))
-    model = LanguageModel(languages, models, SortedTable(codes, logs), np.empty((0, 2)))
+    model = LanguageModel(languages, models, SortedTable(codes, logs), np.empty((0, 3)))
     if models:
-        texts = (docs.where("lang is not null and text is not null").select("text", "lang")
-                 .limit(check_rows).toPandas())
-        few = [model.entropies(texts["text"][k:k + 20].tolist()) for k in range(0, len(texts), 20)]
-        entropy, letters = (np.concatenate(x) for x in zip(*few))
-        own = entropy[np.arange(len(texts)), [languages.index(x) for x in texts["lang"]]]
-        good = letters >= min_letters
-        everyone = own[good] if good.any() else own
-        usual = []
-        for k in languages:
-            mine = own[good & (texts["lang"] == k).to_numpy()]
-            mine = mine if len(mine) >= 30 else everyone
-            usual.append((np.median(mine), np.median(np.abs(mine - np.median(mine))) * 1.5))
-        model.usual = np.array(usual)
+        usual = {r.lang: (r.usual, r.spread) for r in _usual_entropies(docs, model, min_letters).collect()}
+        unseen = rows["n"].eq(1).groupby(rows["lang"]).sum() / rows.groupby("lang")["n"].sum()
+        model.usual = np.array([(*usual[k], unseen[k]) for k in languages])
     return model
 
 
+def _usual_entropies(docs: DataFrame, model: LanguageModel, min_letters: int) -> DataFrame:
+    """``lang``, and the median (``usual``) and ``spread`` of the cross-entropy
+    that its own model gives all documents of a language.
+
+    Texts under ``min_letters`` letters count only in languages with fewer than
+    30 longer ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            column = as_array(batch.column(0))
+            lang = pc.index_in(batch.column(1), pa.array(m.languages)).fill_null(0).to_numpy()
+            for lo, hi in split_rows(column, 2 << 20):
+                entropy, letters = m.entropies(column[lo:hi].to_pylist())
+                own = entropy[np.arange(hi - lo), lang[lo:hi]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1)[lo:hi], pa.array(letters), pa.array(own)], ["lang", "letters", "entropy"])
+
+    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
+    found = staged(labelled.mapInArrow(measure, "lang string, letters long, entropy double")
+                   .where("letters > 0"), "own-entropies")
+    long = F.col("letters") >= min_letters
+    middle = found.groupBy("lang").agg(
+        F.count_if(long).alias("n"), F.percentile_approx("entropy", 0.5).alias("all"),
+        F.percentile_approx(F.when(long, F.col("entropy")), 0.5).alias("long"))
+    middle = middle.select("lang", F.when(F.col("n") >= 30, min_letters).otherwise(1).alias("least"),
+                           F.when(F.col("n") >= 30, F.col("long")).otherwise(F.col("all")).alias("usual"))
+    return (found.join(F.broadcast(middle), "lang").where("letters >= least").groupBy("lang", "usual")
+            .agg((F.percentile_approx(F.abs(F.col("entropy") - F.col("usual")), 0.5) * 1.5).alias("spread")))
+
+
 def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",),
              reject_above: float = 1.0, sharpness: float = 10.0) -> DataFrame:
     """``columns`` of every row, then ``lang_pred``, ``score``,
@@ -214,8 +236,8 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
     rejected.  ``score`` is the winner's share when languages are weighed by
     ``exp(-sharpness * cross-entropy)``.  A text is rejected where its
     cross-entropy exceeds the usual one of its language by ``reject_above``
-    nats, plus six usual spreads and a margin for short texts.  Equal
-    languages resolve to the first by name."""
+    nats, plus six usual spreads and margins for short texts and for languages
+    known from little text.  Equal languages resolve to the first by name."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
     clash = set(added) & set(columns)
@@ -247,9 +269,9 @@ def _labels(m: LanguageModel, texts: list[str], reject_above: float, sharpness:
     best = entropy.argmin(1)
     lowest = entropy[np.arange(len(texts)), best]
     score = 1 / np.exp(-sharpness * (entropy - lowest[:, None])).sum(1)
-    usual, spread = m.usual[best].T
+    usual, spread, unseen = m.usual[best].T
     empty = letters == 0
-    limit = usual + reject_above + 6 * spread + 6 / np.sqrt(np.maximum(letters, 1))
+    limit = usual + reject_above + 6 * spread + 6 * unseen + 6 / np.sqrt(np.maximum(letters, 1))
     names = np.where(empty, UNDETERMINED, np.array(m.languages, object)[best])
     return names.tolist(), np.where(empty, 0.0, score), lowest, empty | (lowest > limit)
 

@@ -180,6 +180,23 @@ def test_kneser_ney_probabilities_sum_to_one():
     assert m.probability(context | np.arange(1 << 16, dtype=np.uint64)).sum() == pytest.approx(1)
 
 
+def letters_text(rng, letters, n=60):
+    return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+
+
+def test_a_language_is_judged_by_its_own_documents(spark):
+    # The second language comes last and has far more letters to choose from.
+    rng = random.Random(6)
+    many = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
+    rows = [(k, letters_text(rng, "ab"), "aa") for k in range(2100)]
+    rows += [(k, letters_text(rng, many, 400), "zz") for k in range(2100, 2125)]
+    made = staged(spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1), "test-rows")
+    new = spark.createDataFrame([(k, letters_text(rng, many, 400)) for k in range(9)], "doc_id long, text string")
+    model = languages.train(made)
+    assert languages.identify(made, model).where("rejected").count() == 0
+    assert {(r.lang_pred, r.rejected) for r in languages.identify(new, model).collect()} == {("zz", False)}
+
+
 def test_surrogates_keep_form_and_identity(spark, docs, nothing):
     texts = ["Write to Ann.Lee@mail.example.com or ann.lee@mail.example.com, +1 (626) 555-5759, 10.1.2.3.",
              "Call (626) 555-5759; card 4111 1111 1111 1111; Mr. John Smith and Mrs. Smith.",
