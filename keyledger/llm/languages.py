@@ -68,7 +68,7 @@ class SortedTable:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         h = mix(keys)
         order = np.argsort(h)
-        self.hashes, self.values = h[order], values[order]
+        self.keys, self.hashes, self.values = keys[order], h[order], values[order]
         bits = max(8, int(np.ceil(np.log2(len(keys) + 1))) + 2)
         self.shift = U64(64 - bits)
         self.places = np.searchsorted(self.hashes >> self.shift, np.arange(1 << bits, dtype=U64))
@@ -95,19 +95,15 @@ class SortedTable:
 
 
 class KneserNey:
-    """Interpolated Kneser-Ney model of one language, from its 4-gram counts."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, discount: float = 0.75):
-        self.discount = discount
-        self.grams: dict[int, SortedTable] = {}
-        self.contexts: dict[int, SortedTable] = {}
-        for order in range(ORDER, 0, -1):
-            context, group = np.unique(codes >> U64(16), return_inverse=True)
-            total = np.bincount(group, counts)
-            kinds = np.bincount(group)
-            self.grams[order] = SortedTable(codes, counts.astype(float))
-            self.contexts[order] = SortedTable(context, np.stack([total, kinds], 1))
-            codes, counts = np.unique(codes & U64((1 << 16 * (order - 1)) - 1), return_counts=True)
+    """Interpolated Kneser-Ney model of one language.
+
+    ``grams`` has, by length, n-grams with their discounted counts, and
+    ``contexts`` what precedes their last character: its whole count, and the
+    part of it that no stored n-gram has, which goes to the shorter n-grams.
+    So the probabilities after any context sum to one whatever is stored."""
+
+    def __init__(self, grams: dict[int, SortedTable], contexts: dict[int, SortedTable]):
+        self.grams, self.contexts = grams, contexts
 
     def probability(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Probability of each n-gram's last character after the others."""
@@ -116,9 +112,9 @@ class KneserNey:
         lower = self.probability(codes & U64((1 << 16 * (order - 1)) - 1), order - 1)
         c = self.contexts[order].find(codes >> U64(16))
         g = self.grams[order].find(codes)
-        total, kinds = self.contexts[order].values[c].T
-        seen = np.where(g >= 0, self.grams[order].values[g] - self.discount, 0.0)
-        return np.where(c >= 0, (seen + self.discount * kinds * lower) / total, lower)
+        total, free = self.contexts[order].values[c].T
+        seen = np.where(g >= 0, self.grams[order].values[g], 0.0)
+        return np.where(c >= 0, (seen + free * lower) / total, lower)
 
 
 @dataclass
@@ -169,29 +165,77 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "code").agg(F.sum("n").alias("n")))
 
 
-def train(docs: DataFrame, max_grams: int = 2_000_000,
-          min_letters: int = 50) -> LanguageModel:
+def gram_levels(docs: DataFrame) -> DataFrame:
+    """``size``, ``lang``, ``code`` and ``n`` of all n-grams of up to four
+    characters: how often a 4-gram occurs, and how many different characters
+    stand before a shorter one."""
+    grams = staged(gram_counts(docs), "letter-grams")
+    levels = grams.select(F.lit(ORDER).alias("size"), "lang", "code", "n")
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.col("code").bitwiseAND(F.lit((1 << 16 * size) - 1))
+        grams = grams.groupBy("lang", shorter.alias("code")).agg(F.count("*").alias("n"))
+        levels = levels.unionByName(grams.withColumn("size", F.lit(size)))
+    return staged(levels, "letter-gram-levels")
+
+
+def _least_count(counts: np.ndarray, grams: np.ndarray, whole_grams: int) -> int:
+    """The count from which on a language's n-grams are stored, where
+    ``grams`` of them have each of the ``counts``."""
+    order = np.argsort(-counts)
+    room = np.sqrt(float(whole_grams) * max(whole_grams, grams.sum()))
+    fits = np.cumsum(grams[order]) <= room
+    return int(counts[order][fits].min() if fits.any() else counts.max())
+
+
+def _by_language(rows: pa.Table, languages: list[str]) -> dict[tuple[str, int], SortedTable]:
+    """A table of the last columns by ``code`` for each language and size."""
+    lang = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
+    size, code = rows["size"].to_numpy(), rows["code"].to_numpy().view(U64)
+    values = np.stack([rows[k].to_numpy() for k in rows.column_names[3:]], 1)
+    out = {}
+    for k, name in enumerate(languages):
+        for n in range(1, ORDER + 1):
+            mine = (lang == k) & (size == n)
+            out[name, n] = SortedTable(code[mine], values[mine] if values.shape[1] > 1 else values[mine, 0])
+    return out
+
+
+def train(docs: DataFrame, whole_grams: int = 1_000_000, min_letters: int = 50,
+          discount: float = 0.75) -> LanguageModel:
     """Fit the models to ``text`` and ``lang`` of ``docs``.
 
-    All rows with both are counted.  The models keep the ``max_grams`` most
-    frequent (language, 4-gram) pairs, which bounds what the driver holds.
-    Without labelled rows the model knows no language and leaves every text
-    undetermined."""
-    rows = (gram_counts(docs).orderBy(F.desc("n"), "lang", "code").limit(max_grams)
-            .toPandas())
-    languages = sorted(rows["lang"].unique())
-    by = {k: (g["code"].to_numpy().view(U64), g["n"].to_numpy()) for k, g in rows.groupby("lang")}
-    models = []
-    for k in languages:
-        order = np.argsort(by[k][0])
-        models.append(KneserNey(by[k][0][order], by[k][1][order]))
-    codes = np.unique(rows["code"].to_numpy().astype(np.int64).view(U64))
-    logs = np.stack([np.log(m.probability(codes)) for m in models], 1) if models else np.empty((0, 0))
+    All rows with both are counted, and all counts go into the models' totals.
+    Each language stores all its n-grams of a length up to ``whole_grams``;
+    of more, it stores the most frequent, as many as the geometric mean of that
+    number and theirs, whatever the other languages have.  Without labelled
+    rows the model knows no language and leaves every text undetermined."""
+    levels = gram_levels(docs)
+    counts = levels.groupBy("size", "lang", "n").agg(F.count("*").alias("grams")).toPandas()
+    languages = sorted(counts["lang"].unique())
+    if not languages:
+        return LanguageModel([], [], SortedTable(np.empty(0, U64), np.empty((0, 0))), np.empty((0, 3)))
+    least = [(int(size), lang, _least_count(g["n"].to_numpy(), g["grams"].to_numpy(), whole_grams))
+             for (size, lang), g in counts.groupby(["size", "lang"])]
+    marked = levels.join(F.broadcast(docs.sparkSession.createDataFrame(
+        least, "size int, lang string, least long")), ["size", "lang"])
+    kept = F.when(F.col("n") >= F.col("least"), F.col("n") - discount)
+    grams = _by_language(marked.select("size", "lang", "code", kept.alias("seen"))
+                         .where("seen is not null").toArrow(), languages)
+    contexts = _by_language(
+        marked.groupBy("size", "lang", F.shiftrightunsigned("code", 16).alias("code"))
+        .agg(F.sum("n").cast("double").alias("total"), (F.sum("n") - F.sum(kept)).alias("free"))
+        .where("free is not null").toArrow(), languages)
+    sizes = range(1, ORDER + 1)
+    models = [KneserNey({n: grams[k, n] for n in sizes}, {n: contexts[k, n] for n in sizes})
+              for k in languages]
+    codes = np.unique(np.concatenate([grams[k, ORDER].keys for k in languages]))
+    logs = np.stack([np.log(m.probability(codes)) for m in models], 1)
     model = LanguageModel(languages, models, SortedTable(codes, logs), np.empty((0, 3)))
-    if models:
-        usual = {r.lang: (r.usual, r.spread) for r in _usual_entropies(docs, model, min_letters).collect()}
-        unseen = rows["n"].eq(1).groupby(rows["lang"]).sum() / rows.groupby("lang")["n"].sum()
-        model.usual = np.array([(*usual[k], unseen[k]) for k in languages])
+    usual = {r.lang: (r.usual, r.spread) for r in _usual_entropies(docs, model, min_letters).collect()}
+    whole = counts[counts["size"] == ORDER]
+    letters = (whole["n"] * whole["grams"]).groupby(whole["lang"]).sum()
+    once = whole[whole["n"] == 1].set_index("lang")["grams"]
+    model.usual = np.array([(*usual[k], once.get(k, 0) / letters[k]) for k in languages])
     return model
 
 

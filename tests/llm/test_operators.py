@@ -172,12 +172,14 @@ def test_language_models_tell_alphabets_apart(spark, nothing):
     assert {r.lang_pred for r in empty.collect()} == {"und"}
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    codes, _, _ = languages.letter_grams(["abcab abba cab"])
-    codes, n = np.unique(codes, return_counts=True)
-    m = languages.KneserNey(codes, n)
-    context = np.uint64(codes[3] >> np.uint64(16) << np.uint64(16))
-    assert m.probability(context | np.arange(1 << 16, dtype=np.uint64)).sum() == pytest.approx(1)
+def test_kneser_ney_probabilities_sum_to_one(spark):
+    made = spark.createDataFrame([("abcab abba cab", "aa")], "text string, lang string")
+    codes = np.unique(languages.letter_grams(["abcab abba cab"])[0])
+    for whole_grams in (1_000_000, 3):  # 3: few n-grams are stored
+        m = languages.train(made, whole_grams).models[0]
+        for code in codes:
+            context = np.uint64(code >> np.uint64(16) << np.uint64(16))
+            assert m.probability(context | np.arange(1 << 16, dtype=np.uint64)).sum() == pytest.approx(1)
 
 
 def letters_text(rng, letters, n=60):
@@ -197,6 +199,15 @@ def test_a_language_is_judged_by_its_own_documents(spark):
     assert {(r.lang_pred, r.rejected) for r in languages.identify(new, model).collect()} == {("zz", False)}
 
 
+def test_a_small_language_keeps_its_share_of_the_model(spark):
+    rng = random.Random(7)
+    rows = [(letters_text(rng, "abcdefghij", 400), "aa") for _ in range(40)] + [("klm nop klm", "bb")]
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string"), whole_grams=50)
+    assert model.languages == ["aa", "bb"]
+    assert len(model.models[1].grams[4].keys) == len(np.unique(languages.letter_grams(["klm nop klm"])[0]))
+    assert 0 < len(model.models[0].grams[4].keys) <= 1000
+
+
 def test_surrogates_keep_form_and_identity(spark, docs, nothing):
     texts = ["Write to Ann.Lee@mail.example.com or ann.lee@mail.example.com, +1 (626) 555-5759, 10.1.2.3.",
              "Call (626) 555-5759; card 4111 1111 1111 1111; Mr. John Smith and Mrs. Smith.",
