@@ -8,7 +8,8 @@ the key the way back is closed.
 
 Where a kind has a format, the surrogate comes from a keyed permutation of all
 values of that format, so different entities cannot meet.  Surnames are built
-from syllables and can.  All entities of the corpus are therefore checked
+from syllables and can; each new attempt has one syllable more, so that there are
+free ones for any number of people.  All entities of the corpus are therefore checked
 together: a surrogate that two of them share, or that is itself an entity found
 in the corpus, is drawn anew for the later one.
 """
@@ -129,7 +130,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind.startswith("surname|"):
         script, gender = kind.split("|")[1:]
         n, out = _keyed(key, "surname", script, value, attempt), ""
-        for _ in range(2 + n % 2):
+        for _ in range(3 + attempt):
             for letters in SYLLABLES[script]:
                 n, k = divmod(n, len(letters))
                 out += letters[k]

@@ -237,6 +237,14 @@ def test_surrogates_of_different_values_differ(spark):
     assert later and len(new) == 6000
 
 
+def test_surnames_suffice_for_a_large_corpus(spark):
+    names = spark.range(200_000).select(F.lit("surname|latin|m").alias("kind"),
+                                        F.concat(F.lit("name"), "id").alias("value"))
+    later = {r.value: r.attempt for r in surrogates.assign(names, b"k").collect()}
+    values = [f"name{k}" for k in range(200_000)]
+    assert len({surrogates.surrogate("surname|latin|m", v, b"k", later.get(v, 0)) for v in values}) == len(values)
+
+
 def test_toxicity_finds_held_out_texts(spark, docs, nothing):
     rng = random.Random(2)
     bad = ["grumblesnout", "wobblefool", "snarkweasel"]
