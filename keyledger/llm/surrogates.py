@@ -161,8 +161,11 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     if re.search(r"(?i)token|secret|passw|api|AKIA|gh[pousr]_", text):
         found += [(*m.span(m.lastindex), "secret", m[m.lastindex]) for m in SECRET.finditer(text)
                   if any(c.isdigit() for c in m[m.lastindex])]
-    for m in NUMBER.finditer(text):
-        if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] in "_@"):
+    at = 0
+    while m := NUMBER.search(text, at):
+        at = m.end()
+        if m.start() and m[0][0].isdigit() and (text[m.start() - 1].isalnum() or text[m.start() - 1] in "_@"):
+            at = m.start() + len(re.match(r"[^ (]+", m[0])[0])  # the rest of a word such as "B12"
             continue
         value, digits = m[0], _digits(m[0])
         if IPV4.fullmatch(value):

@@ -245,6 +245,12 @@ def test_surnames_suffice_for_a_large_corpus(spark):
     assert len({surrogates.surrogate("surname|latin|m", v, b"k", later.get(v, 0)) for v in values}) == len(values)
 
 
+def test_numbers_after_a_word_that_ends_in_digits():
+    found = {text: [(k, text[a:b]) for a, b, k, _ in surrogates.find_entities(text)] for text in [
+        "server v2 192.168.1.1", "Room B12 (555) 123-4567", "order x10.0.0.1"]}
+    assert list(found.values()) == [[("ip", "192.168.1.1")], [("phone", "(555) 123-4567")], []]
+
+
 def test_toxicity_finds_held_out_texts(spark, docs, nothing):
     rng = random.Random(2)
     bad = ["grumblesnout", "wobblefool", "snarkweasel"]
