@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyledger.llm.given_names import GIVEN
 from keyledger.llm.staging import staged, unused_name
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
@@ -35,30 +36,30 @@ IPV4 = re.compile(r"(?:\d{1,3}\.){3}\d{1,3}")
 CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5}")
 PHONE = re.compile(r"\+\d[\d ().-]{6,20}\d|\(\d{2,4}\) ?\d[\d .-]{4,12}\d|\d{3}([ .-])\d{3}\1\d{4}")
 NATIONAL_ID = re.compile(r"\d{3}-\d{2}-\d{4}")
-CAPITALISED = re.compile(r"([A-ZÀ-ÞА-ЯЁ][\w'’-]*)\.? (?=[A-ZÀ-ÞА-ЯЁ])")
-WORD = re.compile(r"[A-ZÀ-ÞА-ЯЁ][\w'’-]+")
-
-# Forms of address by gender; they stay in the text.
+_CAPITAL = "[A-ZÀ-ÖØ-ÞĆČĎĐĘĚĞİĽŁŃŇŐŒŘŚŞŠŤŮŰŹŻŽΆΈ-ΏΑ-ΫЀ-Я]"
+# Initials and particles between given name and surname; they stay in the text.
+_BETWEEN = (rf"(?:{_CAPITAL}\. ?|(?:al|bin|da|de|del|della|den|der|di|do|dos|du|el|ibn|la|le|ten|van|von|zu) )*"
+            rf"(?={_CAPITAL})")
+CAPITALISED = re.compile(rf"({_CAPITAL}[\w'’-]*)\.? {_BETWEEN}")
+WORD = re.compile(rf"{_CAPITAL}[\w'’-]+")
+GAP = re.compile(f" {_BETWEEN}")
+
+# Forms of address by gender, "" for any; they stay in the text.
 TITLES = {
-    "m": {"Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин"},
-    "f": {"Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"},
-}
-# Given names by script and gender: recognised before a surname, and the
-# surrogates for each other.
-GIVEN = {
-    ("latin", "f"): ["Alice", "Anna", "Carmen", "Charlotte", "Claire", "Elena", "Emily", "Emma",
-                     "Hannah", "Isabel", "Julia", "Laura", "Lucia", "Maria", "Marie", "Mary",
-                     "Olivia", "Sarah", "Sofia", "Sophie"],
-    ("latin", "m"): ["Alexander", "Antonio", "Carlos", "Daniel", "David", "Felix", "Henri", "Jack",
-                     "James", "Jean", "John", "Jonas", "Juan", "Louis", "Lukas", "Michael",
-                     "Miguel", "Paul", "Pierre", "Thomas"],
-    ("cyrillic", "f"): ["Анна", "Дарья", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна"],
-    ("cyrillic", "m"): ["Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
+    "m": {"Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "Signor", "Senhor", "Pan",
+          "Господин", "Κύριος"},
+    "f": {"Mrs", "Ms", "Miss", "Madam", "Lady", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "Signora",
+          "Senhora", "Pani", "Госпожа", "Κυρία"},
+    "": {"Dr", "Doctor", "Prof", "Professor", "Mx", "Rev", "Reverend", "Judge", "Senator", "Capt", "Sgt", "Lt",
+         "Doktor", "Docteur", "Доктор", "Профессор"},
 }
+_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles}
 _WHO = {name: kind for kind, names in GIVEN.items() for name in names}
 # Syllables and endings of made-up surnames.
-SYLLABLES = {"latin": ("bdfgklmnprstvw", "aeiou"), "cyrillic": ("бвгдзклмнпрстф", "аеиоу")}
-ENDINGS = {("latin", "m"): "n", ("latin", "f"): "n", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова"}
+SYLLABLES = {"latin": ("bdfgklmnprstvw", "aeiou"), "cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
+             "greek": ("βγδζθκλμνπρστφ", "αειου")}
+ENDINGS = {("latin", "m"): "n", ("latin", "f"): "n", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова",
+           ("greek", "m"): "ης", ("greek", "f"): "η"}
 
 
 def _keyed(key: bytes, *parts: object) -> int:
@@ -180,27 +181,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             found.append((*m.span(), "phone", _digits(own)))
         else:
             found += _numbers_within(text, m)
-    at = 0
-    while m := CAPITALISED.search(text, at):
-        at = m.end()
-        title = next((g for g in "mf" if m[1] in TITLES[g]), None)
-        if title is None and m[1] not in _WHO:
-            continue
-        script, gender = _WHO.get(m[1], (None, title))
-        word = m if title is None else WORD.match(text, at)
-        if title is not None and word and word[0] in _WHO and _WHO[word[0]][1] == gender \
-                and text[word.end():word.end() + 1] == " " and WORD.match(text, word.end() + 1):
-            script = _WHO[word[0]][0]
-        if script is not None:
-            name = m[1] if title is None else word[0]
-            start = m.start(1) if title is None else word.start()
-            found.append((start, start + len(name), f"given|{script}|{gender}", name))
-            at = start + len(name) + 1
-        last = WORD.match(text, at)
-        if last:
-            script = "cyrillic" if "Ѐ" <= last[0][0] <= "ӿ" else "latin"
-            found.append((*last.span(), f"surname|{script}|{gender}", last[0].lower()))
-            at = last.end()
+    found += _people(text)
     kept, end = [], 0
     for e in sorted(found):
         if e[0] >= end:
@@ -209,6 +190,39 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     return kept
 
 
+def _people(text: str) -> list[tuple[int, int, str, str]]:
+    """Given names and surnames: the capitalised words from a known given name
+    or after a title, up to the first that is no given name.  After a title, an
+    unknown word with another behind it counts as a given name too."""
+    out, at = [], 0
+    while m := CAPITALISED.search(text, at):
+        at = m.end()
+        titled = m[1] in _TITLE
+        if not titled and m[1] not in _WHO:
+            continue
+        gender = _TITLE.get(m[1], "")
+        if not titled:
+            at = m.start(1)
+        words: list[re.Match] = []
+        while word := WORD.match(text, at):
+            words.append(word)
+            at = word.end() + (word[0] in _TITLE and text.startswith(".", word.end()))
+            if word[0] not in _TITLE and word[0] not in _WHO and (len(words) > 1 or not titled):
+                break
+            if not (gap := GAP.match(text, at)):
+                break
+            at = gap.end()
+        words = [w for w in words if w[0] not in _TITLE]
+        for k, word in enumerate(words):
+            if word[0] in _WHO and (k < len(words) - 1 or k == 0 and not titled):
+                gender = gender or _WHO[word[0]][1]
+                out.append((*word.span(), "given|" + "|".join(_WHO[word[0]]), word[0]))
+            else:
+                script = "cyrillic" if "Ѐ" <= word[0][0] <= "ӿ" else "greek" if "Ͱ" <= word[0][0] <= "Ͽ" else "latin"
+                out.append((*word.span(), f"surname|{script}|{gender or 'm'}", word[0].lower()))
+    return out
+
+
 def _numbers_within(text: str, run: re.Match) -> list[tuple[int, int, str, str]]:
     """Entities inside a run of digits and separators that is none as a whole,
     such as an address next to a number."""

@@ -251,6 +251,17 @@ def test_numbers_after_a_word_that_ends_in_digits():
     assert list(found.values()) == [[("ip", "192.168.1.1")], [("phone", "(555) 123-4567")], []]
 
 
+def test_people_are_found_by_name_or_title():
+    # Made-up people.
+    for text, names in {
+            "Robert Miller met Dr. Priya Patel.": ["Robert", "Miller", "Priya", "Patel"],
+            "Prof. Zorbo Quuxley and Herr Dr. Schmidt": ["Zorbo", "Quuxley", "Schmidt"],
+            "Robert J. Miller, Maria de la Cruz": ["Robert", "Miller", "Maria", "Cruz"],
+            "Łukasz Żak, Γιώργος Παππάς": ["Łukasz", "Żak", "Γιώργος", "Παππάς"],
+            "The Apache License": []}.items():
+        assert [text[a:b] for a, b, _, _ in surrogates.find_entities(text)] == names
+
+
 def test_toxicity_finds_held_out_texts(spark, docs, nothing):
     rng = random.Random(2)
     bad = ["grumblesnout", "wobblefool", "snarkweasel"]
