@@ -144,9 +144,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024, max_pieces: int = 102
 def pack_documents(docs: DataFrame, ranks_file: str | None = None,
                    max_tokens: int = 1024) -> DataFrame:
     """Tokenise ``docs`` and pack all of them into sequences: one row per piece
-    with its place.  The pieces are staged once, which also fixes the rows'
-    numbers that the shards are drawn from."""
-    pieces = tokenized_pieces(docs, ranks_file, max_tokens).drop("ids")
+    with its place and token ids, as ``training_sequences`` reads them.  The
+    pieces are staged once, which also fixes the rows' numbers that the shards
+    are drawn from."""
+    pieces = tokenized_pieces(docs, ranks_file, max_tokens, keep_ids=True)
     return pack_pieces(staged(pieces, "pieces"), max_tokens, max_tokens, max_tokens ** 2)
 
 

@@ -118,6 +118,13 @@ def test_packing_covers_every_token_once(spark, docs, rows, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packed_documents_keep_their_tokens(docs):
+    import zlib
+
+    places = packing.pack_documents(docs).collect()
+    assert all(len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in places)
+
+
 def test_token_ids_equal_the_tokenizer_file():
     import os
 
@@ -340,4 +347,5 @@ def test_pipeline_runs_on_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 
     docs.drop("later").write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() > 0 and packed.where("ids is null or size(ids) != length").count() == 0
