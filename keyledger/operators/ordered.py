@@ -29,7 +29,8 @@ class Scan:
     """One running aggregate: output column ``name`` over ``expr``.
 
     kind is ``sum`` (running sum, 0 before any row), ``max`` (running
-    maximum), ``last`` (value of the latest row where expr is not null) or
+    maximum), ``xor`` (running exclusive or of whole numbers, 0 before any
+    row), ``last`` (value of the latest row where expr is not null) or
     ``first`` (value of the earliest row where expr is not null).
     """
 
@@ -46,6 +47,8 @@ def _window_agg(kind: str, c: Column, spec) -> Column:
         return F.sum(c).over(spec)
     if kind == "max":
         return F.max(c).over(spec)
+    if kind == "xor":
+        return F.bit_xor(c).over(spec)
     if kind == "last":
         return F.last(c, ignorenulls=True).over(spec)
     return F.first(c, ignorenulls=True).over(spec)
@@ -66,7 +69,7 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
     ``distinct`` the input's duplicate rows are dropped on the same exchange.
     """
     for s in scans:
-        if s.kind not in ("sum", "max", "last", "first"):
+        if s.kind not in ("sum", "max", "xor", "last", "first"):
             raise ValueError(f"unknown scan kind {s.kind}")
     ins = [f"_scan_in{i}" for i in range(len(scans))]
     d = df.withColumn(_B, bucket)
@@ -103,6 +106,8 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
         inside, carry = F.col(i + "_in"), F.col(i + "_carry")
         if s.kind == "sum":
             e = F.coalesce(carry, F.lit(0)) + F.coalesce(inside, F.lit(0))
+        elif s.kind == "xor":
+            e = F.coalesce(carry, F.lit(0)).bitwiseXOR(F.coalesce(inside, F.lit(0)))
         elif s.kind == "max":
             e = F.greatest(carry, inside)
         elif s.kind == "last":
