@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm import (
-    languages, mixing, near_duplicates, near_vectors, packing, quality, repeats, surrogates, toxicity,
+    alignment, languages, mixing, near_duplicates, near_vectors, packing, quality, repeats, resharding, surrogates,
+    toxicity,
 )
 
 
@@ -89,3 +90,19 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all embeddings of equal label with a cosine of 0.93 or more."""
     return near_vectors.near_vectors(spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet"))
+
+
+def resharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents to 16 shards of nearly equal bytes, moving the fewest
+    bytes from their present files; a row per document, read from its shard."""
+    text = F.col("document.text")
+    return resharding.reshard(documents(spark, base_dir)).select(
+        "document.doc_id", resharding.text_size(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers over all documents; a digest of each
+    document's groups and links."""
+    return alignment.align_documents(documents(spark, base_dir))
