@@ -43,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mixed documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack the mixed documents into training sequences of at most 1024 tokens
+    and 64 documents each, token ids included."""
+    return packing.pack_documents(docs, max_pieces=64)
 
 
 STAGES = [

@@ -32,13 +32,14 @@ PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long
 
 @lru_cache(maxsize=2)
 def encoding(ranks_file: str):
-    """The byte-level BPE of a file of ``base64(token) rank`` lines."""
+    """The byte-level BPE of a file of ``base64(token) rank`` lines.  The id
+    after the last rank stands for the end of a text."""
     import tiktoken
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, f)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def default_ranks_file() -> str:
@@ -46,22 +47,24 @@ def default_ranks_file() -> str:
 
 
 def tokenized_pieces(docs: DataFrame, ranks_file: str | None = None, max_tokens: int = 1024,
-                     end_id: int = 2, keep_ids: bool = False) -> DataFrame:
+                     end_id: int = 2, keep_ids: bool = False, read_marks: bool = False) -> DataFrame:
     """Token pieces of every document (``doc_id``, ``text``): one piece, or for
     a document of more than ``max_tokens`` ids full pieces after a first one
     that takes the remainder.
 
     Each text ends with ``end_id``; a null or empty text is that id alone.
-    Strings of special tokens inside a text are ordinary text.  Repeated rows
-    give repeated pieces, other columns are ignored, an empty table gives no
-    piece.  ``ids`` is null unless ``keep_ids``."""
+    ``<|endoftext|>`` inside a text is ordinary text, or the one id it stands
+    for with ``read_marks``.  Repeated rows give repeated pieces, other columns
+    are ignored, an empty table gives no piece.  ``ids`` is null unless
+    ``keep_ids``."""
+    marks = "all" if read_marks else set()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoding(ranks_file or default_ranks_file())
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*enc.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*enc.encode(text.as_py() or "", allowed_special=marks, disallowed_special=()), end_id], "<u4")
                 cuts = [0, *range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)]
                 rows += [(doc, n, a, b - a, zlib.crc32(ids[a:b].tobytes()),
                           ids[a:b].astype(np.int32) if keep_ids else None)
@@ -117,38 +120,38 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int],
 def pack_pieces(pieces: DataFrame, max_tokens: int = 1024, max_pieces: int = 1024,
                 max_attention: int = 1024 ** 2, score: str = "norm",
                 shard_pieces: int = 16384) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to every row of ``pieces`` (a table
-    read from files, with ``length``); all other columns are kept.
-
-    Rows are dealt at random into shards of about ``shard_pieces``, each packed
-    on its own, so no task grows with the input; a shard leaves about one
-    sequence partly filled.  Repeated rows are separate pieces."""
-    taken = {"sequence_id", "offset", "_shard"} & set(pieces.columns)
+    """Add ``sequence_id`` and ``offset`` to every row of ``pieces`` (with
+    ``length``); all other columns are kept.
+
+    The rows are staged once under a number.  Only numbers and lengths are
+    packed, and the places found are joined to the rows.  Numbers are dealt at
+    random into shards of about ``shard_pieces``, each packed on its own, so no
+    task grows with the input; a shard leaves about one sequence partly filled.
+    Repeated rows are separate pieces."""
+    taken = {"sequence_id", "offset", "_row"} & set(pieces.columns)
     if taken:
         raise ValueError(f"columns are already there: {sorted(taken)}")
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     shards = max(1, -(-pieces.count() // shard_pieces))
-    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-    names = schema.names
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = best_fit(rows["length"].to_numpy(),
                                  (max_tokens, max_pieces, max_attention), score=score)
-        return rows.assign(sequence_id=bins + (int(key[0]) << 32), offset=offsets)[names]
+        return pd.DataFrame({"_row": rows["_row"], "sequence_id": bins + (int(key[0]) << 32), "offset": offsets})
 
-    return (pieces
-            .withColumn("_shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
-            .repartition(shards, "_shard").groupBy("_shard").applyInPandas(pack, schema))
+    places = (pieces.select("_row", "length").withColumn("_shard", F.pmod(F.xxhash64("_row"), F.lit(shards)))
+              .repartition(shards, "_shard").groupBy("_shard")
+              .applyInPandas(pack, "_row long, sequence_id long, offset long"))
+    return pieces.join(staged(places, "places"), "_row").drop("_row")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str | None = None,
-                   max_tokens: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str | None = None, max_tokens: int = 1024,
+                   max_pieces: int = 1024, keep_ids: bool = True, read_marks: bool = False) -> DataFrame:
     """Tokenise ``docs`` and pack all of them into sequences: one row per piece
-    with its place and token ids, as ``training_sequences`` reads them.  The
-    pieces are staged once, which also fixes the rows' numbers that the shards
-    are drawn from."""
-    pieces = tokenized_pieces(docs, ranks_file, max_tokens, keep_ids=True)
-    return pack_pieces(staged(pieces, "pieces"), max_tokens, max_tokens, max_tokens ** 2)
+    with its place and token ids, as ``training_sequences`` reads them.  Without
+    ``keep_ids`` only the places are worked out."""
+    pieces = tokenized_pieces(docs, ranks_file, max_tokens, keep_ids=keep_ids, read_marks=read_marks)
+    return pack_pieces(pieces, max_tokens, max_pieces, max_tokens ** 2)
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:

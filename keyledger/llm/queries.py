@@ -28,7 +28,7 @@ def surrogate_key(spark: SparkSession) -> str:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens; a row per
     piece, with its place and the checksum of its tokens."""
-    return packing.pack_documents(documents(spark, base_dir)).drop("ids")
+    return packing.pack_documents(documents(spark, base_dir), keep_ids=False, read_marks=True).drop("ids")
 
 
 def surrogate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -115,9 +115,23 @@ def test_packing_covers_every_token_once(spark, docs, rows, nothing):
     for p in sorted(places, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == ends[p.sequence_id]
         ends[p.sequence_id] += p.length
+    tokens = sum(p.length for p in places)
+    assert len(ends) <= -(-tokens // 256) + -(-len(places) // 40) + 1  # at most one partly filled for each shard
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_marks_inside_texts(spark):
+    from tokenizers import Tokenizer
+
+    text = "one<|endoftext|>two <|endoftext|> three"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    t = Tokenizer.from_file(packing.default_ranks_file().replace(".tiktoken", ".json"))
+    read, plain = (packing.tokenized_pieces(docs, keep_ids=True, read_marks=marks).first().ids for marks in (True, False))
+    assert read == [*t.encode(text, add_special_tokens=False).ids, 2]
+    t.encode_special_tokens = True
+    assert plain == [*t.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_packed_documents_keep_their_tokens(docs):
     import zlib
 
