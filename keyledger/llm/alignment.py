@@ -24,7 +24,7 @@ from keyledger.llm.packing import default_ranks_file, encoding
 from keyledger.llm.staging import staged
 from keyledger.llm.word_hashes import as_array, split_rows
 
-ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
+ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 DIGEST = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
           "groups_sha256 string")
 _IDS = pa.list_(pa.int32())
@@ -90,7 +90,7 @@ def overlaps(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
 def aligned_tokens(docs: DataFrame, ranks_file: str | None = None,
                    pieces_file: str | None = None) -> DataFrame:
     """Token ids of both sides for every row of ``docs`` (``doc_id``, ``text``)
-    and, for each group, the number of A and of B tokens up to its end.
+    and, for each group, its number of A and of B tokens.
 
     Side A encodes a space and the text, side B the text, before which it puts
     a space itself.  Strings of special tokens are ordinary text.  A text that
@@ -105,7 +105,7 @@ def aligned_tokens(docs: DataFrame, ranks_file: str | None = None,
         a_widths, b_widths = (np.fromiter(map(len, t), np.int64, len(t)) for t in (a_bytes, b_bytes))
         for batch in batches:
             column = as_array(batch.column(1))
-            for lo, hi in split_rows(column):
+            for lo, hi in split_rows(column, max_bytes=1 << 18):
                 texts = column.slice(lo, hi - lo).to_pylist()
                 a_ids = [a_model.encode_ordinary(" " + t) if t else [] for t in texts]
                 b_ids = b_model.encode(texts, num_threads=1)
@@ -122,10 +122,10 @@ def aligned_tokens(docs: DataFrame, ranks_file: str | None = None,
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo),
                      *(pa.ListArray.from_arrays(limits.astype(np.int32), pa.array(v.astype(np.int32)))
-                       for limits, v in ((a.first, a.ids), (b.first, b.ids),
-                                         (groups, i - a.first[a.row[i]] + 1),
-                                         (groups, j - b.first[b.row[j]] + 1)))],
-                    ["doc_id", "a_ids", "b_ids", "a_ends", "b_ends"])
+                       # Every token is in a group, so groups follow each other.
+                       for limits, v in ((a.first, a.ids), (b.first, b.ids), (groups, np.diff(i, prepend=-1)),
+                                         (groups, np.diff(j, prepend=-1))))],
+                    ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     return docs.select("doc_id", "text").mapInArrow(align, ALIGNED)
 
@@ -136,16 +136,22 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy()[limits[0]:limits[-1]], limits - limits[0]
 
 
+def _slices(batches: Iterator[pa.RecordBatch], tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``tokens`` tokens, a row at least."""
+    for batch in batches:
+        at = batch.column("a_ids").offsets.to_numpy()
+        lo = 0
+        while lo < len(batch):
+            hi = max(lo + 1, int(np.searchsorted(at, at[lo] + tokens, side="right")) - 1)
+            yield batch.slice(lo, hi - lo)
+            lo = hi
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The linked ids (``a << 32 | b``) of a batch of aligned rows, and the row
     limits: at each group's end one token of either side ends."""
-    a, a_first = _lists(batch.column("a_ids"))
-    b, b_first = _lists(batch.column("b_ids"))
-    i, limits = _lists(batch.column("a_ends"))
-    j, _ = _lists(batch.column("b_ends"))
-    n = np.diff(limits)
-    return (a[i + np.repeat(a_first[:-1], n) - 1].astype(np.int64) << 32
-            | b[j + np.repeat(b_first[:-1], n) - 1]), limits
+    (a, _), (b, _), (i, limits), (j, _) = (_lists(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    return a[np.cumsum(i) - 1].astype(np.int64) << 32 | b[np.cumsum(j) - 1], limits
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     whatever the size of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             pair, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
@@ -177,14 +183,13 @@ class GroupText:
             self.written[after] = np.array([f"{i}{after}" for i in range(2 * int(ids.max()) + 2)], object)
         return self.written[after][ids]
 
-    def __call__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
+    def __call__(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
         parts = np.empty(len(a) + len(b), object)
         # A token comes after its own side's earlier ones and the other side's
         # tokens of the groups before (for B: of its own group too).
-        a_group = np.searchsorted(a_ends, np.arange(len(a)), side="right")
-        b_group = np.searchsorted(b_ends, np.arange(len(b)), side="right")
-        a_at = np.arange(len(a)) + np.concatenate([[0], b_ends])[a_group]
-        b_at = np.arange(len(b)) + a_ends[b_group]
+        a_at = np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)
+        b_at = np.arange(len(b)) + np.repeat(a_ends, b_sizes)
         parts[a_at], parts[b_at] = self.ids(a, ","), self.ids(b, ",")
         parts[a_at[a_ends - 1]] = self.ids(a[a_ends - 1], "|")
         parts[b_at[b_ends - 1]] = self.ids(b[b_ends - 1], ";")
@@ -208,11 +213,11 @@ def alignment_digests(aligned: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = table.value
         write = GroupText()
-        for batch in batches:
+        for batch in _slices(batches):
             links, limits = _links(batch)
             at = np.searchsorted(pair, links)
             total, good = (np.concatenate([[0], np.cumsum(v[at])]) for v in (n, best))
-            sides = [_lists(batch.column(c)) for c in ("a_ids", "b_ids", "a_ends", "b_ends")]
+            sides = [_lists(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
             hashes = []
             for k in range(len(batch)):
                 parts = [v[f[k]:f[k + 1]] for v, f in sides]
@@ -227,5 +232,9 @@ def alignment_digests(aligned: DataFrame) -> DataFrame:
 
 
 def align_documents(docs: DataFrame, **files: str) -> DataFrame:
-    """Align ``docs`` and describe every document's alignment."""
+    """Align ``docs`` and describe every document's alignment.
+
+    Rows of token ids are long, so the session's Arrow batches are limited to 16
+    MB from here on; that changes no result."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     return alignment_digests(staged(aligned_tokens(docs, **files), "aligned"))

@@ -76,9 +76,9 @@ def test_alignment_matches_byte_ranges(spark):
 def test_groups_join_to_the_text(spark):
     docs = spark.createDataFrame([(None, "some wording here"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in aligned_tokens(docs).collect()}
-    assert rows[3].a_ids == [] and rows[3].b_ends == []
+    assert rows[3].a_ids == [] and rows[3].b_sizes == []
     r = rows[None]
-    assert (r.a_ends[-1], r.b_ends[-1]) == (len(r.a_ids), len(r.b_ids))
+    assert (sum(r.a_sizes), sum(r.b_sizes)) == (len(r.a_ids), len(r.b_ids))
 
 
 def test_nothing_to_align(spark):
