@@ -19,6 +19,7 @@ from keyledger.plans import orders as od
 from keyledger.plans import retail as rt
 from keyledger.plans import words as wd
 from keyledger.streaming import jobs as sj
+from keyledger.streaming import revised_jobs as rj
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -27,6 +28,10 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "retail_store_totals_job": rt.retail_store_totals_job,
         "retail_store_keyed_job": rt.retail_store_keyed_job,
         "retail_query_service_job": rt.retail_query_service_job,
+        "retail_service_windows_job": rt.retail_service_windows_job,
+        "retail_store_window_revenue": rt.retail_store_window_revenue,
+        "retail_london_windows_job": sj.retail_london_windows_job,
+        "retail_channels_job": rj.retail_channels_job,
         # orders
         "orders_event_time": od.orders_event_time,
         "orders_over_ten": od.orders_over_ten,
@@ -43,6 +48,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "orders_revenue_with_store_left": od.orders_revenue_with_store_left,
         # order windows
         "orders_late_report": ow.orders_late_report,
+        "orders_late_causes": ow.orders_late_causes,
         "orders_window_count": ow.orders_window_count,
         "orders_window_revenue": ow.orders_window_revenue,
         "orders_window_count_final": ow.orders_window_count_final,
@@ -73,7 +79,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "orders_trace_lines": oj.orders_trace_lines,
         # greetings
         "greetings_uppercase_job": gr.greetings_uppercase_job,
-        "greetings_suffix_job": gr.greetings_suffix_job,
+        "greetings_suffix_job": sj.greetings_suffix_job,
         "greetings_sink_size_guard": gr.greetings_sink_size_guard,
         "greetings_sink_rejects": gr.greetings_sink_rejects,
         "greetings_merge_topics": gr.greetings_merge_topics,
@@ -116,6 +122,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         # streaming jobs (run to the end of the input, then read their results)
         "orders_stream_totals": sj.orders_stream_totals,
         "orders_stream_window_counts": sj.orders_stream_window_counts,
+        "orders_stream_late_drops": sj.orders_stream_late_drops,
         "order_json_stream_ingest": sj.order_json_stream_ingest,
         "order_json_stream_dead_letters": sj.order_json_stream_dead_letters,
         "greetings_stream_transform": sj.greetings_stream_transform,
@@ -123,4 +130,8 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "words_stream_window_counts": sj.words_stream_window_counts,
         "abbrev_stream_interval_join": sj.abbrev_stream_interval_join,
         "abbrev_stream_asof_join": sj.abbrev_stream_asof_join,
+        "abbrev_stream_outer_join": rj.abbrev_stream_outer_join,
+        "abbrev_stream_table_join": rj.abbrev_stream_table_join,
+        "words_stream_sliding_counts": rj.words_stream_sliding_counts,
+        "words_aggregates_job": rj.words_aggregates_job,
     }

@@ -55,31 +55,6 @@ def local_wall_clock(ts, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
 
 
-def instant_at_offset(ntz, offset_hours: float) -> Column:
-    """Read a wall-clock time at a fixed UTC offset (hours) as an instant."""
-    return instant_from_micros(wall_micros(ntz) - F.lit(int(offset_hours * 3_600_000_000)))
-
-
-def truncate_to_millis(ts) -> Column:
-    us = micros(ts)
-    return instant_from_micros(us - F.pmod(us, F.lit(1000)))
-
-
 def floor_to(ms: Column, size_ms: int) -> Column:
     """Largest multiple of ``size_ms`` not above ``ms`` (epoch aligned)."""
     return ms - F.pmod(ms, F.lit(size_ms))
-
-
-def duration_ms(text_or_ms) -> int:
-    """Parse '15 seconds', '3 s', '1 minute', '2 hours' or a number of ms."""
-    if isinstance(text_or_ms, (int, float)):
-        return int(text_or_ms)
-    value, unit = text_or_ms.strip().split(None, 1)
-    unit = unit.strip().lower()
-    scale = {"ms": 1, "millisecond": 1, "milliseconds": 1, "s": 1000, "sec": 1000,
-             "second": 1000, "seconds": 1000, "min": 60_000, "minute": 60_000,
-             "minutes": 60_000, "h": 3_600_000, "hour": 3_600_000, "hours": 3_600_000,
-             "d": 86_400_000, "day": 86_400_000, "days": 86_400_000}
-    if unit not in scale:
-        raise ValueError(f"unknown duration unit in {text_or_ms!r}")
-    return int(float(value) * scale[unit])

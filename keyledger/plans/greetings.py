@@ -117,7 +117,7 @@ def greetings_uppercase_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _once(uppercase_transform(greetings(spark, base_dir)))
 
 
-def greetings_suffix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def suffixed_greetings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged greetings without poison, with '2024' appended."""
     return _once(suffix_transform(greetings(spark, base_dir)))
 
@@ -140,7 +140,7 @@ def sink_size_check(rows: DataFrame, limit_bytes: int = SINK_LIMIT_BYTES) -> Dat
 def greetings_sink_size_guard(spark: SparkSession, base_dir: str,
                               limit_bytes: int = 16_384) -> DataFrame:
     """Which suffixed greetings the sink would accept under ``limit_bytes``."""
-    checked = sink_size_check(greetings_suffix_job(spark, base_dir), limit_bytes)
+    checked = sink_size_check(suffixed_greetings(spark, base_dir), limit_bytes)
     return checked.select(*ID, "size_bytes", "accepted")
 
 
@@ -148,7 +148,7 @@ def greetings_sink_rejects(spark: SparkSession, base_dir: str,
                            limit_bytes: int = 16_384) -> DataFrame:
     """Suffixed greetings the sink would refuse for size, with their size:
     the report the guarded writer logs instead of failing."""
-    checked = sink_size_check(greetings_suffix_job(spark, base_dir), limit_bytes)
+    checked = sink_size_check(suffixed_greetings(spark, base_dir), limit_bytes)
     return checked.where(~F.col("accepted")).select(*ID, "msg_key", "size_bytes")
 
 

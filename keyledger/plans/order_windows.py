@@ -113,6 +113,30 @@ def orders_late_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_orders(timed_orders(read_log(spark, base_dir, "order_events")), 15_000, 5_000)
 
 
+def late_causes(timed: DataFrame, size_ms: int, grace_ms: int) -> DataFrame:
+    """The orders whose event time made later orders late: with how far each was
+    ahead of its log time, and the number and revenue of the orders it cost.
+
+    The cause of a late order holds the greatest event time of its type so far;
+    of several such orders it is the first to arrive."""
+    arrival = ["record_ts", "msg_partition", "msg_offset"]
+    first = F.struct("event_ms", (-F.unix_micros("record_ts")).alias("a"), (-F.col("msg_partition")).alias("p"),
+                     (-F.col("msg_offset")).alias("o"))
+    lead = ordered_scan(timed, ["order_type"], time_bucket(tc.millis("record_ts"), STREAM_TIME_BUCKET_MS),
+                        [F.col(c) for c in arrival], [Scan("lead", first, "max")])
+    late = windowed_orders(lead, size_ms, grace_ms).where(~F.col("on_time"))
+    lost = late.groupBy((-F.col("lead.p")).alias("msg_partition"), (-F.col("lead.o")).alias("msg_offset")).agg(
+        F.count("*").alias("lost_orders"), F.sum("final_amount").cast("decimal(28,2)").alias("lost_revenue"))
+    return timed.join(lost, ["msg_partition", "msg_offset"]).select(
+        "msg_partition", "msg_offset", "order_type", "location_id", "event_ts",
+        (F.col("event_ms") - tc.millis("record_ts")).alias("ahead_ms"), "lost_orders", "lost_revenue")
+
+
+def orders_late_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders that pushed the 15 s windows (5 s grace) past later orders."""
+    return late_causes(timed_orders(read_log(spark, base_dir, "order_events")), 15_000, 5_000)
+
+
 def final_windows(totals: DataFrame, grace_ms: int) -> DataFrame:
     """Keep windows closed at the end of the input: end + grace <= the type's
     greatest event time.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions import timecols as tc
@@ -234,23 +234,28 @@ def orders_flow_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observe_flow(orders: DataFrame, name: str = "orders_flow") -> tuple[DataFrame, Observation]:
-    """Attach flow counters to a pass-through of the records.
+    """Attach the counts of ``flow_counts`` to a pass-through of the records.
 
-    The returned DataFrame is the input, unchanged; once an action (typically
-    the write of the flow's output) runs, ``observation.get`` holds the counts
-    of rows read, rows above 10.00 and rows per branch, computed in the same
-    pass without an extra job.
+    The returned DataFrame has the input's rows, copies included.  Once an
+    action (typically the write of the flow's output) runs, ``observation.get``
+    holds the six counts, taken in the same pass.  Copies are told apart by a
+    number within their record, so records are shuffled once by identity.
     """
     obs = Observation(name)
-    kept = above(F.col("final_amount"))
+    copies = Window.partitionBy("msg_partition", "msg_offset").orderBy("record_ts")
+    first = F.col("_copy") == 1
+    kept = first & above(F.col("final_amount"))
     t = F.col("order_type")
-    observed = orders.observe(
+    branch = F.coalesce(t.isin("GENERAL", "RESTAURANT"), F.lit(False))
+    observed = orders.withColumn("_copy", F.row_number().over(copies)).observe(
         obs,
         F.count(F.lit(1)).alias("records_read"),
+        F.count_if(first).alias("records_distinct"),
         F.count_if(kept).alias("above_threshold"),
         F.count_if(kept & (t == "GENERAL")).alias("general"),
-        F.count_if(kept & (t == "RESTAURANT")).alias("restaurant"))
-    return observed, obs
+        F.count_if(kept & (t == "RESTAURANT")).alias("restaurant"),
+        F.count_if(kept & ~branch).alias("unmatched"))
+    return observed.drop("_copy"), obs
 
 
 # ---------------------------------------------------------------- event time

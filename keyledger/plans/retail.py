@@ -4,10 +4,10 @@ Three presets of one pipeline over the order stream:
 
 * store totals: orders above 10.00; all-time count and revenue per type and
   store, left-joined to the store's current value; 15 s final window counts
-  (5 s grace) and 15 s window revenue updates joined to live stores;
+  (5 s grace) and the 15 s window revenue of live stores;
 * store keyed: no amount threshold; totals inner-joined to live stores; 3 s
-  final window counts (no grace) and 3 s window revenue updates, both joined
-  to live stores;
+  final window counts (no grace) and 3 s window revenue, both read for live
+  stores;
 * query service: maintained all-time, 60 s count (15 s grace) and 15 s
   revenue (5 s grace) tables per type, answering the read queries.
 
@@ -29,15 +29,17 @@ from keyledger.plans import order_queries as oq
 from keyledger.plans.orders import MIN_AMOUNT, store_snapshot
 from keyledger.session import new_run_dir
 from keyledger.streaming.jobs import orders_totals_table, run_orders_totals
-from keyledger.streaming.order_windows import WindowTable, run_order_windows, window_rows
-from keyledger.streaming.runner import await_all, current_values, read_stream
+from keyledger.streaming.order_windows import WindowTable, maintained_windows, run_order_windows
+from keyledger.streaming.runner import await_all, read_stream
 
 
 @dataclass
 class RetailRun:
-    """Folders written by one run of a retail job."""
+    """Folders and window tables of one retail job."""
 
     work: str
+    counts: WindowTable
+    revenue: WindowTable
 
     def folder(self, name: str) -> str:
         return f"{self.work}/{name}"
@@ -46,24 +48,22 @@ class RetailRun:
         return f"{self.work}/checkpoints/{name}"
 
 
-def _run_job(spark: SparkSession, base_dir: str, r: RetailRun, tables: list[WindowTable],
-             threshold: Decimal | None) -> None:
-    """Bring a job's all-time totals and window tables up to the end of the log."""
+def _run_job(spark: SparkSession, base_dir: str, work: str, count_ms: tuple[int, int],
+             revenue_ms: tuple[int, int], final: bool, threshold: Decimal | None) -> RetailRun:
+    """Bring a job's all-time totals and its tables of window counts and window
+    revenue (size and grace of each given) up to the end of the log."""
+    r = RetailRun(work, WindowTable(f"{work}/window_counts", *count_ms, final=final),
+                  WindowTable(f"{work}/window_revenue", *revenue_ms))
     await_all([
         run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
                           r.checkpoint("totals"), threshold=threshold is not None, wait=False),
-        run_order_windows(read_stream(spark, base_dir, "order_events"), tables, r.folder("window_state"),
-                          r.checkpoint("windows"), threshold, wait=False)])
+        run_order_windows(read_stream(spark, base_dir, "order_events"), [r.counts, r.revenue],
+                          r.folder("window_state"), r.checkpoint("windows"), threshold, wait=False)])
+    return r
 
 
 def run_store_totals_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
-    r = RetailRun(work)
-    tables = [
-        WindowTable(r.folder("window_counts"), 15_000, 5_000, final=True),
-        WindowTable(r.folder("window_revenue"), 15_000, 5_000, stores_base=base_dir),
-    ]
-    _run_job(spark, base_dir, r, tables, threshold=MIN_AMOUNT)
-    return r
+    return _run_job(spark, base_dir, work, (15_000, 5_000), (15_000, 5_000), final=True, threshold=MIN_AMOUNT)
 
 
 def retail_store_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,13 +76,7 @@ def retail_store_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_store_keyed_job(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
-    r = RetailRun(work)
-    tables = [
-        WindowTable(r.folder("window_counts"), 3_000, 0, final=True, stores_base=base_dir),
-        WindowTable(r.folder("window_revenue"), 3_000, 0, stores_base=base_dir),
-    ]
-    _run_job(spark, base_dir, r, tables, threshold=None)
-    return r
+    return _run_job(spark, base_dir, work, (3_000, 0), (3_000, 0), final=True, threshold=None)
 
 
 def retail_store_keyed_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,16 +98,14 @@ class RetailService:
     def __init__(self, spark: SparkSession, run_: RetailRun):
         self.spark = spark
         self.totals = orders_totals_table(spark, run_.folder("totals"))
-        self.window_counts = self._windows(run_.folder("window_counts"))
-        self.window_revenue = self._windows(run_.folder("window_revenue"))
+        self.window_counts = self._windows(run_.counts)
+        self.window_revenue = self._windows(run_.revenue)
         self.totals.createOrReplaceTempView("order_totals")
         self.window_counts.createOrReplaceTempView("order_window_counts")
         self.window_revenue.createOrReplaceTempView("order_window_revenue")
 
-    def _windows(self, folder: str) -> DataFrame:
-        cur = current_values(window_rows(self.spark, folder),
-                             ["order_type", "location_id", "window_start"])
-        return cur.select("order_type", "location_id",
+    def _windows(self, table: WindowTable) -> DataFrame:
+        return maintained_windows(self.spark, table).select("order_type", "location_id",
                           F.unix_millis("window_start").alias("window_start_ms"),
                           F.unix_millis("window_end").alias("window_end_ms"),
                           "order_count", "revenue")
@@ -153,13 +145,7 @@ class RetailService:
 
 
 def run_query_service(spark: SparkSession, base_dir: str, work: str) -> RetailRun:
-    r = RetailRun(work)
-    tables = [
-        WindowTable(r.folder("window_counts"), 60_000, 15_000),
-        WindowTable(r.folder("window_revenue"), 15_000, 5_000),
-    ]
-    _run_job(spark, base_dir, r, tables, threshold=MIN_AMOUNT)
-    return r
+    return _run_job(spark, base_dir, work, (60_000, 15_000), (15_000, 5_000), final=False, threshold=MIN_AMOUNT)
 
 
 def retail_query_service_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,3 +154,21 @@ def retail_query_service_job(spark: SparkSession, base_dir: str) -> DataFrame:
     r = run_query_service(spark, base_dir, new_run_dir(spark, "retail_query_service_job"))
     service = RetailService(spark, r)
     return service.totals.select("order_type", "location_id", "order_count", "revenue")
+
+
+def retail_service_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both window tables that the service keeps, one below the other: 60 s
+    counts (15 s grace) and 15 s revenue (5 s grace) per type and store."""
+    r = run_query_service(spark, base_dir, new_run_dir(spark, "retail_service_windows_job"))
+    columns = ["order_type", "location_id", "window_start", "window_end", "order_count"]
+    counts = maintained_windows(spark, r.counts).select(F.lit("count").alias("measure"), *columns,
+                                                       F.lit(None).cast("decimal(28,2)").alias("revenue"))
+    return counts.unionAll(maintained_windows(spark, r.revenue).select(F.lit("revenue"), *columns, "revenue"))
+
+
+def retail_store_window_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 s window revenue that the store totals job keeps, for live stores
+    and with each store's present value."""
+    r = run_store_totals_job(spark, base_dir, new_run_dir(spark, "retail_store_window_revenue"))
+    return maintained_windows(spark, r.revenue, base_dir).select(
+        "order_type", "location_id", "window_start", "window_end", "order_count", "revenue", "store")

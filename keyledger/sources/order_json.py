@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyledger.functions import timecols as tc
 from keyledger.sources.schemas import LINE_ITEM, ORDER_TYPES
 
 ORDER_FIELDS = ("orderId", "locationId", "finalAmount", "orderType", "orderLineItems",
@@ -67,8 +66,8 @@ def _integer_ok(var: str, sql_type: str) -> str:
 
 
 def _amount(var: str) -> str:
-    return (f"CASE WHEN {_is_number(var)} THEN try_cast(round(try_variant_get({var}, '$', "
-            f"'decimal(38,18)'), 2) AS decimal(18,2)) END")
+    # One cast from the full value, so that it is rounded half up only once.
+    return f"CASE WHEN {_is_number(var)} THEN try_variant_get({var}, '$', 'decimal(18,2)') END"
 
 
 def _amount_ok(var: str) -> str:
@@ -194,14 +193,10 @@ def decoded_fields() -> list[Column]:
 
 def time_text(ntz) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` plus ``.fraction`` (trailing zeros removed)
-    only when the fraction is not zero."""
+    only when the fraction is not zero.  The cast reads no time zone, so hours
+    that a zone skips stay as they are."""
     c = F.col(ntz) if isinstance(ntz, str) else ntz
-    us = tc.wall_micros(c)
-    frac = F.pmod(us, F.lit(1_000_000))
-    base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    digits = F.regexp_replace(F.lpad(frac.cast("string"), 6, "0"), "0+$", "")
-    return F.when(c.isNull(), F.lit(None)).when(frac == 0, base) \
-        .otherwise(F.concat(base, F.lit("."), digits))
+    return F.translate(c.cast("string"), " ", "T")
 
 
 def encode(order_id="order_id", location_id="location_id", final_amount="final_amount",

@@ -7,45 +7,46 @@ an output folder and a checkpoint folder, so a restarted run continues from
 its checkpoint without losing or repeating rows.
 
 Redelivered copies are dropped with streaming de-duplication on the record
-identity.  Without ``dedupe_horizon`` its state keeps every identity (exact
-for any lateness of copies); with a horizon (for example ``"1 hour"``) state
-is bounded by a watermark on the log time, and copies later than that are
-no longer recognised.
+identity.  Its state keeps every identity, so a copy is known however late it
+comes and no first delivery is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions import timecols as tc
 from keyledger.operators.joins import asof_join
 from keyledger.operators.tables import latest_values
-from keyledger.plans.greetings import ID as GREETING_ID, uppercase_transform
+from keyledger.plans.greetings import ID as GREETING_ID, suffix_transform, uppercase_transform
 from keyledger.plans.order_json import DECODED_COLS, classify, dead_letters, decoded_orders
+from keyledger.plans.order_windows import late_orders, timed_orders
 from keyledger.plans.orders import is_valid_order
 from keyledger.session import new_run_dir
-from keyledger.sources.logs import identity_columns
-from keyledger.streaming.order_windows import WindowTable, run_order_windows, window_rows
+from keyledger.sources.logs import identity_columns, read_log
+from keyledger.streaming.order_windows import WindowTable, final_windows_log, late_counts, run_order_windows
 from keyledger.streaming.runner import (BatchFolders, current_values, read_if_written,
                                         read_stream, run)
 
 
-def _dedupe(df: DataFrame, table: str, horizon: str | None) -> DataFrame:
-    ids = identity_columns(table)
-    if horizon:
-        return df.withWatermark("record_ts", horizon).dropDuplicatesWithinWatermark(ids)
-    return df.dropDuplicates(ids)
+def _dedupe(df: DataFrame, table: str) -> DataFrame:
+    return df.dropDuplicates(identity_columns(table))
 
 
 # ------------------------------------------------------------------ greetings
 
 def run_greetings_transform(source: DataFrame, out_dir: str, checkpoint: str,
-                            dedupe_horizon: str | None = None, available_now: bool = True):
-    """Merge both topics, drop poison and keyless records, upper-case
-    messages, and append each micro-batch to a parquet log.  The file sink
-    commits each batch once, so a restart writes every row once."""
-    rows = _dedupe(uppercase_transform(source), "greeting_msgs", dedupe_horizon)
+                            transform: Callable[[DataFrame], DataFrame] = uppercase_transform,
+                          available_now: bool = True):
+    """Merge both topics, apply ``transform`` (by default: drop poison and
+    keyless records, upper-case messages), and append each micro-batch to a
+    parquet log.  The file sink commits each batch once, so a restart writes
+    every row once."""
+    rows = _dedupe(transform(source), "greeting_msgs")
     return run(rows.writeStream.format("parquet").option("path", out_dir), checkpoint,
                available_now)
 
@@ -59,6 +60,15 @@ def greetings_stream_transform(spark: SparkSession, base_dir: str) -> DataFrame:
                                                     "sent_at")
 
 
+def greetings_suffix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged greetings without poison in any case, with '2024' appended; the
+    output log once the input is consumed."""
+    work = new_run_dir(spark, "greetings_suffix_job")
+    run_greetings_transform(read_stream(spark, base_dir, "greeting_msgs"), f"{work}/out",
+                            f"{work}/checkpoint", suffix_transform)
+    return spark.read.parquet(f"{work}/out").select(*GREETING_ID, "msg_key", "message", "sent_at")
+
+
 # ------------------------------------------------------------------ words
 
 def run_words_latest(source: DataFrame, out_dir: str, checkpoint: str,
@@ -94,14 +104,13 @@ def words_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_words_window_counts(source: DataFrame, out_dir: str, checkpoint: str,
-                            size_ms: int = 5_000, dedupe_horizon: str | None = None,
-                            available_now: bool = True):
+                            size_ms: int = 5_000, available_now: bool = True):
     """5 s tumbling counts per key; each batch writes the windows it changed.
 
     No watermark is set, so no record is ever dropped as late, whatever order
     the files arrive in; window state grows with the number of windows."""
     ev = _dedupe(source.where(F.col("msg_key").isNotNull() & F.col("word").isNotNull()),
-                 "word_msgs", dedupe_horizon)
+                 "word_msgs")
     t = tc.millis("record_ts")
     counts = (ev.withColumn("window_start_ms", tc.floor_to(t, size_ms))
               .groupBy("msg_key", "window_start_ms").agg(F.count(F.lit(1)).alias("word_count")))
@@ -128,13 +137,12 @@ def words_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ orders
 
 def run_orders_totals(source: DataFrame, out_dir: str, checkpoint: str,
-                      threshold=True, dedupe_horizon: str | None = None,
-                      available_now: bool = True, wait: bool = True):
+                      threshold=True, available_now: bool = True, wait: bool = True):
     """All-time count and revenue per type and store, updated each batch."""
     from keyledger.plans.orders import MIN_AMOUNT
     valid = source.where(is_valid_order(MIN_AMOUNT if threshold else None))
     valid = _dedupe(valid.select("msg_partition", "msg_offset", "record_ts", "order_type",
-                                 "location_id", "final_amount"), "order_events", dedupe_horizon)
+                                 "location_id", "final_amount"), "order_events")
     totals = valid.groupBy("order_type", "location_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("final_amount").cast("decimal(28,2)").alias("revenue"))
@@ -160,13 +168,42 @@ def orders_stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame
     """Streaming final 15 s window counts (5 s grace), each window once, after
     it has closed."""
     work = new_run_dir(spark, "orders_stream_window_counts")
-    run_order_windows(read_stream(spark, base_dir, "order_events"),
-                      [WindowTable(f"{work}/windows", 15_000, 5_000, final=True)], f"{work}/state",
+    table = WindowTable(f"{work}/windows", 15_000, 5_000, final=True)
+    run_order_windows(read_stream(spark, base_dir, "order_events"), [table], f"{work}/state",
                       f"{work}/checkpoint")
-    return window_rows(spark, f"{work}/windows").select(
+    return final_windows_log(spark, table).select(
         "order_type", "location_id", "window_start", "window_end", "order_count")
 
 
+def orders_stream_late_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order type, the valid orders of the stream, those late by the
+    per-record rule for 15 s windows (5 s grace), and those the stream has left
+    out of its windows.  The stream judges each order by its place in the
+    arrival order, so the last two agree."""
+    work = new_run_dir(spark, "orders_stream_late_drops")
+    table = WindowTable(f"{work}/windows", 15_000, 5_000)
+    run_order_windows(read_stream(spark, base_dir, "order_events"), [table], f"{work}/state",
+                      f"{work}/checkpoint")
+    late = late_orders(timed_orders(read_log(spark, base_dir, "order_events")), 15_000, 5_000)
+    by_rule = late.groupBy("order_type").agg(F.count("*").alias("late_orders"))
+    dropped = late_counts(spark, table).withColumnRenamed("late_orders", "dropped_orders")
+    return dropped.join(by_rule, "order_type", "left").select(
+        "order_type", "valid_orders", F.coalesce("late_orders", F.lit(0)).alias("late_orders"), "dropped_orders")
+
+
+def retail_london_windows_job(spark: SparkSession, base_dir: str, offset_hours: float = 1,
+                              zone: str = "Europe/London") -> DataFrame:
+    """Final 3 s windows (no grace, no threshold) of shops whose order times are
+    at a fixed offset of UTC, each once, with bounds on the clocks of ``zone``."""
+    work = new_run_dir(spark, "retail_london_windows_job")
+    table = WindowTable(f"{work}/windows", 3_000, 0, final=True)
+    run_order_windows(read_stream(spark, base_dir, "order_events"), [table], f"{work}/state",
+                      f"{work}/checkpoint", threshold=None, offset_hours=offset_hours)
+    return final_windows_log(spark, table).select(
+        "order_type", "location_id", "window_start", tc.local_wall_clock("window_start", zone).alias("start_local"),
+        tc.local_wall_clock("window_end", zone).alias("end_local"), "order_count", "revenue")
+
+
 # ------------------------------------------------------------------ JSON ingest
 
 class ErrorBudgetExceeded(RuntimeError):
@@ -193,7 +230,7 @@ def _check_budget(batch: DataFrame, dead_dir: str, batch_id: int, budget: int) -
 
 
 def run_json_ingest(source: DataFrame, orders_dir: str, dead_dir: str, checkpoint: str,
-                    dedupe_horizon: str | None = None, error_budget: int | None = None,
+                    error_budget: int | None = None,
                     available_now: bool = True):
     """Decode raw orders each micro-batch: decoded rows to the orders table,
     bad ones (raw payload, reason, source partition) to the dead-letter
@@ -203,8 +240,11 @@ def run_json_ingest(source: DataFrame, orders_dir: str, dead_dir: str, checkpoin
     With ``error_budget`` the job stops with ``ErrorBudgetExceeded`` before
     writing a batch in which some partition's bad records, with those already
     recorded, exceed the budget.  Skipped (bad) records are logged with their
-    partition and offset."""
-    classified = classify(_dedupe(source, "order_json", dedupe_horizon))
+    partition and offset.  The query's progress holds each batch's number of
+    bad and decoded records as the metrics of ``order_json_ingest``."""
+    classified = classify(_dedupe(source, "order_json")).observe(
+        "order_json_ingest", F.count_if(F.col("status") == "bad").alias("bad_records"),
+        F.count_if(F.col("status") == "ok").alias("decoded"))
     orders_sink, dead_sink = BatchFolders(orders_dir), BatchFolders(dead_dir, ("msg_partition",))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -222,15 +262,15 @@ def run_json_ingest(source: DataFrame, orders_dir: str, dead_dir: str, checkpoin
 
 
 def log_skipped(bad: DataFrame, batch_id: int) -> None:
-    """Log every skipped record (partition, offset, reason) of a batch.  Rows
-    come to the driver one task's share at a time."""
-    import logging
-    log = logging.getLogger("keyledger.ingest")
-    if not log.isEnabledFor(logging.WARNING):
-        return
-    for r in bad.select("msg_partition", "msg_offset", "reason").toLocalIterator():
-        log.warning("batch %s: skipped record partition=%s offset=%s: %s", batch_id,
-                    r.msg_partition, r.msg_offset, r.reason)
+    """Log every skipped record (partition, offset, reason) of a batch, in the
+    tasks that hold them."""
+    def write(rows: Iterator[Row]) -> None:
+        log = logging.getLogger("keyledger.ingest")
+        for r in rows:
+            log.warning("batch %s: skipped record partition=%s offset=%s: %s", batch_id,
+                        r.msg_partition, r.msg_offset, r.reason)
+
+    bad.select("msg_partition", "msg_offset", "reason").foreachPartition(write)
 
 
 def order_json_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,8 +342,7 @@ def abbrev_stream_interval_join(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_processing_asof_join(abbr: DataFrame, desc: DataFrame, out_dir: str, table_dir: str,
-                             checkpoint: str, dedupe_horizon: str | None = None,
-                             available_now: bool = True):
+                             checkpoint: str, available_now: bool = True):
     """Join each abbreviation to the description table as it stands when the
     event is processed.
 
@@ -321,10 +360,7 @@ def run_processing_asof_join(abbr: DataFrame, desc: DataFrame, out_dir: str, tab
         F.lit(None).cast("string").alias("abbreviation"), "description")
     both = a.unionByName(d)
     ids = ["_side", "msg_partition", "msg_offset"]
-    if dedupe_horizon:
-        both = both.withWatermark("record_ts", dedupe_horizon).dropDuplicatesWithinWatermark(ids)
-    else:
-        both = both.dropDuplicates(ids)
+    both = both.dropDuplicates(ids)
     pairs_sink = BatchFolders(out_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:

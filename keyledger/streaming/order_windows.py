@@ -1,15 +1,15 @@
 """Windowed order tables kept up to date from the order stream.
 
-Every micro-batch applies the rules of ``plans.order_windows`` to its orders
-and continues from what the batch before left in a state folder: the event time
-each source partition has reached, the stream time of each order type, and the
-windows still open.  An order is judged late by the stream time of its own type
-at its place in the arrival order, so the tables equal the batch queries when
-files arrive in that order, however they are cut into batches.
-
-No record is dropped for its offset.  One that arrives behind its partition's
-greatest offset and has no order time takes it from its own batch.  A replayed
-batch starts from the same state and replaces its own folders.
+The tables equal the batch queries of ``plans.order_windows`` however the log is
+spread over files and micro-batches, and in whatever order the files are read.
+
+Two running maxima in arrival order decide where an order counts: the event time
+its source partition has reached, which an order without a time takes, and the
+stream time of its type, by which it is late or not.  Both are kept as one
+maximum per hour of the log.  A batch works out again the hours that received
+records and those that a maximum now enters with another value; in a log read in
+order these are the last ones.  Every hour keeps its share of each window, and a
+window's total is the sum of its shares.
 """
 
 from __future__ import annotations
@@ -17,50 +17,89 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions import timecols as tc
 from keyledger.operators.windows import window_bounds
-from keyledger.plans.order_windows import with_stream_time, window_totals, windowed_orders
+from keyledger.plans.order_windows import window_totals, windowed_orders, with_stream_time
 from keyledger.plans.orders import (
     MIN_AMOUNT, ORDER_TIME_OFFSET_HOURS, is_valid_order, store_snapshot, with_event_time,
 )
+from keyledger.streaming.chunks import ChunkedLog, ChunkedResult, chunks_of, hour_of
 from keyledger.streaming.runner import BatchFolders, run
 
-ORDER_COLS = ["msg_partition", "msg_offset", "record_ts", "location_id", "final_amount", "order_type",
-              "ordered_at"]
+RECORD = ("msg_partition int, msg_offset long, record_ts timestamp, location_id string, "
+          "final_amount decimal(18,2), order_type string, ordered_at timestamp_ntz")
+RECORD_COLUMNS = [c.split()[0] for c in RECORD.split(", ")]
 WINDOW = ["order_type", "location_id", "window_start_ms", "window_end_ms"]
+SHARE = ("order_type string, location_id string, window_start_ms long, window_end_ms long, "
+         "order_count long, revenue decimal(28,2), late_count long")
 RESULT = ("order_type string, location_id string, window_start timestamp, window_end timestamp, "
           "order_count bigint, revenue decimal(28,2), batch_id int")
 
 
 @dataclass(frozen=True)
 class WindowTable:
-    """A maintained table of tumbling windows.
+    """A maintained table of tumbling windows under ``folder``.
 
-    It receives each window once, when it closes (``final``), or the new totals
-    of every window a batch changed.  With ``stores_base`` the rows are joined
-    to the live stores as of their batch."""
+    ``maintained_windows`` reads its current totals.  With ``final`` each window
+    is also written once to a log, when it closes (``final_windows_log``); a
+    file read after that no longer changes the log."""
 
     folder: str
     size_ms: int
     grace_ms: int
     final: bool = False
-    stores_base: str | None = None
 
+    @property
+    def shares(self) -> ChunkedResult:
+        return ChunkedResult(f"{self.folder}/shares", SHARE)
 
-def window_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows a ``WindowTable`` without stores has received, none at first."""
-    return spark.read.schema(RESULT).parquet(folder)
 
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WINDOW).agg(F.sum("order_count").alias("order_count"),
+                                     F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
-def _reached(carried: DataFrame, offset_hours: float) -> DataFrame:
-    """The event time each partition has reached, as a record at its last offset."""
-    wall_us = F.col("event_ms") * 1000 + F.lit(int(offset_hours * 3_600_000_000))
-    return carried.select("msg_partition", "msg_offset",
-                          tc.instant_from_millis(F.col("event_ms")).alias("record_ts"),
-                          tc.wall_from_micros(wall_us).alias("ordered_at"))
+
+def maintained_windows(spark: SparkSession, table: WindowTable, stores_base: str | None = None) -> DataFrame:
+    """The current windows of a table, open ones included; with ``stores_base``
+    those of live stores, each with its store's present value."""
+    rows = _sums(table.shares.read(spark)).where("order_count > 0").select(
+        "order_type", "location_id", *window_bounds(), "order_count", "revenue")
+    if stores_base is None:
+        return rows
+    return rows.join(store_snapshot(spark, stores_base).select("location_id", "store"), "location_id")
+
+
+def late_counts(spark: SparkSession, table: WindowTable) -> DataFrame:
+    """Per order type, the valid orders read and those left out as late."""
+    return table.shares.read(spark).groupBy("order_type").agg(
+        F.sum(F.col("order_count") + F.col("late_count")).alias("valid_orders"),
+        F.sum("late_count").alias("late_orders"))
+
+
+def final_windows_log(spark: SparkSession, table: WindowTable) -> DataFrame:
+    """The closed windows of a ``final`` table, each once."""
+    return spark.read.schema(RESULT).parquet(f"{table.folder}/closed")
+
+
+def _reached(marks: DataFrame) -> DataFrame:
+    """For each hour of a partition, the event time reached before it."""
+    earlier = Window.partitionBy("msg_partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return marks.select("chunk", "msg_partition", "first_offset", F.greatest(
+        F.max("own_ms").over(earlier), F.first(F.struct("first_ms")).over(earlier)["first_ms"]).alias("carry"))
+
+
+def _type_reached(marks: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("order_type").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return marks.select("chunk", "order_type", F.max("type_ms").over(earlier).alias("carry"))
+
+
+def _changed(before: DataFrame, after: DataFrame, key: str) -> set[int]:
+    """Hours that a maximum enters with another value than before."""
+    old = before.select("chunk", key, F.col("carry").alias("old"))
+    return chunks_of(after.join(old, ["chunk", key], "left").where(~F.col("carry").eqNullSafe(F.col("old"))))
 
 
 def run_order_windows(source: DataFrame, tables: list[WindowTable], state_dir: str, checkpoint: str,
@@ -69,55 +108,69 @@ def run_order_windows(source: DataFrame, tables: list[WindowTable], state_dir: s
                       available_now: bool = True, wait: bool = True):
     """Maintain ``tables`` from a stream of order records.  ``offset_hours`` is
     the UTC offset at which local order times are read."""
+    log = ChunkedLog(f"{state_dir}/records", RECORD)
+    partitions = ChunkedResult(f"{state_dir}/partitions", "msg_partition int, first_offset long, own_ms long, first_ms long")
+    types = ChunkedResult(f"{state_dir}/types", "order_type string, type_ms long")
+    offset_us = int(offset_hours * 3_600_000_000)
+    own_ms = tc.millis(tc.instant_from_micros(tc.wall_micros("ordered_at") - F.lit(offset_us)))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-
-        def before(name: str) -> DataFrame | None:
-            return spark.read.parquet(f"{state_dir}/{name}/batch_id={batch_id - 1}") if batch_id else None
-
-        def keep(df: DataFrame, name: str) -> DataFrame:
-            sink = BatchFolders(f"{state_dir}/{name}")
-            sink(df, batch_id)
-            return spark.read.schema(df.schema).parquet(sink.path(batch_id))
-
-        # Written first: the stream's de-duplication state allows one pass a batch.
-        batch = keep(batch, "received")
-        reached = before("partitions")
-        if reached is not None:
-            batch = batch.unionByName(_reached(reached, offset_hours), allowMissingColumns=True)
-        timed = keep(with_event_time(batch, offset_hours), "timed")
-        keep(timed.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset"),
-                                                F.max("event_ms").alias("event_ms")), "partitions")
-
-        orders = with_stream_time(timed.where(is_valid_order(threshold)))
-        types = orders.groupBy("order_type").agg(F.max("event_ms").alias("type_ms"))
-        earlier = before("types")
-        if earlier is not None:
-            orders = (orders.join(F.broadcast(earlier), "order_type", "left")  # a row per valid type
-                      .withColumn("stream_ms", F.greatest("stream_ms", "type_ms")).drop("type_ms"))
-            types = types.unionByName(earlier).groupBy("order_type").agg(F.max("type_ms").alias("type_ms"))
-        types = keep(types, "types")
-
-        for i, table in enumerate(tables):
-            counted = windowed_orders(orders, table.size_ms, table.grace_ms).where("on_time")
-            totals = window_totals(counted).drop("_max_event_ms").withColumn("changed", F.lit(True))
-            still_open = before(f"windows-{i}")
-            if still_open is not None:
-                totals = totals.unionByName(still_open.where("not closed").drop("closed")
-                                            .withColumn("changed", F.lit(False)))
-            totals = totals.groupBy(*WINDOW).agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.max("changed").alias("changed"))
-            closed = F.col("window_end_ms") + table.grace_ms <= F.col("type_ms")
-            totals = keep(totals.join(F.broadcast(types), "order_type").withColumn("closed", closed)
-                          .drop("type_ms"), f"windows-{i}")
-            rows = totals.where("closed" if table.final else "changed").select(
-                "order_type", "location_id", *window_bounds(), "order_count", "revenue")
-            if table.stores_base is not None:
-                stores = store_snapshot(spark, table.stores_base).select("location_id", "store")
-                rows = rows.join(stores, "location_id")
-            BatchFolders(table.folder, ("order_type",))(rows, batch_id)
-
-    once = source.select(*ORDER_COLS).dropDuplicates(["msg_partition", "msg_offset"])
-    return run(once.writeStream.foreachBatch(step), checkpoint, available_now, wait=wait)
+        received = log.add(batch, batch_id)
+        first = F.min_by(F.struct(F.when(F.col("ordered_at").isNull(), tc.millis("record_ts")).alias("ms")), "msg_offset")
+        partitions.replace(log.read(spark, batch_id, received).groupBy("chunk", "msg_partition").agg(
+            F.min("msg_offset").alias("first_offset"), F.max(own_ms).alias("own_ms"), first["ms"].alias("first_ms")),
+            received, batch_id)
+        reached = _reached(partitions.read(spark))
+        retimed = received | _changed(_reached(partitions.read(spark, batch_id)), reached, "msg_partition")
+
+        def valid_orders(chunks: set[int]) -> DataFrame:
+            # What a partition had reached goes before each hour as a record.
+            carried = reached.where(F.col("carry").isNotNull() & F.col("chunk").isin(sorted(chunks))).select(
+                "msg_partition", (F.col("first_offset") - 1).alias("msg_offset"),
+                tc.instant_from_millis(F.col("carry")).alias("record_ts"),
+                tc.wall_from_micros(F.col("carry") * 1000 + F.lit(offset_us)).alias("ordered_at"))
+            rows = log.read(spark, batch_id, chunks).unionByName(carried, allowMissingColumns=True)
+            return with_event_time(rows, offset_hours).where(F.col("chunk").isNotNull() & is_valid_order(threshold))
+
+        types.replace(valid_orders(retimed).groupBy("chunk", "order_type").agg(F.max("event_ms").alias("type_ms")),
+                      retimed, batch_id)
+        type_reached = _type_reached(types.read(spark))
+        judged = retimed | _changed(_type_reached(types.read(spark, batch_id)), type_reached, "order_type")
+        orders = (with_stream_time(valid_orders(judged)).join(F.broadcast(type_reached), ["chunk", "order_type"])
+                  .withColumn("stream_ms", F.greatest("stream_ms", "carry")).drop("carry"))
+        for table in tables:
+            in_time = F.col("on_time").cast("int")
+            shares = windowed_orders(orders, table.size_ms, table.grace_ms).groupBy("chunk", *WINDOW).agg(
+                F.sum(in_time).alias("order_count"),
+                F.coalesce(F.sum(F.when(F.col("on_time"), F.col("final_amount"))), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+                F.sum(1 - in_time).alias("late_count"))
+            old = table.shares.read(spark, batch_id)
+            table.shares.replace(shares, judged, batch_id)
+            if table.final:
+                close_windows(spark, table, old, judged, types.read(spark), batch_id)
+
+    rows = source.select(*RECORD_COLUMNS).withColumn("chunk", hour_of(tc.millis("record_ts")))
+    return run(rows.writeStream.foreachBatch(step), checkpoint, available_now, wait=wait)
+
+
+def close_windows(spark: SparkSession, table: WindowTable, old: DataFrame, judged: set[int], types: DataFrame,
+                  batch_id: int) -> None:
+    """Write the windows that a batch has closed to the table's log and carry
+    the open ones, with what the batch changed in them, to the next batch."""
+    hours = sorted(judged)
+    new = table.shares.read(spark).where(F.col("chunk").isin(hours))
+    gone = old.where(F.col("chunk").isin(hours)).select(
+        *WINDOW, (-F.col("order_count")).alias("order_count"), (-F.col("revenue")).alias("revenue"))
+    rows = new.select(*gone.columns).unionByName(gone)
+    if batch_id:
+        closed = final_windows_log(spark, table).where(F.col("batch_id") < batch_id).select(
+            "order_type", "location_id", F.unix_millis("window_start").alias("window_start_ms"))
+        rows = rows.join(closed, WINDOW[:3], "left_anti").unionByName(
+            spark.read.parquet(f"{table.folder}/open/batch_id={batch_id - 1}"))
+    latest = types.groupBy("order_type").agg(F.max("type_ms").alias("type_ms"))  # a row per valid type
+    totals = _sums(rows).where("order_count > 0").join(F.broadcast(latest), "order_type")
+    done = F.col("window_end_ms") + table.grace_ms <= F.col("type_ms")
+    BatchFolders(f"{table.folder}/closed", ("order_type",))(totals.where(done).select(
+        "order_type", "location_id", *window_bounds(), "order_count", "revenue"), batch_id)
+    BatchFolders(f"{table.folder}/open")(totals.where(~done).drop("type_ms"), batch_id)

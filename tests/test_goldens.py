@@ -213,7 +213,7 @@ def test_greeting_transforms(spark, tmp_dir):
                  .where("topic = 'greetings'").collect()}
     assert upper_all[16] == "SS" and upper_all[11] is None    # full case mapping; nulls stay
     assert all(v == v.upper() for v in up.values())
-    suffix = {r.msg_offset: r.message for r in gr.greetings_suffix_job(spark, tmp_dir)
+    suffix = {r.msg_offset: r.message for r in gr.suffixed_greetings(spark, tmp_dir)
               .where("topic = 'greetings'").collect()}
     assert 1 not in suffix and 2 not in suffix and suffix[3] == "Transient Error 2024"
     assert suffix[8] == "2024" and suffix[0] == "A1B1C12024"

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyledger.plans import order_json as oj
+from keyledger.sources import order_json as codec
 from tests.conftest import data
 
 ORDER_FIELDS = {"orderId", "locationId", "finalAmount", "orderType", "orderLineItems",
@@ -235,3 +236,22 @@ def test_trace_lines_format(spark):
                         F.col("json"))
     assert j.where(F.col("line") != expected).count() == 0
     assert lines.where(F.col("line").contains("\n")).count() == 0
+
+
+def test_amounts_are_rounded_once(spark):
+    amounts = {"0.00499999999999999999999": "0.00", "0.005": "0.01", "1.005": "1.01", "-2.675": "-2.68", "7": "7.00",
+               "12.344999999999999999": "12.34"}
+    rows = [(0, k, None, f'{{"finalAmount":{a}}}') for k, a in enumerate(amounts)]
+    raw = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_key string, payload string")
+    found = [str(r.final_amount) for r in oj.classify(raw).orderBy("msg_offset").collect()]
+    assert found == list(amounts.values())
+
+
+def test_order_times_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")  # 02:30 does not exist there that day
+    try:
+        time = F.expr("timestamp_ntz'2026-03-08 02:30:00.120'")
+        assert spark.range(1).select(codec.time_text(time)).first()[0] == "2026-03-08T02:30:00.12"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -30,7 +30,7 @@ def test_trace_lines_text_folder(spark, tmp_dir):
 
 
 def test_guarded_writer_skips_oversized(spark, tmp_dir):
-    rows = gr.greetings_suffix_job(spark, BASE)
+    rows = gr.suffixed_greetings(spark, BASE)
     gr.write_guarded(rows, f"{tmp_dir}/out", f"{tmp_dir}/rejects", limit_bytes=64)
     out = spark.read.parquet(f"{tmp_dir}/out")
     rejects = spark.read.parquet(f"{tmp_dir}/rejects")
@@ -55,5 +55,4 @@ def test_flow_observation_passes_rows_through(spark, tmp_dir):
     assert m["records_read"] == orders.count()
     assert spark.read.parquet(f"{tmp_dir}/flow").count() == orders.count()
     flow = od.orders_flow_metrics(spark, BASE).collect()[0]
-    # the observer counts every row read, copies included
-    assert m["records_read"] == flow.records_read
+    assert m == flow.asDict()

@@ -18,8 +18,10 @@ from keyledger.plans import orders as od
 from keyledger.plans import words as wd
 from keyledger.sources.logs import read_log
 from keyledger.streaming import jobs as sj
-from keyledger.streaming.order_windows import WindowTable, run_order_windows, window_rows
-from keyledger.streaming.runner import current_values, read_stream_dir
+from keyledger.streaming.order_windows import (
+    WindowTable, final_windows_log, maintained_windows, run_order_windows,
+)
+from keyledger.streaming.runner import read_stream_dir
 from tests.compare import bag, diff, rows_of_spark
 from tests.conftest import data
 
@@ -75,6 +77,13 @@ def test_greetings_stream_restart(spark, tmp_dir):
     same(gr.greetings_uppercase_job(spark, SOURCE), spark.read.parquet(out))
 
 
+def test_suffix_job_restart(spark, tmp_dir):
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    two_runs(spark, tmp_dir, "greeting_msgs",
+             lambda s: sj.run_greetings_transform(s, out, ck, gr.suffix_transform))
+    same(gr.suffixed_greetings(spark, SOURCE), spark.read.parquet(out))
+
+
 def test_words_latest_stream_restart_out_of_order(spark, tmp_dir):
     out, ck = f"{tmp_dir}/table", f"{tmp_dir}/ck"
     two_runs(spark, tmp_dir, "word_msgs", lambda s: sj.run_words_latest(s, out, ck),
@@ -208,30 +217,21 @@ def test_json_ingest_stops_on_error_budget_and_resumes_without_double_count(spar
     same(oj.order_json_dead_letter(spark, SOURCE), spark.read.parquet(dead).drop("batch_id"))
 
 
-def test_maintained_windows_equal_batch_windows_across_batches(spark, tmp_dir):
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_maintained_windows_equal_batch_windows_across_batches(spark, tmp_dir, shuffle):
     # an order of one type from the future must not close the other's windows
-    from keyledger.plans import order_queries as oq
-    from keyledger.plans import retail as rt
-    base = f"{tmp_dir}/logs"
-    names = split_log(spark, "order_events", f"{base}/order_events.parquet", 3)
-    for some in (names[:1], names[1:]):
-        release(some, f"{base}/order_events.parquet")
-        service = rt.RetailService(spark, rt.run_query_service(spark, base, f"{tmp_dir}/work"))
-    same(oq.query_window_count_all(spark, SOURCE), service.window_count_all())
-    same(ow.orders_window_revenue(spark, SOURCE).select("order_type", "location_id", "order_count", "revenue"),
-         service.window_revenue.select("order_type", "location_id", "order_count", "revenue"))
-
-
-def test_files_out_of_order_lose_no_order(spark, tmp_dir):
-    src = f"{tmp_dir}/src"
-    release(split_log(spark, "order_events", src, 4, shuffle=True), src)
-    year = 365 * 86_400_000  # more than the span of order times, so that none is late
-    table = WindowTable(f"{tmp_dir}/windows", 15_000, year)
-    run_order_windows(read_stream_dir(spark, src, "order_events", 1), [table], f"{tmp_dir}/state",
-                      f"{tmp_dir}/ck")
-    now = current_values(window_rows(spark, table.folder), ["order_type", "location_id", "window_start"])
-    valid = od.valid_orders(read_log(spark, SOURCE, "order_events"))
-    assert now.agg(F.sum("order_count")).first()[0] == valid.count()
+    src, state, ck = f"{tmp_dir}/src", f"{tmp_dir}/state", f"{tmp_dir}/ck"
+    counts = WindowTable(f"{tmp_dir}/counts", 60_000, 15_000)
+    revenue = WindowTable(f"{tmp_dir}/revenue", 15_000, 5_000, final=True)
+    two_runs(spark, tmp_dir, "order_events",
+             lambda s: run_order_windows(s, [counts, revenue], state, ck), shuffle=shuffle)
+    same(ow.orders_window_revenue(spark, SOURCE), maintained_windows(spark, revenue))
+    count_totals = ow._present(ow.order_window_totals(spark, SOURCE, 60_000, 15_000))
+    same(count_totals, maintained_windows(spark, counts))
+    closed = final_windows_log(spark, revenue)
+    assert closed.groupBy("order_type", "location_id", "window_start").count().where("count > 1").isEmpty()
+    if not shuffle:
+        same(ow.orders_window_count_final(spark, SOURCE), closed)
 
 
 def test_retail_store_totals_job_restart_equals_one_run(spark, tmp_dir):
@@ -246,6 +246,6 @@ def test_retail_store_totals_job_restart_equals_one_run(spark, tmp_dir):
     r = rt.run_store_totals_job(spark, base, work)
     same(od.orders_revenue(spark, SOURCE), sj.orders_totals_table(spark, r.folder("totals")))
     # the final window counts never repeat a window across the two runs
-    wc = spark.read.parquet(r.folder("window_counts"))
+    wc = final_windows_log(spark, r.counts)
     assert wc.groupBy("order_type", "location_id", "window_start").count() \
         .where("count > 1").count() == 0
