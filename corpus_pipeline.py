@@ -18,8 +18,9 @@ from keyledger.llm.staging import staged
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that no language model trained on ``docs`` accepts."""
-    labels = languages.identify(docs, languages.train(docs), tuple(docs.columns))
-    return labels.where("not rejected").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    labels = languages.identify(rows, languages.train(docs), ("document",))
+    return labels.where("not rejected").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

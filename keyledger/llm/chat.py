@@ -7,8 +7,8 @@ mask, so each is learnt once.
 
 A turn is written ``<|turn|>role``, a line break, its text and ``<|end|>`` with
 a line break.  Where a text has ``<``, any backslashes and ``|``, one backslash
-is added, which reading takes away; all other text stays as it is, and no text
-can pass for a mark.  Everything is DataFrame and SQL functions.
+is added, which reading takes away; a line break inside a role is written as a
+mark.  All other text stays as it is, and no text can pass for a mark.  Everything is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from keyledger.llm.staging import staged
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]"
 OPEN, CLOSE = "<|turn|>", "<|end|>\n"
+ROLE_BREAK = "<|br|>"
 _TURN = "struct<turn:bigint,role:string,text:string,tokens:bigint,old:int>"
 
 # Greedy spans over the turns ``c`` (``known`` of them context) with prefix sums
@@ -50,8 +51,8 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    """The text that ``escape`` was given."""
-    return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
+    """The role or text that was written."""
+    return F.regexp_replace(F.replace(text, F.lit(ROLE_BREAK), F.lit("\n")), r"<\\(\\*)\|", "<$1|")
 
 
 def training_windows(turns: DataFrame, budget: int = 512, history: int = 96,
@@ -64,12 +65,12 @@ def training_windows(turns: DataFrame, budget: int = 512, history: int = 96,
     up to ``history`` tokens and ``history_turns`` turns; a turn that exceeds
     the budget alone is kept whole in a window of its own.  Turns are ordered by
     ``turn``, nulls first, then by role and text; repeated rows are separate
-    turns.  Null roles and texts are empty, a line break in a role is a space.
+    turns.  Null roles and texts are empty.
     The first system turn is the one that is repeated.  Long conversations are
     worked on in segments of ``segment_turns`` turn numbers."""
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"\n", " ")
+    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(ROLE_BREAK))
     text = F.coalesce("text", F.lit(""))
-    item = F.struct(F.col("turn").cast("long").alias("turn"), escape(role).alias("role"),
+    item = F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"),
                     escape(text).alias("text"), F.regexp_count(text, F.lit(TOKEN)).cast("long").alias("tokens"),
                     F.lit(0).alias("old"))
     segment = F.floor(F.coalesce(F.col("turn"), F.lit(0)) / segment_turns)

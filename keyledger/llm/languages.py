@@ -27,13 +27,15 @@ UNDETERMINED = "und"
 _letters: list[np.ndarray] = []
 
 
-def _letter_units() -> np.ndarray:
-    """For each UTF-16 unit, whether it stands for (half of) a letter."""
+def _is_letter(units: np.ndarray) -> np.ndarray:
+    """For each UTF-16 unit, whether it is a letter or half of one."""
     if not _letters:
-        flags = np.array([chr(c).isalpha() for c in range(1 << 16)])
-        flags[0xD800:0xE000] = True
-        _letters.append(flags)
-    return _letters[0]
+        _letters.append(np.array([chr(c).isalpha() for c in range(0x110000)]))
+    letter = _letters[0][units]
+    high = np.flatnonzero((units[:-1] & 0xFC00 == 0xD800) & (units[1:] & 0xFC00 == 0xDC00))
+    point = 0x10000 + ((units[high].astype(np.int64) & 0x3FF) << 10) + (units[high + 1] & 0x3FF)
+    letter[high] = letter[high + 1] = _letters[0][point]
+    return letter
 
 
 def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +51,7 @@ def letter_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for at, u in zip(first + ORDER - 1, units):
         flat[at:at + len(u)] = u
     row = np.repeat(np.arange(len(texts)), lengths)
-    letter = _letter_units()[flat]
+    letter = _is_letter(flat)
     flat[~letter] = 32
     keep = letter.copy()
     keep[1:] |= letter[:-1]

@@ -166,8 +166,8 @@ def _rounded(parts: DataFrame, seed: int) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     copies = mix(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
-    kept = docs.join(copies, (docs["doc_id"] == F.col("_id"))
-                     & docs["source"].eqNullSafe(F.col("_source")))
-    return kept.withColumn("_n", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[docs[c] for c in docs.columns])
+        "doc_id", "source", F.sequence(F.lit(1), "copies").alias("copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("document"))  # apart from the names used here
+    kept = rows.join(copies, (F.col("document.doc_id") == F.col("doc_id"))
+                     & F.col("document.source").eqNullSafe(F.col("source")))
+    return kept.select("document", F.explode("copies")).select("document.*")

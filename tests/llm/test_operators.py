@@ -363,3 +363,28 @@ def test_pipeline_runs_on_odd_rows(spark, docs, tmp_path):
     docs.drop("later").write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() > 0 and packed.where("ids is null or size(ids) != length").count() == 0
+
+
+def test_emoji_are_no_letters(docs, spark):
+    model = languages.train(docs)
+    rows = [(1, "\U0001F600 \U0001F600"), (2, "\U00010400 sun"), (3, "12 !")]
+    found = languages.identify(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "en", 3: "und"}
+
+
+def test_roles_keep_their_line_breaks(spark):
+    turns = [(1, 0, "assis\ntant", "a"), (1, 1, "assistant", "b <|br|> c")]
+    digest = chat.conversation_digests(chat.training_windows(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).first()
+    assert digest.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, _, r, t in turns).encode()).hexdigest()
+    assert digest.loss_sha256 == hashlib.sha256(b"b <|br|> c").hexdigest()
+
+
+def test_pipeline_stages_allow_columns_of_any_name(spark, docs):
+    import corpus_pipeline
+
+    named = docs.select("*", *(F.lit(7).alias(c) for c in ("score", "rejected", "_n", "_source", "_id", "copies")))
+    mixed = corpus_pipeline.mix_sources(spark, staged(named, "test-rows"), "")
+    known = corpus_pipeline.keep_known_languages(spark, staged(named, "test-rows"), "")
+    for kept in (mixed, known):
+        assert kept.columns == named.columns and kept.where("score != 7 or _n != 7").isEmpty() and not kept.isEmpty()
