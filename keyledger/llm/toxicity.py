@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyledger.llm.staging import staged
+
 SPACES = r"[\x20\x09-\x0D]+"
 #: Put before every window.  Both dictionaries end with it, so both outputs pay
 #: for starting a block with matches, and only the window makes a difference.
@@ -78,22 +80,28 @@ def _compressor(content: bytes):
 
 
 def train(labelled: DataFrame, common_words: int = 12_000, toxic_words: int = 2_000,
-          min_score: float = 5.0, min_lift: float = 8.0, check_rows: int = 2_000) -> ToxicityModel:
-    """Fit a model to ``text`` and ``toxic`` (0 or 1) of all ``labelled`` rows.
+          min_score: float = 5.0, min_lift: float = 8.0, check_rows: int = 2_000,
+          fit_rows: int = 10_000) -> ToxicityModel:
+    """Fit a model to ``text`` and ``toxic`` (0 or 1) of ``labelled`` rows: of each
+    class about ``fit_rows``, drawn by a hash of the text, or all if fewer.
 
     A word counts once for each different word that follows it, so copied
     documents weigh nothing extra.  The toxic dictionary adds the words that
     exceed their expected count in toxic text by ``min_score`` standard
     deviations and ``min_lift`` times; both dictionaries are bounded by the
     numbers of words.  Calibration uses up to ``check_rows`` texts of each
-    class.  Rows without text or label are left out; without toxic or without
+    class, those of smallest hash.  Rows without text or label are left out; without toxic or without
     ordinary texts nothing is ever toxic."""
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", "toxic")
+    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, fit_rows / sizes.get(1, 1)).otherwise(fit_rows / sizes.get(0, 1))
+    rows = staged(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)), "labelled")
     words = F.split(F.lower("text"), SPACES)
     pairs = F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
     seen = rows.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.word", "p.next").where(
         "word != ''").distinct()
-    counts = seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
+    counts = staged(seen.groupBy("word").agg(
+        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")), "word-counts")
     total = counts.agg(F.sum("t"), F.sum("o")).first()
     if not total[0] or not total[1]:
         return ToxicityModel(b"", b"", 1 << 20, [0.0, 0.0])
@@ -117,7 +125,8 @@ def _calibrate(model: ToxicityModel, rows: DataFrame, check_rows: int) -> None:
     toxic texts by number of hits (in equal classes, never falling)."""
     levels, counts = [3, 4, 5, 6], []
     for label in (0, 1):
-        texts = rows.where(F.col("toxic") == label).select("text").limit(check_rows).toArrow()["text"]
+        texts = rows.where(F.col("toxic") == label).select("text").orderBy(F.xxhash64("text", F.lit(1)), "text").limit(
+            check_rows).toArrow()["text"]
         texts = texts.combine_chunks()
         counts.append(np.concatenate([model.hits(texts[k:k + 50], levels) for k in range(0, len(texts), 50)]))
     clean, toxic = counts
