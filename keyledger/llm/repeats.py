@@ -1,16 +1,17 @@
 """Removing passages that occur earlier in the corpus.
 
 A repeat is a run of words that also starts earlier: in a document of smaller
-id, or further up in the same one.  Every run of ``size`` words is a suffix of
-some text, cut at that depth.  Suffixes are dealt out by their first words, and
-a prefix with too many of them by all their words; in each group the suffixes
-are sorted like the leaves of a suffix tree, where a node ``size`` words deep
-holds the occurrences of one repeated run.
-
-Most suffixes are unique and are left out beforehand.  Two equal runs contain
-the same rarest-hashed short phrase.  Phrases found once in the corpus are
+id, or further up in the same one.  The suffixes of all texts are split by a
+phrase that each holds near its start into groups that fit in memory.  In a
+group, the nodes of the suffix tree are named level by level, each depth from
+the one of half the length, over the words themselves: suffixes below one node
+``size`` words deep repeat each other.  Neighbouring ones form a maximal repeat.
+
+The phrase is the one of smallest hash, so neighbouring suffixes mostly share
+it and travel as one stretch of text.  Phrases found once in the corpus are
 counted out, and a filter of fixed size remembers the others; a full filter
-lets more suffixes through but never drops one.
+lets more suffixes through but never drops one.  A phrase that is very frequent
+is lengthened to all ``size`` words, which splits its group.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.staging import staged
-from keyledger.llm.word_hashes import U64, Words, as_array, run_hashes, split_rows, words_of
+from keyledger.llm.word_hashes import U64, Words, as_array, mix, run_hashes, split_rows, words_of
 
 PHRASE = 8
+REMEMBERED = 200_000
 
 
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -53,10 +56,66 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return at, least[at], phrases[reach == phrases]
 
 
-def repeated_runs(docs: DataFrame, size: int = 20, filter_bits: int = 26, prefix_words: int = 5,
-                  group_rows: int = 100_000) -> DataFrame:
-    """``doc_id`` and ``start`` (word number from 0) of every run of ``size``
-    words whose words also start earlier."""
+def node_names(words: np.ndarray, depth: int) -> np.ndarray:
+    """For every position of ``words`` (numbers) with ``depth`` words from it on,
+    a number that it shares with the positions where the same words follow."""
+
+    def join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        n = min(len(a), len(b))
+        return pd.factorize(a[:n] * (b.max(initial=0) + 1) + b[:n])[0]
+
+    block, length, out, done = words.astype(np.int64), 1, None, 0
+    while True:
+        if depth & length:
+            out = block if out is None else join(out, block[done:])
+            done += length
+        if done == depth:
+            return out[:max(0, len(words) - depth + 1)]
+        block, length = join(block, block[length:]), 2 * length
+
+
+def _later_runs(doc: np.ndarray, start: np.ndarray, runs: np.ndarray, texts: pa.Array, size: int
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal repeats among stretches of text: ``doc``, ``start`` and ``runs``
+    of the neighbouring runs that also start earlier."""
+    words = pc.ascii_split_whitespace(texts)
+    name = node_names(words.flatten().dictionary_encode().indices.to_numpy(), size)
+    stretch = np.repeat(np.arange(len(doc)), runs)
+    step = np.arange(len(stretch)) - np.repeat(np.cumsum(runs) - runs, runs)
+    name = name[words.offsets.to_numpy()[stretch] + step]
+    doc, start = doc[stretch], start[stretch] + step
+    again = np.flatnonzero(np.bincount(name)[name] > 1)
+    order = again[np.lexsort((start[again], doc[again], name[again]))]
+    new = np.ones(len(order), bool)
+    new[1:] = name[order[1:]] != name[order[:-1]]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.sort(order[(doc[order] != doc[first]) | (start[order] != start[first])])
+    new = np.ones(len(later), bool)
+    new[1:] = (later[1:] != later[:-1] + 1) | (stretch[later[1:]] != stretch[later[:-1]])
+    at = np.flatnonzero(new)
+    return doc[later[at]], start[later[at]], np.diff(np.append(at, len(later)))
+
+
+def _common_phrases(often: DataFrame, filter_bits: int, group_rows: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The filter of repeated phrases, the sorted hashes of the very frequent
+    ones (100,000 at most) and the occurrences of all."""
+    slot = F.shiftrightunsigned("h", 64 - filter_bits)
+    bits = (often.select(F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int").alias("bit"))
+            .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
+    table = np.zeros(1 << (filter_bits - 6), np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    total = often.agg(F.sum("n")).first()[0] or 0
+    common = often.where(F.col("n") > max(group_rows // 20, total // 100_000)).select("h").toArrow()["h"]
+    return table.view(U64), np.sort(common.to_numpy().view(U64)), total
+
+
+def maximal_repeats(docs: DataFrame, size: int = 20, filter_bits: int = 26, group_rows: int = 100_000) -> DataFrame:
+    """``doc_id``, ``start`` (word number from 0) and ``runs``: so many runs of
+    ``size`` words, from ``start`` on, also start earlier.
+
+    Every such run is in one row.  ``group_rows`` is the number of stretches
+    that a task compares.  Rows without an id or text take no part."""
+    texts = docs.where("text is not null and doc_id is not null").select("doc_id", "text")
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,50 +124,64 @@ def repeated_runs(docs: DataFrame, size: int = 20, filter_bits: int = 26, prefix
                 found, n = np.unique(_anchors(words_of(column, lo, hi), size)[2], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "n"])
 
-    texts = docs.where("text is not null").select("doc_id", "text")
-    often = (texts.select("text").mapInArrow(phrases, "h long, n long")
-             .groupBy("h").agg(F.sum("n").alias("n")).where("n > 1"))
-    slot = F.shiftrightunsigned("h", 64 - filter_bits)
-    bits = (often.select(F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int").alias("bit"))
-            .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
-    table = np.zeros(1 << (filter_bits - 6), np.int64)
-    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    seen = docs.sparkSession.sparkContext.broadcast(table.view(U64))
+    often = staged(texts.select("text").mapInArrow(phrases, "h long, n long")
+                   .groupBy("h").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-phrases")
+    *known, total = _common_phrases(often, filter_bits, group_rows)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, common = shared.value
+        places: dict[bytes, tuple[int, int]] = {}
         for batch in batches:
             column, ids = as_array(batch.column(1)), batch.column(0).to_numpy()
             for lo, hi in split_rows(column):
                 words = words_of(column, lo, hi)
-                at, least, _ = _anchors(words, size)
+                at, key, _ = _anchors(words, size)
+                slot = key >> U64(64 - filter_bits)
+                known = seen[(slot >> U64(6)).astype(np.int64)] >> (slot & U64(63)) & U64(1) == 1
+                at, key = at[known], key[known]
                 if not len(at):
                     continue
-                slot = least >> U64(64 - filter_bits)
-                at = at[(seen.value[(slot >> U64(6)).astype(np.int64)] >> (slot & U64(63))) & U64(1) == 1]
+                key = np.where(np.isin(key, common), run_hashes(words.hashes, size)[at], key)
+                new = np.ones(len(at), bool)
+                new[1:] = (at[1:] != at[:-1] + 1) | (key[1:] != key[:-1])
+                first = np.flatnonzero(new)
+                runs = np.diff(np.append(first, len(at)))
+                at, key = at[first], key[first]
                 row = words.row_of_word()[at]
-                heads, runs = (run_hashes(words.hashes, n)[at] for n in (prefix_words, size))
+                doc, start = ids[lo:hi][row], at - words.first[row]
+                data = words.data.tobytes()
+                parts = [data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at + runs + size - 2].tolist())]
+                # A stretch that this task has met further up is a repeat already
+                # and needs no comparison, so a common passage leaves a task once.
+                if len(places) > REMEMBERED:
+                    places.clear()
+                for k, place in enumerate(zip(doc.tolist(), start.tolist())):
+                    if place > places.setdefault(parts[k], place):
+                        parts[k] = None
+                    else:
+                        places[parts[k]] = place
+                text = pa.array(parts, pa.string())
+                key = np.where(text.is_null().to_numpy(zero_copy_only=False), mix(doc.astype(U64)), key)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((heads >> U64(48)).astype(np.uint16).view(np.int16)), pa.array(runs.view(np.int64)), pa.array(ids[lo:hi][row]),
-                     pa.array((at - words.first[row]).astype(np.int32))], ["prefix", "run", "doc_id", "start"])
-
-    leaves = staged(texts.mapInArrow(suffixes, "prefix short, run long, doc_id long, start int"), "suffixes")
-    large = staged(leaves.groupBy("prefix").count().where(F.col("count") > group_rows).select("prefix"),
-                   "large-prefixes")
+                    [pa.array(key.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
+                     pa.array(runs.astype(np.int32)), text], ["key", "doc_id", "start", "runs", "text"])
 
-    def subtree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches) or [pd.DataFrame(columns=["run", "doc_id", "start"])])
-        rows = rows.sort_values(["run", "doc_id", "start"])
-        yield rows.loc[rows["run"].eq(rows["run"].shift()), ["doc_id", "start"]]
+    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, compared = ["doc_id", "start", "runs"], []
+        for batch in batches:
+            repeated = batch.column("text").is_null()
+            yield batch.filter(repeated).select(names)
+            compared.append(batch.filter(pc.invert(repeated)))
+        if compared:
+            rows = pa.Table.from_batches(compared).combine_chunks()
+            found = _later_runs(*(rows[n].to_numpy() for n in names), as_array(rows["text"]), size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x.astype(t)) for x, t in zip(found, (np.int64, np.int32, np.int32))], names)
 
-    tasks = max(1, -(-leaves.count() // (5 * group_rows)))
-    small = leaves.join(large, "prefix", "left_anti").repartition(tasks, "prefix")
-    # A prefix with very many suffixes is split by whole runs.  Of a run only the
-    # first place is gathered, so even the most common passage is no task's load.
-    wide = leaves.join(large, "prefix")
-    first = wide.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = wide.join(first, "run").where(F.struct("doc_id", "start") != F.col("first"))
-    return small.select("run", "doc_id", "start").mapInPandas(subtree, "doc_id long, start int").unionAll(
-        later.select("doc_id", "start"))
+    return (texts.mapInArrow(stretches, "key long, doc_id long, start int, runs int, text string")
+            .repartition(max(1, -(-total // group_rows)), "key")
+            .mapInArrow(subtrees, "doc_id long, start int, runs int"))
 
 
 def without_repeats(docs: DataFrame, size: int = 20, **options) -> DataFrame:
@@ -116,11 +189,12 @@ def without_repeats(docs: DataFrame, size: int = 20, **options) -> DataFrame:
     joined by one space) for every row of ``docs``.
 
     Each word covered by a run that starts earlier is removed; runs are judged
-    on the input.  A null or empty text has no words.  Ids should be unique:
-    rows that share one are told apart by word number only.  Other columns are
-    ignored."""
-    found = repeated_runs(docs, size, **options).groupBy("doc_id").agg(
-        F.collect_set("start").alias("starts"))
+    on the input.  A null or empty text has no words, and a text without an id
+    stays whole.  Ids should be unique: rows that share one are told apart by
+    word number only, so repeated rows lose nothing to each other.  Other
+    columns are ignored."""
+    found = maximal_repeats(docs, size, **options).groupBy("doc_id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("runs").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,10 +206,10 @@ def without_repeats(docs: DataFrame, size: int = 20, **options) -> DataFrame:
                 if starts is None:
                     kept, left = b" ".join(text.split()) if n else b"", n
                 else:
-                    cover = np.zeros(n + 1, np.int64)
+                    cover = np.zeros(n + size, np.int64)
                     at = starts.to_numpy()
-                    cover[at] += 1
-                    cover[at + size] -= 1
+                    np.add.at(cover, at, 1)
+                    np.add.at(cover, at + batch.column(3)[k].values.to_numpy() + size - 1, -1)
                     stay = np.flatnonzero(np.cumsum(cover)[:n] == 0)
                     kept = b" ".join([text[a:b] for a, b in zip(words.start[stay], words.end[stay])])
                     left = len(stay)
@@ -145,5 +219,5 @@ def without_repeats(docs: DataFrame, size: int = 20, **options) -> DataFrame:
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.string()]))],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (docs.select("doc_id", "text").join(found, "doc_id", "left").select("doc_id", "text", "starts")
+    return (docs.select("doc_id", "text").join(found, "doc_id", "left").select("doc_id", "text", "starts", "runs")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))

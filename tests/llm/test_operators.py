@@ -80,24 +80,44 @@ def test_signatures_estimate_the_weighted_overlap():
 
 
 def test_repeats_match_a_scan_in_order(docs, rows, nothing):
-    for limit in (100_000, 1):  # 1: every prefix counts as large
-        found = {r.doc_id: r for r in repeats.repeated_runs(docs, group_rows=limit).groupBy("doc_id").agg(
-            F.countDistinct("start").alias("n")).collect()}
-        seen, expected = set(), {}
-        for doc, text, *_ in rows:
-            w = WORD.findall(text or "")
-            for i in range(len(w) - 19):
-                run = tuple(w[i:i + 20])
-                if run in seen:
-                    expected[doc] = expected.get(doc, 0) + 1
-                seen.add(run)
-        assert {k: r.n for k, r in found.items()} == expected
+    seen, later = set(), {}
+    for doc, text, *_ in rows:
+        w = WORD.findall(text or "")
+        for i in range(len(w) - 19):
+            run = tuple(w[i:i + 20])
+            if run in seen:
+                later.setdefault(doc, set()).add(i)
+            seen.add(run)
+    for limit in (100_000, 1):  # 1: every phrase is lengthened to a whole run
+        found = {}
+        for r in repeats.maximal_repeats(docs, group_rows=limit).collect():
+            found.setdefault(r.doc_id, []).extend(range(r.start, r.start + r.runs))
+        assert {k: len(v) for k, v in found.items()} == {k: len(v) for k, v in later.items()}
+        assert {k: set(v) for k, v in found.items()} == later
     kept = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
-    assert kept[rows[12][0]].kept == "" and kept[rows[0][0]].kept == rows[0][1]
-    assert kept[rows[22][0]].n_removed == 240
+    for doc, text, *_ in rows:
+        w = WORD.findall(text or "")
+        gone = {i + k for i in later.get(doc, ()) for k in range(20)}
+        assert kept[doc].kept == " ".join(x for i, x in enumerate(w) if i not in gone)
+        assert (kept[doc].n_words, kept[doc].n_removed) == (len(w), len(gone))
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_repeats_with_odd_ids(spark):
+    text = prose(random.Random(8), 40)
+    docs = spark.createDataFrame([(2, text), (2, text), (None, text), (5, text)], "doc_id long, text string")
+    kept = [(r.doc_id, r.n_removed) for r in repeats.without_repeats(docs).collect()]
+    assert Counter(kept) == {(2, 0): 2, (None, 0): 1, (5, 40): 1}
+
+
+def test_nodes_are_named_by_their_words():
+    words = np.random.default_rng(5).integers(0, 2, 300)
+    for depth in (1, 2, 5, 8, 20):
+        names = repeats.node_names(words, depth)
+        runs = [tuple(words[i:i + depth]) for i in range(len(words) - depth + 1)]
+        assert len(names) == len(runs) and len(set(zip(names, runs))) == len(set(names)) == len(set(runs))
+
+
 def test_packing_covers_every_token_once(spark, docs, rows, nothing):
     pieces = packing.staged(packing.tokenized_pieces(docs.unionAll(docs), max_tokens=256, keep_ids=True), "t")
     packed = packing.pack_pieces(pieces, 256, 256, 256 ** 2, shard_pieces=40)
