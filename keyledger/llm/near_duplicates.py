@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.blocks import block_pairs, compared_here
@@ -148,6 +148,25 @@ def signatures(docs: DataFrame, size: int = 5, bands: int = 25, rows: int = 5) -
         sign, "doc_id long, bag array<long>, bands array<long>")
 
 
+def texts_of(ids: DataFrame, docs: DataFrame, filter_bits: int = 25) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``ids`` (one column) and of a
+    few others, so that a join moves hardly any text that it doesn't need.
+
+    A table of ``2 ** filter_bits`` bits, broadcast as half a million rows at
+    most, marks the ids.  More ids than bits let more texts through, but none
+    is missed."""
+
+    def slot(column: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(column), 64 - filter_bits)
+
+    marks = ids.toDF("id").select(F.shiftright(slot("id"), 6).alias("word"), (slot("id") % 64).cast("int").alias("bit"))
+    marks = marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    texts = docs.where("text is not null").select("doc_id", "text", F.shiftright(slot("doc_id"), 6).alias("word"))
+    marked = F.expr("getbit(marks, bit)")
+    return (texts.join(F.broadcast(marks), "word").withColumn("bit", (slot("doc_id") % 64).cast("int"))
+            .where(marked == 1).select("doc_id", "text"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts' shingle multisets overlap enough:
     shared count over joint count is ``threshold`` or more."""
@@ -168,9 +187,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, threshold: float
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k)[lo:hi].filter(good) for k in (0, 1)], ["a", "b"])
 
-    text = docs.where("text is not null")
-    left = text.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = text.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    pairs = staged(pairs, "pairs")  # its size then decides how the texts are joined
+    left = texts_of(pairs.select("a"), docs).toDF("a", "text_a")
+    right = texts_of(pairs.select("b"), docs).toDF("b", "text_b")
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(overlap, "a long, b long"))
 
@@ -219,7 +238,7 @@ def similar_in_blocks(members: DataFrame, docs: DataFrame, size: int, threshold:
         rep = rows["rep"].to_numpy()
         return pd.DataFrame({"a": rep[i[first]], "b": rep[j[first]]})
 
-    text = docs.where("text is not null").select(F.col("doc_id").alias("rep"), "text")
+    text = texts_of(members.select("rep"), docs).withColumnRenamed("doc_id", "rep")
     blocks = block_pairs(members.join(text, "rep"), "key", "rep", block_rows)
     return blocks.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
 

@@ -79,6 +79,14 @@ def test_signatures_estimate_the_weighted_overlap():
     assert abs((s[0] == s[1]).mean() - (1 + 3) / (3 + 5)) < 0.03
 
 
+def test_only_texts_in_demand_are_joined(spark, docs, rows):
+    wanted = {rows[3][0], rows[7][0]}
+    ids = spark.createDataFrame([(i,) for i in [*wanted, *wanted, 10_000]], "a long")
+    assert {r.doc_id for r in near_duplicates.texts_of(ids, docs).collect()} == wanted
+    crowded = {r.doc_id for r in near_duplicates.texts_of(ids, docs, filter_bits=6).collect()}
+    assert wanted <= crowded  # a small filter lets others through but loses none
+
+
 def test_repeats_match_a_scan_in_order(docs, rows, nothing):
     seen, later = set(), {}
     for doc, text, *_ in rows:
