@@ -7,10 +7,10 @@ alone would send a hot key, or a whole order type, through a single task.
 
 ``ordered_scan`` instead cuts each key's sequence into buckets of the leading
 order column (a time or an offset range).  The rows are shuffled once, on
-(key, bucket); one window pass gives each row its running value inside the
-bucket and the bucket's total; the totals (one small row per non-empty
-bucket) get an exclusive prefix over the buckets of the key, which is joined
-back on (key, bucket).  No task holds more than one bucket of one key, and the
+(key, bucket), and a window pass gives each row its running value inside the
+bucket.  The buckets' totals (one small row per non-empty bucket) get an
+exclusive prefix over the buckets of the key, which is joined back on
+(key, bucket).  No task holds more than one bucket of one key, and the
 carried table has one row per non-empty (key, bucket), whatever the volume.
 The bucket must be non-decreasing along the order, which holds when it is a
 floor of the leading order column.
@@ -54,51 +54,62 @@ def _window_agg(kind: str, c: Column, spec) -> Column:
     return F.first(c, ignorenulls=True).over(spec)
 
 
+def _bucket_totals(d: DataFrame, by: list[str], order: list[Column], inputs: dict[str, str]) -> DataFrame:
+    """One row per bucket with the total of each input column (name: kind).
+
+    Sums and maxima are added up before anything is shuffled; the first and last
+    values come from the rows in order."""
+    plain = {"sum": F.sum, "max": F.max, "xor": F.bit_xor}
+    if set(inputs.values()) <= set(plain):
+        return d.groupBy(*by).agg(*[plain[kind](i).alias(i) for i, kind in inputs.items()])
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    w = d.select(*by, *[_window_agg(kind, F.col(i), whole).alias(i) for i, kind in inputs.items()],
+                 F.row_number().over(ordered).alias("_scan_rn"))
+    return w.where("_scan_rn = 1").drop("_scan_rn")
+
+
 def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Column],
-                 scans: list[Scan], inclusive: bool = True, distinct: bool = False
-                 ) -> DataFrame:
+                 scans: list[Scan], inclusive: bool = True, distinct: bool = False,
+                 bucket_name: str | None = None) -> DataFrame:
     """Add one column per scan: its aggregate over the rows of the same key
     that come before the row in ``order`` (and the row itself when
     ``inclusive``).  Key columns must not be null.
 
     The rows are shuffled once, on (key, bucket).  Within that partitioning
-    one window pass computes each row's running value inside its bucket and
-    the bucket's total; the totals (one row per non-empty bucket) get an
-    exclusive prefix over the buckets of the key and are joined back on
-    (key, bucket), which the rows are already partitioned by.  With
-    ``distinct`` the input's duplicate rows are dropped on the same exchange.
+    one window pass computes each row's running value inside its bucket; the
+    buckets' totals get an exclusive prefix over the buckets of the key and are
+    joined back on (key, bucket), which the rows are already partitioned by.
+    ``bucket_name`` keeps the bucket as a column: grouping by it and the keys
+    then needs no further shuffle.
+
+    With ``distinct``, rows of one key that are equal in ``order`` are copies of
+    one row, and one is kept.  That is for maxima, which copies don't change.
     """
     for s in scans:
         if s.kind not in ("sum", "max", "xor", "last", "first"):
             raise ValueError(f"unknown scan kind {s.kind}")
+        if distinct and s.kind != "max":
+            raise ValueError(f"copies would change a scan of kind {s.kind}")
     ins = [f"_scan_in{i}" for i in range(len(scans))]
-    d = df.withColumn(_B, bucket)
-    if distinct:
-        d = d.repartition(*keys, _B).dropDuplicates()
-    # The join below needs these anyway; said here, both its sides have the same
-    # plan up to the exchange, and the log is read and shuffled once.
-    d = d.dropna(subset=[*keys, _B])
+    d = df.withColumn(_B, bucket).dropna(subset=[*keys, _B])
     for i, s in zip(ins, scans):
         d = d.withColumn(i, s.expr)
 
-    part = Window.partitionBy(*keys, _B)
-    upto = part.orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                            0 if inclusive else -1)
-    whole = part.orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                             Window.unboundedFollowing)
-    cols = []
-    for i, s in zip(ins, scans):
-        cols.append(_window_agg(s.kind, F.col(i), upto).alias(i + "_in"))
-        cols.append(_window_agg(s.kind, F.col(i), whole).alias(i + "_tot"))
-    cols.append(F.row_number().over(part.orderBy(*order)).alias("_scan_rn"))
-    w = d.select("*", *cols)
-
-    # One row per bucket: the totals are on every row, so take the first.
-    summary = w.where(F.col("_scan_rn") == 1).select(*keys, _B, *[F.col(i + "_tot").alias(i)
-                                                                 for i in ins])
+    part = Window.partitionBy(*keys, _B).orderBy(*order)
+    upto = part.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    cols = [_window_agg(s.kind, F.col(i), upto).alias(i + "_in") for i, s in zip(ins, scans)]
+    if distinct:
+        place = F.struct(*order)
+        w = d.select("*", *cols, place.eqNullSafe(F.lag(place).over(part)).alias("_scan_copy"))
+        w = w.where("not _scan_copy")
+    else:
+        w = d.select("*", *cols)
+
+    totals = _bucket_totals(d, [*keys, _B], order, {i: s.kind for i, s in zip(ins, scans)})
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.select(*keys, _B, *[_window_agg(s.kind, F.col(i), before)
-                                         .alias(i + "_carry") for i, s in zip(ins, scans)])
+    prefix = totals.select(*keys, _B, *[_window_agg(s.kind, F.col(i), before)
+                                        .alias(i + "_carry") for i, s in zip(ins, scans)])
 
     out = w.join(prefix, on=[*keys, _B], how="inner")
     res = []
@@ -116,6 +127,8 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
             e = F.coalesce(carry, inside)
         res.append(e.alias(s.name))
     keep = [c for c in df.columns if c not in {s.name for s in scans}]
+    if bucket_name:
+        res.append(F.col(_B).alias(bucket_name))
     return out.select(*keep, *res)
 
 

@@ -42,12 +42,13 @@ def timed_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT,
     return with_stream_time(v, bucket_ms)
 
 
-def with_stream_time(valid: DataFrame, bucket_ms: int = STREAM_TIME_BUCKET_MS) -> DataFrame:
+def with_stream_time(valid: DataFrame, bucket_ms: int = STREAM_TIME_BUCKET_MS,
+                     bucket_name: str | None = None) -> DataFrame:
     """Add ``stream_ms``: the greatest event time of the order's type so far."""
     return ordered_scan(
         valid, ["order_type"], time_bucket(tc.millis("record_ts"), bucket_ms),
         [F.col("record_ts"), F.col("msg_partition"), F.col("msg_offset")],
-        [Scan("stream_ms", F.col("event_ms"), "max")])
+        [Scan("stream_ms", F.col("event_ms"), "max")], bucket_name=bucket_name)
 
 
 def windowed_orders(timed: DataFrame, size_ms: int, grace_ms: int,

@@ -261,7 +261,8 @@ def observe_flow(orders: DataFrame, name: str = "orders_flow") -> tuple[DataFram
 # ---------------------------------------------------------------- event time
 
 def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_HOURS,
-                    bucket: int = OFFSET_BUCKET, distinct: bool = False) -> DataFrame:
+                    bucket: int = OFFSET_BUCKET, distinct: bool = False,
+                    order: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Add ``event_ms`` / ``event_ts`` (millisecond instants) and ``is_fallback``.
 
     The event time is the local order time read at a fixed UTC offset (no
@@ -273,25 +274,22 @@ def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_H
 
     ``orders`` must hold all records of each partition (filter valid orders
     afterwards, not before), each once unless ``distinct`` is set, in which
-    case copies are dropped on the scan's own shuffle.
+    case copies are dropped on the scan's own shuffle.  ``order`` tells apart
+    the rows of a partition, by offset first.
     """
     us = tc.wall_micros("ordered_at") - F.lit(int(offset_hours * 3_600_000_000))
-    own_ms = F.when(F.col("ordered_at").isNotNull(), tc.millis(tc.instant_from_micros(us)))
-    d = orders.withColumn("_own_ms", own_ms) \
-              .withColumn("_rec_ms", tc.millis("record_ts"))
+    # A row per partition of the log, so small enough to broadcast.
+    first = orders.groupBy("msg_partition").agg(F.min("msg_offset").alias("_first_offset"))
+    known = (F.when(F.col("ordered_at").isNotNull(), tc.millis(tc.instant_from_micros(us)))
+             .when(F.col("msg_offset") == F.col("_first_offset"), tc.millis("record_ts")))
+    d = orders.join(F.broadcast(first), "msg_partition").withColumn("_known_ms", known).drop("_first_offset")
     d = ordered_scan(
-        d, ["msg_partition"], offset_bucket(F.col("msg_offset"), bucket), [F.col("msg_offset")],
-        [Scan("_prev_max", F.col("_own_ms"), "max"),
-         Scan("_first", F.struct(F.col("_rec_ms").alias("ms"),
-                                 F.col("_own_ms").isNull().alias("fallback")), "first")],
-        inclusive=False, distinct=distinct)
-    first_fallback = F.when(F.col("_first.fallback"), F.col("_first.ms"))
-    event_ms = F.coalesce(F.col("_own_ms"), F.greatest(F.col("_prev_max"), first_fallback),
-                          F.col("_rec_ms"))
-    return (d.withColumn("event_ms", event_ms)
+        d, ["msg_partition"], offset_bucket(F.col("msg_offset"), bucket), [F.col(c) for c in order],
+        [Scan("_prev_max", F.col("_known_ms"), "max")], inclusive=False, distinct=distinct)
+    return (d.withColumn("event_ms", F.coalesce("_known_ms", "_prev_max"))
             .withColumn("event_ts", tc.instant_from_millis(F.col("event_ms")))
             .withColumn("is_fallback", F.col("ordered_at").isNull())
-            .drop("_own_ms", "_rec_ms", "_prev_max", "_first"))
+            .select(*orders.columns, "event_ms", "event_ts", "is_fallback"))
 
 
 def orders_event_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plan checks: batch jobs stay JVM-side and never build all pairs."""
 
+import re
+
 import pytest
 
 from tests.conftest import data
@@ -30,3 +32,28 @@ def test_threshold_is_pushed_to_the_scan(spark):
     from keyledger.plans import orders as od
     plan = _plan(od.orders_over_ten(spark, data("sf0.001")))
     assert "PushedFilters" in plan and "GreaterThan(final_amount" in plan
+
+
+def _shuffles_of(df, column: str) -> int:
+    """How many exchanges move the values of ``column``."""
+    plan = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return sum(f"{column}#" in line for line in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+
+
+def test_event_time_shuffles_each_order_once_and_hashes_none(spark):
+    from keyledger.plans import orders as od
+    from keyledger.sources.logs import read_log
+    orders = read_log(spark, data("sf0.001"), "order_events").select(
+        "msg_partition", "msg_offset", "record_ts", "location_id", "ordered_at")
+    timed = od.with_event_time(orders, distinct=True)
+    assert _shuffles_of(timed, "location_id") == 1
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*location_id", _plan(timed))
+
+
+def test_totals_by_stream_time_slice_need_no_further_shuffle(spark):
+    from keyledger.plans import order_windows as ow
+    orders = spark.createDataFrame([], "order_type string, location_id string, event_ms long, record_ts timestamp, "
+                                       "msg_partition int, msg_offset long")
+    timed = ow.with_stream_time(orders, bucket_name="slice")
+    assert _shuffles_of(timed.groupBy("order_type", "slice", "location_id").count(), "location_id") == 1
