@@ -51,11 +51,15 @@ class ChunkedLog:
         spark = batch.sparkSession
         return chunks_of(spark.read.schema(f"{self.schema}, chunk long").parquet(sink.path(batch_id)))
 
+    def deliveries(self, spark: SparkSession, batch_id: int, chunks: Iterable[int]) -> DataFrame:
+        """The records of ``chunks`` as of a batch, as often as they came."""
+        rows = spark.read.schema(f"{self.schema}, chunk long, batch_id long").parquet(self.folder)
+        return in_chunks(rows.where(F.col("batch_id") <= batch_id), chunks).drop("batch_id")
+
     def read(self, spark: SparkSession, batch_id: int, chunks: Iterable[int]) -> DataFrame:
         """The records of ``chunks`` as of a batch, each once: copies of a
         record are equal and so share its chunk."""
-        rows = spark.read.schema(f"{self.schema}, chunk long, batch_id long").parquet(self.folder)
-        return in_chunks(rows.where(F.col("batch_id") <= batch_id), chunks).drop("batch_id").distinct()
+        return self.deliveries(spark, batch_id, chunks).distinct()
 
 
 @dataclass(frozen=True)

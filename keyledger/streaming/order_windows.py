@@ -8,8 +8,8 @@ its source partition has reached, which an order without a time takes, and the
 stream time of its type, by which it is late or not.  Both are kept as one
 maximum per hour of the log.  A batch works out again the hours that received
 records and those that a maximum now enters with another value; in a log read in
-order these are the last ones.  Every hour keeps its share of each window, and a
-window's total is the sum of its shares.
+order these are the last ones.  Every few seconds of the log keep their share of
+each window, and a window's total is the sum of its shares.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ from keyledger.streaming.runner import BatchFolders, run
 RECORD = ("msg_partition int, msg_offset long, record_ts timestamp, location_id string, "
           "final_amount decimal(18,2), order_type string, ordered_at timestamp_ntz")
 RECORD_COLUMNS = [c.split()[0] for c in RECORD.split(", ")]
+TIMED = ("msg_partition int, msg_offset long, record_ts timestamp, location_id string, "
+         "final_amount decimal(18,2), order_type string, event_ms long, chunk long")
+TIMED_COLUMNS = [c.split()[0] for c in TIMED.split(", ")]
 WINDOW = ["order_type", "location_id", "window_start_ms", "window_end_ms"]
 SHARE = ("order_type string, location_id string, window_start_ms long, window_end_ms long, "
          "order_count long, revenue decimal(28,2), late_count long")
@@ -118,7 +121,8 @@ def run_order_windows(source: DataFrame, tables: list[WindowTable], state_dir: s
         spark = batch.sparkSession
         received = log.add(batch, batch_id)
         first = F.min_by(F.struct(F.when(F.col("ordered_at").isNull(), tc.millis("record_ts")).alias("ms")), "msg_offset")
-        partitions.replace(log.read(spark, batch_id, received).groupBy("chunk", "msg_partition").agg(
+        # Copies of a record change no least or greatest value.
+        partitions.replace(log.deliveries(spark, batch_id, received).groupBy("chunk", "msg_partition").agg(
             F.min("msg_offset").alias("first_offset"), F.max(own_ms).alias("own_ms"), first["ms"].alias("first_ms")),
             received, batch_id)
         reached = _reached(partitions.read(spark))
@@ -130,21 +134,27 @@ def run_order_windows(source: DataFrame, tables: list[WindowTable], state_dir: s
                 "msg_partition", (F.col("first_offset") - 1).alias("msg_offset"),
                 tc.instant_from_millis(F.col("carry")).alias("record_ts"),
                 tc.wall_from_micros(F.col("carry") * 1000 + F.lit(offset_us)).alias("ordered_at"))
-            rows = log.read(spark, batch_id, chunks).unionByName(carried, allowMissingColumns=True)
-            return with_event_time(rows, offset_hours).where(F.col("chunk").isNotNull() & is_valid_order(threshold))
-
-        types.replace(valid_orders(retimed).groupBy("chunk", "order_type").agg(F.max("event_ms").alias("type_ms")),
-                      retimed, batch_id)
+            rows = log.deliveries(spark, batch_id, chunks).unionByName(carried, allowMissingColumns=True)
+            timed = with_event_time(rows, offset_hours, distinct=True, order=("msg_offset", "chunk"))
+            return timed.where(F.col("chunk").isNotNull() & is_valid_order(threshold)).select(*TIMED_COLUMNS)
+
+        # Every table needs these orders, so their times are worked out once.
+        timed_orders = BatchFolders(f"{state_dir}/orders")
+        timed_orders(valid_orders(retimed), batch_id)
+        orders = spark.read.schema(TIMED).parquet(timed_orders.path(batch_id))
+        types.replace(orders.groupBy("chunk", "order_type").agg(F.max("event_ms").alias("type_ms")), retimed, batch_id)
         type_reached = _type_reached(types.read(spark))
         judged = retimed | _changed(_type_reached(types.read(spark, batch_id)), type_reached, "order_type")
-        orders = (with_stream_time(valid_orders(judged)).join(F.broadcast(type_reached), ["chunk", "order_type"])
+        if judged > retimed:
+            orders = orders.unionByName(valid_orders(judged - retimed))
+        orders = (with_stream_time(orders, bucket_name="slice").join(F.broadcast(type_reached), ["chunk", "order_type"])
                   .withColumn("stream_ms", F.greatest("stream_ms", "carry")).drop("carry"))
         for table in tables:
             in_time = F.col("on_time").cast("int")
-            shares = windowed_orders(orders, table.size_ms, table.grace_ms).groupBy("chunk", *WINDOW).agg(
+            shares = windowed_orders(orders, table.size_ms, table.grace_ms).groupBy("chunk", "slice", *WINDOW).agg(
                 F.sum(in_time).alias("order_count"),
                 F.coalesce(F.sum(F.when(F.col("on_time"), F.col("final_amount"))), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
-                F.sum(1 - in_time).alias("late_count"))
+                F.sum(1 - in_time).alias("late_count")).drop("slice")
             old = table.shares.read(spark, batch_id)
             table.shares.replace(shares, judged, batch_id)
             if table.final:
@@ -169,8 +179,10 @@ def close_windows(spark: SparkSession, table: WindowTable, old: DataFrame, judge
         rows = rows.join(closed, WINDOW[:3], "left_anti").unionByName(
             spark.read.parquet(f"{table.folder}/open/batch_id={batch_id - 1}"))
     latest = types.groupBy("order_type").agg(F.max("type_ms").alias("type_ms"))  # a row per valid type
-    totals = _sums(rows).where("order_count > 0").join(F.broadcast(latest), "order_type")
+    rows = rows.join(F.broadcast(latest), "order_type")
     done = F.col("window_end_ms") + table.grace_ms <= F.col("type_ms")
-    BatchFolders(f"{table.folder}/closed", ("order_type",))(totals.where(done).select(
+    # Told apart before they are summed, so that each window is shuffled once.
+    closed, still_open = (_sums(rows.where(part)).where("order_count > 0") for part in (done, ~done))
+    BatchFolders(f"{table.folder}/closed", ("order_type",))(closed.select(
         "order_type", "location_id", *window_bounds(), "order_count", "revenue"), batch_id)
-    BatchFolders(f"{table.folder}/open")(totals.where(~done).drop("type_ms"), batch_id)
+    BatchFolders(f"{table.folder}/open")(still_open, batch_id)
