@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.llm.staging import staged, unused_name
-from keyledger.llm.word_hashes import U64, as_array, mix, split_rows
+from keyledger.llm.word_hashes import SLICE_BYTES, U64, as_array, mix, split_rows
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -155,7 +155,7 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             for lang in np.unique(langs.astype(str)):
                 texts = column.filter(pa.array(langs == lang))
                 parts = [np.unique(letter_grams(texts[lo:hi].to_pylist())[0], return_counts=True)
-                         for lo, hi in split_rows(texts, 2 << 20)]
+                         for lo, hi in split_rows(texts, SLICE_BYTES)]
                 codes, back = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
                 n = np.bincount(back, np.concatenate([p[1] for p in parts])).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -254,7 +254,7 @@ def _usual_entropies(docs: DataFrame, model: LanguageModel, min_letters: int) ->
         for batch in batches:
             column = as_array(batch.column(0))
             lang = pc.index_in(batch.column(1), pa.array(m.languages)).fill_null(0).to_numpy()
-            for lo, hi in split_rows(column, 2 << 20):
+            for lo, hi in split_rows(column, SLICE_BYTES):
                 entropy, letters = m.entropies(column[lo:hi].to_pylist())
                 own = entropy[np.arange(hi - lo), lang[lo:hi]]
                 yield pa.RecordBatch.from_arrays(
@@ -299,7 +299,7 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
         m = shared.value
         for batch in batches:
             column = as_array(batch.column(width))
-            for lo, hi in split_rows(column, 2 << 20):
+            for lo, hi in split_rows(column, SLICE_BYTES):
                 found = _labels(m, column[lo:hi].to_pylist(), reject_above, sharpness)
                 kept = [batch.column(k)[lo:hi] for k in range(width)]
                 yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, found)], names)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from keyledger.llm.blocks import block_pairs, compared_here
 from keyledger.llm.components import connected_components
 from keyledger.llm.staging import staged
-from keyledger.llm.word_hashes import U64, as_array, mix, split_rows, words_of
+from keyledger.llm.word_hashes import SLICE_BYTES, U64, as_array, mix, split_rows, words_of
 
 _STREAM = U64(0x9E3779B97F4A7C15)
 _LEVEL = U64(0xC2B2AE3D27D4EB4F)
@@ -99,7 +99,7 @@ def _draw(out: np.ndarray, active: np.ndarray, block: int, unit: np.ndarray, see
     """Run the processes ``active`` to the horizon, ``block`` points at a time."""
     registers = out.shape[1]
     flat = out.reshape(-1)
-    step = max(1, (1 << 20) // block)
+    step = max(1, (1 << 18) // block)
     for lo in range(0, len(active), step):
         who, clock, done = active[lo:lo + step], None, 0
         clock = np.zeros(len(who))
@@ -126,7 +126,7 @@ def signatures(docs: DataFrame, size: int = 5, bands: int = 25, rows: int = 5) -
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = as_array(batch.column(1))
-            for lo, hi in split_rows(column, 2 << 20):
+            for lo, hi in split_rows(column, SLICE_BYTES):
                 n = hi - lo
                 row, item, count = shingles(column, lo, hi, size)
                 times = bag_signatures(row, item, count, n, bands * rows).view(U64)
@@ -174,7 +174,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, threshold: float
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = as_array(batch.column(2)), as_array(batch.column(3))
-            for lo, hi in split_rows(left, 1 << 20):
+            for lo, hi in split_rows(left, SLICE_BYTES):
                 a, b = shingles(left, lo, hi, size), shingles(right, lo, hi, size)
                 row, item = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
                 count = np.concatenate([a[2], b[2]])

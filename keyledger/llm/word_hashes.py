@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
+# Text that a step with many arrays per character takes at once: they then need
+# tens of megabytes in each worker, whatever a batch holds.
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = 0xD6E8FEB86659FD93
