@@ -55,6 +55,6 @@ def local_wall_clock(ts, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
 
 
-def floor_to(ms: Column, size_ms: int) -> Column:
+def floor_to(ms: Column, size_ms: int | Column) -> Column:
     """Largest multiple of ``size_ms`` not above ``ms`` (epoch aligned)."""
     return ms - F.pmod(ms, F.lit(size_ms))

@@ -54,24 +54,24 @@ def _window_agg(kind: str, c: Column, spec) -> Column:
     return F.first(c, ignorenulls=True).over(spec)
 
 
-def _bucket_totals(d: DataFrame, by: list[str], order: list[Column], inputs: dict[str, str]) -> DataFrame:
-    """One row per bucket with the total of each input column (name: kind).
+def _bucket_totals(d: DataFrame, by: list[str], order: list[Column], inputs: dict[str, Scan]) -> DataFrame:
+    """One row per bucket with the total of each scan, under the given names.
 
     Sums and maxima are added up before anything is shuffled; the first and last
     values come from the rows in order."""
     plain = {"sum": F.sum, "max": F.max, "xor": F.bit_xor}
-    if set(inputs.values()) <= set(plain):
-        return d.groupBy(*by).agg(*[plain[kind](i).alias(i) for i, kind in inputs.items()])
+    if {s.kind for s in inputs.values()} <= set(plain):
+        return d.groupBy(*by).agg(*[plain[s.kind](s.expr).alias(i) for i, s in inputs.items()])
     ordered = Window.partitionBy(*by).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    w = d.select(*by, *[_window_agg(kind, F.col(i), whole).alias(i) for i, kind in inputs.items()],
+    w = d.select(*by, *[_window_agg(s.kind, s.expr, whole).alias(i) for i, s in inputs.items()],
                  F.row_number().over(ordered).alias("_scan_rn"))
     return w.where("_scan_rn = 1").drop("_scan_rn")
 
 
 def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Column],
                  scans: list[Scan], inclusive: bool = True, distinct: bool = False,
-                 bucket_name: str | None = None) -> DataFrame:
+                 bucket_name: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add one column per scan: its aggregate over the rows of the same key
     that come before the row in ``order`` (and the row itself when
     ``inclusive``).  Key columns must not be null.
@@ -81,7 +81,8 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
     buckets' totals get an exclusive prefix over the buckets of the key and are
     joined back on (key, bucket), which the rows are already partitioned by.
     ``bucket_name`` keeps the bucket as a column: grouping by it and the keys
-    then needs no further shuffle.
+    then needs no further shuffle.  ``partitions`` deals the rows to so many
+    tasks, for callers whose next step keeps much of a task's rows in memory.
 
     With ``distinct``, rows of one key that are equal in ``order`` are copies of
     one row, and one is kept.  That is for maxima, which copies don't change.
@@ -93,20 +94,20 @@ def ordered_scan(df: DataFrame, keys: list[str], bucket: Column, order: list[Col
             raise ValueError(f"copies would change a scan of kind {s.kind}")
     ins = [f"_scan_in{i}" for i in range(len(scans))]
     d = df.withColumn(_B, bucket).dropna(subset=[*keys, _B])
-    for i, s in zip(ins, scans):
-        d = d.withColumn(i, s.expr)
 
     part = Window.partitionBy(*keys, _B).orderBy(*order)
     upto = part.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    cols = [_window_agg(s.kind, F.col(i), upto).alias(i + "_in") for i, s in zip(ins, scans)]
+    # A scanned column is read in place: a copy of it would be shuffled as well.
+    cols = [_window_agg(s.kind, s.expr, upto).alias(i + "_in") for i, s in zip(ins, scans)]
+    rows = d.repartition(partitions, *keys, _B) if partitions else d
     if distinct:
         place = F.struct(*order)
-        w = d.select("*", *cols, place.eqNullSafe(F.lag(place).over(part)).alias("_scan_copy"))
+        w = rows.select("*", *cols, place.eqNullSafe(F.lag(place).over(part)).alias("_scan_copy"))
         w = w.where("not _scan_copy")
     else:
-        w = d.select("*", *cols)
+        w = rows.select("*", *cols)
 
-    totals = _bucket_totals(d, [*keys, _B], order, {i: s.kind for i, s in zip(ins, scans)})
+    totals = _bucket_totals(d, [*keys, _B], order, dict(zip(ins, scans)))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*keys, _B, *[_window_agg(s.kind, F.col(i), before)
                                         .alias(i + "_carry") for i, s in zip(ins, scans)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyledger.functions import timecols as tc
 
 
-def assign_windows(df: DataFrame, time_ms: str, size_ms: int, hop_ms: int | None = None,
+def assign_windows(df: DataFrame, time_ms: str, size_ms: int | Column, hop_ms: int | None = None,
                    start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
     """Add the window(s) ``[start, start + size)`` holding each row.
 
@@ -30,7 +30,7 @@ def assign_windows(df: DataFrame, time_ms: str, size_ms: int, hop_ms: int | None
     return out.withColumn(end, F.col(start) + F.lit(size_ms))
 
 
-def on_time(end_ms: Column, stream_ms: Column, grace_ms: int) -> Column:
+def on_time(end_ms: Column, stream_ms: Column, grace_ms: int | Column) -> Column:
     """A row still counts in its window while stream time is before end + grace."""
     return (end_ms + F.lit(grace_ms)) > stream_ms
 

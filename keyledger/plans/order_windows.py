@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.functions import timecols as tc
@@ -43,17 +43,21 @@ def timed_orders(orders: DataFrame, threshold: Decimal | None = MIN_AMOUNT,
 
 
 def with_stream_time(valid: DataFrame, bucket_ms: int = STREAM_TIME_BUCKET_MS,
-                     bucket_name: str | None = None) -> DataFrame:
-    """Add ``stream_ms``: the greatest event time of the order's type so far."""
+                     bucket_name: str | None = None, distinct: bool = False,
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``stream_ms``: the greatest event time of the order's type so far.
+    With ``distinct`` copies of an order are dropped."""
     return ordered_scan(
         valid, ["order_type"], time_bucket(tc.millis("record_ts"), bucket_ms),
         [F.col("record_ts"), F.col("msg_partition"), F.col("msg_offset")],
-        [Scan("stream_ms", F.col("event_ms"), "max")], bucket_name=bucket_name)
+        [Scan("stream_ms", F.col("event_ms"), "max")], distinct=distinct, bucket_name=bucket_name,
+        partitions=partitions)
 
 
-def windowed_orders(timed: DataFrame, size_ms: int, grace_ms: int,
+def windowed_orders(timed: DataFrame, size_ms: int | Column, grace_ms: int | Column,
                     hop_ms: int | None = None) -> DataFrame:
-    """Each (order, window) pair with an ``on_time`` flag."""
+    """Each (order, window) pair with an ``on_time`` flag.  Size and grace may be
+    columns, for orders that stand once for each of several rules."""
     w = assign_windows(timed, "event_ms", size_ms, hop_ms)
     return w.withColumn("on_time", on_time(F.col("window_end_ms"), F.col("stream_ms"), grace_ms))
 

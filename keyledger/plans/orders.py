@@ -282,13 +282,13 @@ def with_event_time(orders: DataFrame, offset_hours: float = ORDER_TIME_OFFSET_H
     first = orders.groupBy("msg_partition").agg(F.min("msg_offset").alias("_first_offset"))
     known = (F.when(F.col("ordered_at").isNotNull(), tc.millis(tc.instant_from_micros(us)))
              .when(F.col("msg_offset") == F.col("_first_offset"), tc.millis("record_ts")))
-    d = orders.join(F.broadcast(first), "msg_partition").withColumn("_known_ms", known).drop("_first_offset")
+    d = (orders.join(F.broadcast(first), "msg_partition").withColumn("_known_ms", known).drop("_first_offset")
+         .withColumn("is_fallback", F.col("ordered_at").isNull()))
     d = ordered_scan(
         d, ["msg_partition"], offset_bucket(F.col("msg_offset"), bucket), [F.col(c) for c in order],
         [Scan("_prev_max", F.col("_known_ms"), "max")], inclusive=False, distinct=distinct)
     return (d.withColumn("event_ms", F.coalesce("_known_ms", "_prev_max"))
             .withColumn("event_ts", tc.instant_from_millis(F.col("event_ms")))
-            .withColumn("is_fallback", F.col("ordered_at").isNull())
             .select(*orders.columns, "event_ms", "event_ts", "is_fallback"))
 
 

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from keyledger.plans import order_queries as oq
 from keyledger.plans.orders import MIN_AMOUNT, store_snapshot
 from keyledger.session import new_run_dir
-from keyledger.streaming.jobs import orders_totals_table, run_orders_totals
+from keyledger.streaming.jobs import orders_totals_table
 from keyledger.streaming.order_windows import WindowTable, maintained_windows, run_order_windows
-from keyledger.streaming.runner import await_all, read_stream
+from keyledger.streaming.runner import read_stream
 
 
 @dataclass
@@ -52,13 +52,10 @@ def _run_job(spark: SparkSession, base_dir: str, work: str, count_ms: tuple[int,
              revenue_ms: tuple[int, int], final: bool, threshold: Decimal | None) -> RetailRun:
     """Bring a job's all-time totals and its tables of window counts and window
     revenue (size and grace of each given) up to the end of the log."""
-    r = RetailRun(work, WindowTable(f"{work}/window_counts", *count_ms, final=final),
-                  WindowTable(f"{work}/window_revenue", *revenue_ms))
-    await_all([
-        run_orders_totals(read_stream(spark, base_dir, "order_events"), r.folder("totals"),
-                          r.checkpoint("totals"), threshold=threshold is not None, wait=False),
-        run_order_windows(read_stream(spark, base_dir, "order_events"), [r.counts, r.revenue],
-                          r.folder("window_state"), r.checkpoint("windows"), threshold, wait=False)])
+    r = RetailRun(work, WindowTable(f"{work}/windows", *count_ms, final=final),
+                  WindowTable(f"{work}/windows", *revenue_ms))
+    run_order_windows(read_stream(spark, base_dir, "order_events"), [r.counts, r.revenue], r.folder("window_state"),
+                      r.checkpoint("windows"), threshold, totals_dir=r.folder("totals"))
     return r
 
 

@@ -57,3 +57,12 @@ def test_totals_by_stream_time_slice_need_no_further_shuffle(spark):
                                        "msg_partition int, msg_offset long")
     timed = ow.with_stream_time(orders, bucket_name="slice")
     assert _shuffles_of(timed.groupBy("order_type", "slice", "location_id").count(), "location_id") == 1
+
+
+def test_scan_shuffles_no_second_copy_of_the_scanned_column(spark):
+    from keyledger.operators.ordered import Scan, ordered_scan
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([], "k int, at long, v long")
+    scanned = ordered_scan(rows, ["k"], F.col("at"), [F.col("at")], [Scan("most", F.col("v"), "max")], partitions=3)
+    assert _shuffles_of(scanned, "v") == 1
+    assert _shuffles_of(scanned, "_scan_in0") == 1  # the buckets' totals only
