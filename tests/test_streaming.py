@@ -249,3 +249,17 @@ def test_retail_store_totals_job_restart_equals_one_run(spark, tmp_dir):
     wc = final_windows_log(spark, r.counts)
     assert wc.groupBy("order_type", "location_id", "window_start").count() \
         .where("count > 1").count() == 0
+
+
+def test_job_works_out_all_its_tables_in_one_pass_over_the_orders(spark, tmp_dir, monkeypatch):
+    from keyledger.plans import retail as rt
+    from keyledger.streaming import order_windows
+    passes = []
+    monkeypatch.setattr(order_windows.ChunkedResult, "replace", lambda table, rows, *a, f=order_windows.ChunkedResult.replace: (
+        passes.append(table.folder), f(table, rows, *a))[1])
+    monkeypatch.setattr(order_windows, "ORDERS_PER_TASK", 4_000)
+    r = rt.run_query_service(spark, SOURCE, tmp_dir)
+    assert sum(folder.endswith("/shares") for folder in passes) == 1
+    same(ow.orders_window_revenue(spark, SOURCE), maintained_windows(spark, r.revenue))
+    same(ow._present(ow.order_window_totals(spark, SOURCE, 60_000, 15_000)), maintained_windows(spark, r.counts))
+    same(od.orders_revenue(spark, SOURCE), sj.orders_totals_table(spark, r.folder("totals")))
