@@ -263,3 +263,17 @@ def test_job_works_out_all_its_tables_in_one_pass_over_the_orders(spark, tmp_dir
     same(ow.orders_window_revenue(spark, SOURCE), maintained_windows(spark, r.revenue))
     same(ow._present(ow.order_window_totals(spark, SOURCE, 60_000, 15_000)), maintained_windows(spark, r.counts))
     same(od.orders_revenue(spark, SOURCE), sj.orders_totals_table(spark, r.folder("totals")))
+
+
+def _started(monkeypatch, run):
+    """The run of a retail job that starts no stream, and how often it reads the log."""
+    from keyledger.plans import retail as rt
+    reads = []
+    monkeypatch.setattr(rt, "read_stream", lambda *a: reads.append(a))
+    monkeypatch.setattr(rt, "run_order_windows", lambda *a, **b: None)
+    return getattr(rt, run)(None, "logs", "work"), len(reads)
+
+
+def test_window_tables_of_one_rule_are_stored_once(monkeypatch):
+    r, _ = _started(monkeypatch, "run_store_totals_job")
+    assert r.counts.shares == r.revenue.shares
