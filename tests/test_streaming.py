@@ -277,3 +277,8 @@ def _started(monkeypatch, run):
 def test_window_tables_of_one_rule_are_stored_once(monkeypatch):
     r, _ = _started(monkeypatch, "run_store_totals_job")
     assert r.counts.shares == r.revenue.shares
+
+
+def test_service_reads_the_order_stream_once(monkeypatch):
+    _, reads = _started(monkeypatch, "run_query_service")
+    assert reads == 1
